@@ -88,3 +88,34 @@ def duplicate_product_ids(products: DataFrame) -> DataFrame:
         )
         .filter(F.col("rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB, over a ``products`` view) of the cleaning rules, used by the tests.
+CLEAN_PRODUCTS_SQL = """
+SELECT product_id, default_code, description, vendor_id,
+       CASE WHEN multiple = 0 THEN 1.0 ELSE multiple END AS multiple,
+       CASE WHEN sale_delay <= 10 THEN 11.0 ELSE sale_delay END AS sale_delay
+FROM products
+WHERE default_code IS NOT NULL AND vendor_id IS NOT NULL AND multiple IS NOT NULL
+  AND (CASE WHEN sale_delay <= 10 THEN 11.0 ELSE sale_delay END) <= 365
+"""
+
+PRODUCT_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN default_code IS NULL THEN 'missing_code'
+                 WHEN vendor_id IS NULL THEN 'missing_vendor'
+                 WHEN multiple IS NULL THEN 'missing_multiple'
+                 WHEN sale_delay IS NULL THEN 'missing_lead_time'
+                 WHEN sale_delay > 365 THEN 'lead_time_over_365' END AS reason
+  FROM products) WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_PRODUCT_IDS_SQL = f"""
+WITH clean AS ({CLEAN_PRODUCTS_SQL}),
+raw AS (SELECT product_id, count(*) AS rows FROM products GROUP BY product_id),
+versions AS (SELECT product_id, count(*) AS versions FROM (SELECT DISTINCT * FROM products) GROUP BY product_id),
+kept AS (SELECT product_id, count(*) AS clean_rows FROM clean GROUP BY product_id)
+SELECT r.product_id, r.rows, v.versions, coalesce(k.clean_rows, 0) AS clean_rows
+FROM raw r JOIN versions v USING (product_id) LEFT JOIN kept k USING (product_id)
+WHERE r.rows >= 2
+"""

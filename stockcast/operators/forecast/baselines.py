@@ -103,3 +103,55 @@ def holdout_predictions_baselines(packed: DataFrame, n_test: int = N_TEST) -> Da
         "predicted",
         (F.col("actual") - F.col("predicted")).alias("error"),
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+def _baseline_sql_base() -> str:
+    from stockcast.operators.panel import _panel_sql_base
+
+    a = 2.0 / (EWM_SPAN + 1.0)
+    level = f"lambda s, x: CAST({1.0 - a!r} AS DOUBLE) * s + CAST({a!r} AS DOUBLE) * x"
+    return f"""{_panel_sql_base()},
+scored AS (SELECT *, list_slice(sales, 1, weeks - {N_TEST}) AS train, list_slice(sales, weeks - {N_TEST - 1}, weeks) AS test
+           FROM packed WHERE weeks >= {N_TEST + MIN_EXTRA_WEEKS}),
+fits AS (SELECT *,
+                list_reduce(list_slice(sales, weeks - {MA_WINDOW - 1}, weeks), lambda a, b: a + b) / {MA_WINDOW} AS ma_all,
+                list_reduce(sales, {level}) AS ewm_all,
+                list_reduce(list_slice(train, len(train) - {MA_WINDOW - 1}, len(train)), lambda a, b: a + b) / {MA_WINDOW} AS ma_train,
+                list_reduce(train, {level}) AS ewm_train
+         FROM scored),
+preds AS (SELECT product_id, last_week, test, 'MA' AS model, ma_train AS predicted, ma_all AS refit FROM fits
+          UNION ALL SELECT product_id, last_week, test, 'EWM', ewm_train, ewm_all FROM fits),
+scores AS (SELECT product_id, model, predicted, refit, last_week,
+                  list_reduce(list_transform(test, lambda x: (x - predicted) * (x - predicted)), lambda a, b: a + b) / {N_TEST} AS mse
+           FROM preds),
+winners AS (SELECT product_id, arg_min(model, (mse, CASE model WHEN 'MA' THEN 0 ELSE 1 END)) AS model,
+                   min(mse) AS mse FROM scores GROUP BY product_id),
+steps AS (SELECT unnest(range(1, {HORIZON + 1})) AS step),
+final AS (SELECT s.product_id, CAST(s.last_week + CAST(7 * steps.step AS INTEGER) AS DATE) AS week,
+                 round_even(s.refit * 10, 0) / 10 AS rounded, s.model, round_even(s.mse * 100, 0) / 100 AS mse
+          FROM scores s JOIN winners w ON s.product_id = w.product_id AND s.model = w.model, steps),
+demand_forecast_baselines AS (SELECT product_id, week, CASE WHEN isnan(rounded) OR rounded <= 0 THEN 0.0 ELSE rounded END AS forecast,
+                                     model, mse FROM final)"""
+
+
+def _flat_forecast_sql(col: str) -> str:
+    return f"""WITH {_baseline_sql_base()}
+SELECT f.product_id, CAST(f.last_week + CAST(7 * steps.step AS INTEGER) AS DATE) AS week, f.{col} AS forecast FROM fits f, steps"""
+
+
+FORECAST_MOVING_AVERAGE_SQL = _flat_forecast_sql("ma_all")
+FORECAST_EWM_SQL = _flat_forecast_sql("ewm_all")
+BACKTEST_SCORES_BASELINES_SQL = f"WITH {_baseline_sql_base()} SELECT product_id, model, mse FROM scores"
+DEMAND_FORECAST_BASELINES_SQL = f"WITH {_baseline_sql_base()} SELECT * FROM demand_forecast_baselines"
+HOLDOUT_PREDICTIONS_BASELINES_SQL = f"""WITH {_baseline_sql_base()}
+SELECT product_id, model, CAST(last_week - CAST(7 * ({N_TEST} - i) AS INTEGER) AS DATE) AS week, test[i] AS actual, predicted,
+       test[i] - predicted AS error
+FROM (SELECT *, unnest(range(1, {N_TEST + 1})) AS i FROM preds)"""
+FORECAST_COVERAGE_SQL = f"""WITH {_baseline_sql_base()}
+SELECT count(DISTINCT product_id) FILTER (WHERE weeks >= {N_TEST + MIN_EXTRA_WEEKS}) AS forecast_products,
+       count(DISTINCT product_id) FILTER (WHERE weeks < {N_TEST + MIN_EXTRA_WEEKS}) AS skipped_products FROM packed"""
+FORECAST_CHART_BASELINES_SQL = f"""WITH {_baseline_sql_base()},
+stacked AS (SELECT product_id, semana_fecha, valor, 'historico' AS tipo, '' AS modelo FROM chart_history
+            UNION ALL SELECT product_id, week, forecast, 'forecast', model FROM demand_forecast_baselines)
+SELECT s.*, c.default_code AS code, c.description AS "desc" FROM stacked s LEFT JOIN clean c ON s.product_id = c.product_id"""

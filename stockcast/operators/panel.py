@@ -159,3 +159,62 @@ def demand_features(panel: DataFrame, spans=EWM_SPANS, sizes=ROLLING_SIZES) -> D
     cols += [F.col("customers"), F.weekofyear("week").alias("iso_week"), F.month("week").alias("month")]
     out = panel.select(*cols)
     return out.na.drop(subset=[f"ewm_{s}" for s in spans] + [f"rolling_{k}" for k in sizes])
+
+
+# Reference SQL (DuckDB), used by the tests.
+def _panel_sql_base() -> str:
+    from stockcast.operators.rotation import _sql_base
+
+    return f"""{_sql_base()},
+ab AS (SELECT product_id FROM rot WHERE cls IN ('A', 'B')),
+abw AS (SELECT w.* FROM weekly w SEMI JOIN ab ON w.product_id = ab.product_id),
+cal AS (SELECT min(week) AS ab_first, max(week) AS ab_last,
+               greatest(min(week), max(week) - 7 * {PANEL_WEEKS}) AS panel_start,
+               max(week) - 7 * {CHART_WEEKS} AS chart_start FROM abw),
+mondays AS (SELECT CAST(unnest(generate_series(panel_start, ab_last, INTERVAL 7 DAY)) AS DATE) AS week FROM cal),
+chart_mondays AS (SELECT CAST(unnest(generate_series(chart_start, ab_last, INTERVAL 7 DAY)) AS DATE) AS week FROM cal),
+panel AS (SELECT ab.product_id, m.week, coalesce(w.sales, 0.0) AS sales, CAST(coalesce(w.customers, 0) AS BIGINT) AS customers
+          FROM ab CROSS JOIN mondays m LEFT JOIN weekly w ON w.product_id = ab.product_id AND w.week = m.week),
+packed AS (SELECT product_id, min(week) AS first_week, max(week) AS last_week, count(*) AS weeks,
+                  list(sales ORDER BY week) AS sales, list(customers ORDER BY week) AS customers
+           FROM panel GROUP BY product_id),
+chart_history AS (SELECT ab.product_id, m.week AS semana_fecha, coalesce(w.sales, 0.0) AS valor
+                  FROM ab CROSS JOIN chart_mondays m LEFT JOIN weekly w ON w.product_id = ab.product_id AND w.week = m.week)"""
+
+
+DEMAND_PANEL_SQL = f"WITH {_panel_sql_base()} SELECT * FROM panel"
+PACKED_SERIES_SQL = f"WITH {_panel_sql_base()} SELECT * FROM packed"
+CHART_HISTORY_SQL = f"WITH {_panel_sql_base()} SELECT * FROM chart_history"
+
+SALES_CALENDAR_BOUNDS_SQL = f"""WITH {_panel_sql_base()}
+SELECT (SELECT min(week) FROM weekly) AS first_week, anchor.l AS last_week, anchor.start AS rotation_start,
+       cal.ab_first AS ab_first_week, cal.ab_last AS ab_last_week, cal.panel_start, cal.chart_start,
+       CAST(CASE WHEN cal.ab_last IS NULL THEN 0 ELSE (cal.ab_last - cal.panel_start) // 7 + 1 END AS BIGINT) AS panel_weeks
+FROM anchor, cal"""
+
+
+def _demand_features_sql() -> str:
+    decays = {s: repr(1.0 - 2.0 / (s + 1.0)) for s in EWM_SPANS}
+    zero_state = ", ".join(f"CAST(0.0 AS DOUBLE) AS n{s}, CAST(0.0 AS DOUBLE) AS d{s}" for s in EWM_SPANS)
+    step = ", ".join(
+        f"r.sales + CAST({d} AS DOUBLE) * r.n{s}, CAST(1.0 AS DOUBLE) + CAST({d} AS DOUBLE) * r.d{s}" for s, d in decays.items()
+    )
+    ewm = ", ".join(f"CASE WHEN d{s} > 0 THEN n{s} / d{s} END AS ewm_{s}" for s in EWM_SPANS)
+    rolling = ", ".join(
+        f"CASE WHEN count(sales) OVER (PARTITION BY product_id ORDER BY week ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING) = {k} "
+        f"THEN avg(sales) OVER (PARTITION BY product_id ORDER BY week ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING) END AS rolling_{k}"
+        for k in ROLLING_SIZES
+    )
+    not_null = " AND ".join([f"ewm_{s} IS NOT NULL" for s in EWM_SPANS] + [f"rolling_{k} IS NOT NULL" for k in ROLLING_SIZES])
+    return f"""WITH RECURSIVE {_panel_sql_base()},
+p AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY week) - 1 AS t FROM panel),
+rec AS (SELECT product_id, t, week, sales, customers, {zero_state} FROM p WHERE t = 0
+        UNION ALL
+        SELECT p.product_id, p.t, p.week, p.sales, p.customers, {step}
+        FROM rec r JOIN p ON p.product_id = r.product_id AND p.t = r.t + 1),
+f AS (SELECT product_id, week, sales, {ewm}, {rolling}, customers,
+             CAST(weekofyear(week) AS INTEGER) AS iso_week, CAST(month(week) AS INTEGER) AS month FROM rec)
+SELECT * FROM f WHERE {not_null}"""
+
+
+DEMAND_FEATURES_SQL = _demand_features_sql()

@@ -69,3 +69,32 @@ def uncatalogued_sales(lines: DataFrame, weekly: DataFrame, products: DataFrame,
             F.coalesce(F.col("in_raw_catalogue"), F.lit(False)).alias("in_raw_catalogue"),
         )
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+def _base():
+    from stockcast.operators.rotation import _sql_base
+    from stockcast.operators.sales import ISO_WEEK_SQL, ORDER_LINES_SQL
+
+    return f"""{_sql_base()}, lines AS ({ORDER_LINES_SQL}),
+freq AS (SELECT product_id, count(*) AS frecuencia_venta FROM lines, anchor
+         WHERE {ISO_WEEK_SQL.format(d="date")} >= anchor.start GROUP BY product_id)"""
+
+
+TOP_SALES_SQL = f"""WITH {_base()}
+SELECT r.product_id, r.total_sales AS ventas_totales, CAST(coalesce(f.frecuencia_venta, 0) AS BIGINT) AS frecuencia_venta,
+       CAST(r.customer_weeks AS BIGINT) AS clientes_unicos, c.default_code AS code, c.description AS "desc",
+       r.cls, r.weekly_avg AS avg_semanal
+FROM rot r LEFT JOIN freq f ON r.product_id = f.product_id LEFT JOIN clean c ON r.product_id = c.product_id
+WHERE c.default_code IS NOT NULL AND c.description IS NOT NULL
+  AND c.default_code NOT IN ('REVISAR', '') AND c.description NOT IN ('REVISAR', '')"""
+
+PRODUCT_PARAMETERS_SQL = f"""WITH {_base()} SELECT product_id, default_code, sale_delay, multiple FROM clean"""
+
+UNCATALOGUED_SALES_SQL = f"""WITH {_base()},
+sold AS (SELECT product_id, sum(sales) AS total_sales, max(week) AS last_sale FROM weekly GROUP BY product_id),
+n AS (SELECT product_id, count(*) AS lines FROM lines GROUP BY product_id)
+SELECT s.product_id, CAST(coalesce(n.lines, 0) AS BIGINT) AS lines, s.total_sales, s.last_sale,
+       s.product_id IN (SELECT product_id FROM products) AS in_raw_catalogue
+FROM sold s LEFT JOIN n ON s.product_id = n.product_id
+WHERE s.product_id NOT IN (SELECT product_id FROM clean)"""

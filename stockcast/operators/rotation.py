@@ -164,3 +164,72 @@ def rotation_summary(rotation: DataFrame) -> DataFrame:
         F.sum("total_sales").alias("total_sales"),
         F.sum("active_weeks").alias("active_weeks"),
     )
+
+
+# Reference SQL (DuckDB, over ``products``, ``movements`` and ``inventory`` views), used by the tests.
+def _sql_base(year: str = "iso") -> str:
+    from stockcast.operators.cleaning import CLEAN_PRODUCTS_SQL
+    from stockcast.operators.sales import weekly_sales_sql
+
+    return f"""
+weekly AS ({weekly_sales_sql(year)}),
+clean AS ({CLEAN_PRODUCTS_SQL}),
+anchor AS (SELECT max(week) AS l, max(week) - 7 * {ROTATION_WEEKS} AS start FROM weekly),
+act AS (SELECT product_id, max(week) AS last_sale,
+               count(*) FILTER (WHERE week >= start) AS active_weeks,
+               sum(sales) FILTER (WHERE week >= start) AS total_sales,
+               sum(customers) FILTER (WHERE week >= start) AS customer_weeks
+        FROM weekly, anchor GROUP BY product_id),
+rot AS (SELECT product_id, active_weeks, total_sales, customer_weeks,
+               round_even(total_sales / {ROTATION_WEEKS} * 10, 0) / 10 AS weekly_avg,
+               CASE WHEN active_weeks >= 11 THEN 'A' WHEN active_weeks >= 5 THEN 'B'
+                    WHEN active_weeks >= 2 THEN 'C' ELSE 'D' END AS cls
+        FROM act WHERE active_weeks > 0),
+stock AS (SELECT product_id, sum(on_hand) AS on_hand, coalesce(sum(reserved_quantity), 0) AS reserved_quantity
+          FROM inventory GROUP BY product_id)
+"""
+
+
+CLASSIFY_ROTATION_SQL = f"WITH {_sql_base()} SELECT product_id, active_weeks, total_sales, weekly_avg, cls FROM rot"
+
+LAST_SALE_SQL = f"WITH {_sql_base()} SELECT product_id, last_sale FROM act"
+
+CONSOLIDATE_STOCK_SQL = f"WITH {_sql_base()} SELECT * FROM stock"
+
+ROTATION_SUMMARY_SQL = f"""WITH {_sql_base()}
+SELECT cls, count(*) AS products, sum(total_sales) AS total_sales, sum(active_weeks) AS active_weeks FROM rot GROUP BY cls"""
+
+
+def classify_rotation_as_of_sql(as_of: str) -> str:
+    return f"""WITH {_sql_base()},
+as_of_rows AS (SELECT product_id, count(*) AS active_weeks, sum(sales) AS total_sales FROM weekly
+         WHERE week <= DATE '{as_of}' AND week >= DATE '{as_of}' - 7 * {ROTATION_WEEKS} GROUP BY product_id)
+SELECT DATE '{as_of}' AS as_of, product_id, active_weeks, total_sales,
+       round_even(total_sales / {ROTATION_WEEKS} * 10, 0) / 10 AS weekly_avg,
+       CASE WHEN active_weeks >= 11 THEN 'A' WHEN active_weeks >= 5 THEN 'B'
+            WHEN active_weeks >= 2 THEN 'C' ELSE 'D' END AS cls
+FROM as_of_rows"""
+
+
+def rotation_report_sql(year: str = "iso", average: str = "sales") -> str:
+    avg = "CAST(coalesce(r.active_weeks, 0) AS DOUBLE)" if average == "active_weeks" else "coalesce(r.weekly_avg, 0)"
+    return f"""WITH {_sql_base(year)},
+j AS (SELECT coalesce(s.product_id, r.product_id) AS product_id, s.on_hand, s.reserved_quantity,
+             r.active_weeks, r.total_sales, {avg} AS avg_semanal, coalesce(r.cls, 'D') AS cls
+      FROM stock s FULL JOIN rot r ON s.product_id = r.product_id)
+SELECT j.product_id, coalesce(j.on_hand, 0) AS stock, coalesce(j.reserved_quantity, 0) AS reserved_quantity,
+       CAST(coalesce(j.active_weeks, 0) AS BIGINT) AS semanas_con_venta, j.total_sales AS ventas_totales,
+       j.avg_semanal, j.cls, a.last_sale AS ultima_venta,
+       coalesce(c.default_code, 'REVISAR') AS code, coalesce(c.description, 'REVISAR') AS "desc"
+FROM j LEFT JOIN act a ON j.product_id = a.product_id LEFT JOIN clean c ON j.product_id = c.product_id
+WHERE j.on_hand > 0.5 OR j.cls IN ('A', 'B')"""
+
+
+ROTATION_REPORT_SQL = rotation_report_sql()
+ROTATION_REPORT_LEGACY_SQL = rotation_report_sql("calendar", "active_weeks")
+
+DEAD_STOCK_SQL = f"""WITH {_sql_base()}
+SELECT s.product_id, s.on_hand AS stock, s.reserved_quantity, a.last_sale,
+       CAST((anchor.l - a.last_sale) // 7 AS BIGINT) AS weeks_idle
+FROM stock s LEFT JOIN act a ON s.product_id = a.product_id, anchor
+WHERE s.on_hand > 0.5 AND coalesce(a.active_weeks, 0) = 0"""

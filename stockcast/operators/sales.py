@@ -136,3 +136,68 @@ def week_buckets(movements: DataFrame) -> DataFrame:
         iso_week_start("day").alias("iso_week_start"),
         calendar_week_start("day").alias("calendar_week_start"),
     )
+
+
+# Reference SQL (DuckDB, over a ``movements`` view), used by the tests.
+ORDER_LINES_SQL = """
+SELECT so, product_id, min(mov_id) AS mov_id,
+       arg_min(wh_id, mov_id) FILTER (WHERE wh_id IS NOT NULL) AS wh_id,
+       arg_min(customer_id, mov_id) AS customer_id,
+       sum(product_qty) AS product_qty, max(date) AS date
+FROM movements
+WHERE so IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY so, product_id
+HAVING max(date) IS NOT NULL
+"""
+
+ISO_WEEK_SQL = "CAST(date_trunc('week', CAST({d} AS DATE)) AS DATE)"
+CALENDAR_WEEK_SQL = (
+    "CAST(CAST(date_trunc('week', make_date(year(CAST({d} AS DATE)), 1, 4)) AS DATE)"
+    " + CAST(7 * (weekofyear(CAST({d} AS DATE)) - 1) AS INTEGER) AS DATE)"
+)
+
+
+def weekly_sales_sql(year: str = "iso") -> str:
+    week = (ISO_WEEK_SQL if year == "iso" else CALENDAR_WEEK_SQL).format(d="date")
+    return f"""
+SELECT product_id, {week} AS week, sum(product_qty) AS sales, count(DISTINCT customer_id) AS customers
+FROM ({ORDER_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
+WEEKLY_SALES_SQL = weekly_sales_sql("iso")
+WEEKLY_SALES_CALENDAR_YEAR_SQL = weekly_sales_sql("calendar")
+
+MOVEMENT_REJECTS_SQL = """
+WITH usable AS (SELECT * FROM movements WHERE so IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL),
+undated AS (SELECT so, product_id FROM usable GROUP BY so, product_id HAVING max(date) IS NULL)
+SELECT *, CASE WHEN so IS NULL THEN 'missing_so' WHEN customer_id IS NULL THEN 'missing_customer'
+               ELSE 'missing_product' END AS reason
+FROM movements WHERE so IS NULL OR customer_id IS NULL OR product_id IS NULL
+UNION ALL
+SELECT u.*, 'missing_date' AS reason FROM usable u SEMI JOIN undated d ON u.so = d.so AND u.product_id = d.product_id
+"""
+
+DUPLICATE_MOVEMENTS_SQL = """
+WITH versions AS (SELECT mov_id, count(*) AS versions FROM (SELECT DISTINCT * FROM movements) GROUP BY mov_id)
+SELECT mov_id, count(*) AS copies, any_value(v.versions) = 1 AS identical
+FROM movements JOIN versions v USING (mov_id)
+GROUP BY mov_id HAVING count(*) >= 2
+"""
+
+SPLIT_ORDER_LINES_SQL = f"""
+SELECT so, product_id, count(DISTINCT mov_id) AS moves, min(date) AS first_date, max(date) AS last_date,
+       {ISO_WEEK_SQL.format(d="max(date)")} AS week,
+       {ISO_WEEK_SQL.format(d="min(date)")} <> {ISO_WEEK_SQL.format(d="max(date)")} AS moved_week
+FROM movements
+WHERE so IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY so, product_id
+HAVING max(date) IS NOT NULL AND count(DISTINCT mov_id) >= 2
+"""
+
+WEEK_BUCKETS_SQL = f"""
+SELECT day, CAST(year(day) AS INTEGER) AS year, CAST(weekofyear(day) AS INTEGER) AS iso_week,
+       CAST(month(day) AS INTEGER) AS month,
+       {ISO_WEEK_SQL.format(d="day")} AS iso_week_start, {CALENDAR_WEEK_SQL.format(d="day")} AS calendar_week_start
+FROM (SELECT DISTINCT CAST(date AS DATE) AS day FROM movements WHERE date IS NOT NULL)
+"""

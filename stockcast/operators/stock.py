@@ -35,3 +35,30 @@ def uncatalogued_stock(inventory: DataFrame, products: DataFrame, clean: DataFra
     return missing.join(raw_ids, "product_id", "left").select(
         "product_id", "rows", "on_hand", F.coalesce(F.col("in_raw_catalogue"), F.lit(False)).alias("in_raw_catalogue")
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+WAREHOUSE_STOCK_SQL = """
+SELECT product_id, wh_id, on_hand, reserved_quantity,
+       CASE WHEN wh_id IS NOT NULL THEN 'Almacén ' || CAST(wh_id AS VARCHAR) END AS almacen
+FROM inventory
+"""
+
+STOCK_BY_WAREHOUSE_SQL = """
+SELECT wh_id, count(*) AS rows, count(DISTINCT product_id) AS products, sum(on_hand) AS on_hand,
+       coalesce(sum(reserved_quantity), 0) AS reserved_quantity,
+       CASE WHEN wh_id IS NOT NULL THEN 'Almacén ' || CAST(wh_id AS VARCHAR) END AS warehouse
+FROM inventory GROUP BY wh_id
+"""
+
+
+def _uncatalogued_stock_sql():
+    from stockcast.operators.cleaning import CLEAN_PRODUCTS_SQL
+
+    return f"""WITH clean AS ({CLEAN_PRODUCTS_SQL})
+SELECT product_id, count(*) AS rows, sum(on_hand) AS on_hand,
+       product_id IN (SELECT product_id FROM products) AS in_raw_catalogue
+FROM inventory WHERE product_id NOT IN (SELECT product_id FROM clean) GROUP BY product_id"""
+
+
+UNCATALOGUED_STOCK_SQL = _uncatalogued_stock_sql()
