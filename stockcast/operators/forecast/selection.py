@@ -65,3 +65,72 @@ def demand_forecast_baselines(packed: DataFrame, horizon: int = HORIZON, n_test:
     series = long_enough(packed, n_test).join(winners, "product_id")
     rows = horizon_rows(series, baseline_value(), horizon, extra=("model", "mse"))
     return publish(rows)
+
+
+def _heavy():
+    from stockcast.operators.forecast import models
+
+    return models
+
+
+def backtest_scores(packed: DataFrame, features: DataFrame, n_test: int = N_TEST) -> DataFrame:
+    """Unrounded holdout MSE of all five models per scored product; a failed fit scores +inf."""
+    m = _heavy()
+    heavy = m.score_models(m.model_inputs(packed, features, n_test), m.HEAVY_MODELS, n_test)
+    return backtest_scores_baselines(packed, n_test).unionByName(heavy)
+
+
+def _winner_forecast(packed: DataFrame, features: DataFrame, winners: DataFrame, horizon: int, n_test: int) -> DataFrame:
+    """Refit each product's winner: baselines JVM-side, heavy models in the fitting stage.
+
+    Returns ``product_id, week, forecast, model, mse, fallback`` (unrounded).
+    """
+    m = _heavy()
+    series = long_enough(packed, n_test).join(winners, "product_id")
+    light = series.filter(F.col("model").isin("MA", "EWM"))
+    native = horizon_rows(light, baseline_value(), horizon, extra=("model", "mse")).withColumn("fallback", F.lit(False))
+    heavy_winners = winners.filter(~F.col("model").isin("MA", "EWM"))
+    inputs = m.model_inputs(packed, features, n_test).join(heavy_winners, "product_id")
+    refits = m.refit_models(inputs, horizon).join(heavy_winners, "product_id").join(packed.select("product_id", "last_week"), "product_id")
+    heavy = refits.select(
+        "product_id",
+        F.date_add("last_week", F.col("step") * 7).alias("week"),
+        F.col("value").alias("forecast"),
+        "model",
+        "mse",
+        "fallback",
+    )
+    return native.select("product_id", "week", "forecast", "model", "mse", "fallback").unionByName(heavy)
+
+
+def five_model_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """Unrounded winner forecasts with the fallback flag, shared by the forecast, selection and chart jobs."""
+    winners = best_model(backtest_scores(packed, features, n_test))
+    return _winner_forecast(packed, features, winners, horizon, n_test)
+
+
+def demand_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """Four-week forecast per product from the best of five backtested models, as published."""
+    return publish(five_model_forecast(packed, features, horizon, n_test))
+
+
+def model_selection(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """Winning model per product with its unrounded holdout MSE and whether the refit fell back to MA."""
+    fc = five_model_forecast(packed, features, horizon, n_test)
+    return fc.groupBy("product_id").agg(F.first("model").alias("model"), F.first("mse").alias("mse"), F.max("fallback").alias("fallback"))
+
+
+def forecast_single_model(packed: DataFrame, features: DataFrame, model: str, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """Unrounded whole-series forecast of one heavy model for every long-enough product.
+
+    A failed fit falls back to the moving average and is flagged.
+    """
+    m = _heavy()
+    inputs = m.model_inputs(packed, features, n_test).withColumn("model", F.lit(model))
+    refits = m.refit_models(inputs, horizon).join(packed.select("product_id", "last_week"), "product_id")
+    return refits.select("product_id", F.date_add("last_week", F.col("step") * 7).alias("week"), F.col("value").alias("forecast"), "fallback")
+
+
+def forecast_preview(forecast: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` forecast rows by product and week (a quick look, so the limit is the feature)."""
+    return forecast.orderBy("product_id", "week").limit(n)

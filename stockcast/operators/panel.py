@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.weeks import add_weeks, mondays
-from stockcast.operators.rotation import MOVING_CLASSES, ROTATION_WEEKS
+from stockcast.operators.rotation import MOVING_CLASSES, ROTATION_WEEKS, product_activity, with_class
 
 PANEL_WEEKS = 78
 CHART_WEEKS = 13
@@ -26,66 +26,76 @@ ROLLING_SIZES = (4, 8)
 FEATURES = ("ewm_4", "ewm_8", "ewm_16", "rolling_4", "rolling_8", "customers", "iso_week", "month")
 
 
-def moving_products(rotation: DataFrame, classes=MOVING_CLASSES) -> DataFrame:
-    """Distinct ids of products in ``classes``, whatever their stock or catalogue status."""
-    return rotation.filter(F.col("cls").isin(*classes)).select("product_id").distinct()
+def moving_activity(weekly: DataFrame, classes=MOVING_CLASSES) -> DataFrame:
+    """``product_activity`` rows (with class) of the products in ``classes``."""
+    activity = with_class(product_activity(weekly, ROTATION_WEEKS), ROTATION_WEEKS)
+    return activity.filter((F.col("active_weeks") > 0) & F.col("cls").isin(*classes))
 
 
-def moving_weekly(weekly: DataFrame, rotation: DataFrame, classes=MOVING_CLASSES) -> DataFrame:
-    """Weekly rows of A/B products (a semi-join; Spark broadcasts the keys only when they are small)."""
-    return weekly.join(moving_products(rotation, classes), "product_id", "left_semi")
-
-
-def calendar_bounds(weekly: DataFrame, rotation: DataFrame, panel_weeks: int = PANEL_WEEKS, chart_weeks: int = CHART_WEEKS) -> dict[str, Column]:
+def calendar_bounds(weekly: DataFrame, panel_weeks: int = PANEL_WEEKS, chart_weeks: int = CHART_WEEKS) -> dict[str, Column]:
     """Scalar-subquery columns of the shared calendar.
 
-    Two one-row aggregates are computed once each and referenced by field:
-    the bounds of all weekly sales and the bounds of A/B weekly sales.
+    One one-row aggregate over the product-level activity gives every bound:
+    all weekly sales, and the A/B products' first and last sales weeks. Spark
+    runs it once and folds the values into the plan, so no join with a bounds
+    table is needed.
     """
-    allw = weekly.agg(F.struct(F.min("week").alias("lo"), F.max("week").alias("hi"))).scalar()
-    ab = moving_weekly(weekly, rotation).agg(F.struct(F.min("week").alias("lo"), F.max("week").alias("hi"))).scalar()
-    ab_first, ab_last = ab.getField("lo"), ab.getField("hi")
-    panel_start = F.greatest(ab_first, add_weeks(ab_last, -panel_weeks))
+    activity = with_class(product_activity(weekly, ROTATION_WEEKS), ROTATION_WEEKS)
+    moving = (F.col("active_weeks") > 0) & F.col("cls").isin(*MOVING_CLASSES)
+    bounds = activity.agg(
+        F.struct(
+            F.min("first_sale").alias("lo"),
+            F.max("last_sale").alias("hi"),
+            F.min(F.when(moving, F.col("first_sale"))).alias("ab_lo"),
+            F.max(F.when(moving, F.col("last_sale"))).alias("ab_hi"),
+        )
+    ).scalar()
+    ab_first, ab_last = bounds.getField("ab_lo"), bounds.getField("ab_hi")
     return {
-        "first_week": allw.getField("lo"),
-        "last_week": allw.getField("hi"),
-        "rotation_start": add_weeks(allw.getField("hi"), -ROTATION_WEEKS),
+        "first_week": bounds.getField("lo"),
+        "last_week": bounds.getField("hi"),
+        "rotation_start": add_weeks(bounds.getField("hi"), -ROTATION_WEEKS),
         "ab_first_week": ab_first,
         "ab_last_week": ab_last,
-        "panel_start": panel_start,
+        "panel_start": F.greatest(ab_first, add_weeks(ab_last, -panel_weeks)),
         "chart_start": add_weeks(ab_last, -chart_weeks),
     }
 
 
-def sales_calendar_bounds(weekly: DataFrame, rotation: DataFrame) -> DataFrame:
+def sales_calendar_bounds(weekly: DataFrame) -> DataFrame:
     """One row with the calendar every report is anchored on."""
-    b = calendar_bounds(weekly, rotation)
-    n = F.size(mondays(b["panel_start"], b["ab_last_week"]))
-    panel_weeks = F.when(b["ab_last_week"].isNull(), F.lit(0)).otherwise(n).cast("bigint")
-    one = weekly.sparkSession.range(1)
-    return one.select(*[c.alias(k) for k, c in b.items()], panel_weeks.alias("panel_weeks"))
+    b = calendar_bounds(weekly)
+    one = weekly.sparkSession.range(1).select(*[c.alias(k) for k, c in b.items()])
+    n = F.size(mondays("panel_start", "ab_last_week"))
+    panel_weeks = F.when(F.col("ab_last_week").isNull(), F.lit(0)).otherwise(n).cast("bigint")
+    return one.withColumn("panel_weeks", panel_weeks)
 
 
-def _weekly_map(weekly: DataFrame, rotation: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Per A/B product, a map week -> (sales, customers) of its rows in [first, last]."""
-    rows = moving_weekly(weekly, rotation).filter((F.col("week") >= first) & (F.col("week") <= last))
+def _weekly_map(weekly: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Per A/B product, a map week -> (sales, customers) of its weekly rows in [first, last].
+
+    The window filter runs before the shuffle, and both sides of the join are
+    aggregates hash-partitioned by ``product_id``, so the join adds no shuffle.
+    """
+    rows = weekly.filter((F.col("week") >= first) & (F.col("week") <= last))
     entry = F.struct("week", F.struct(F.col("sales"), F.col("customers")))
-    return rows.groupBy("product_id").agg(F.map_from_entries(F.collect_list(entry)).alias("by_week"))
+    gathered = rows.groupBy("product_id").agg(F.map_from_entries(F.collect_list(entry)).alias("by_week"))
+    return gathered.join(moving_activity(weekly).select("product_id"), "product_id")
 
 
 def _dense(by_week: str, calendar: Column, field: str, zero) -> Column:
     return F.transform(calendar, lambda w: F.coalesce(F.col(by_week)[w].getField(field), F.lit(zero)))
 
 
-def packed_series(weekly: DataFrame, rotation: DataFrame, panel_weeks: int = PANEL_WEEKS) -> DataFrame:
+def packed_series(weekly: DataFrame, panel_weeks: int = PANEL_WEEKS) -> DataFrame:
     """One row per A/B product: its zero-filled weekly sales and customer series in week order.
 
     Every A/B product has sales inside the 25-week window, which the panel
     calendar always covers, so no product is lost by the gather.
     """
-    b = calendar_bounds(weekly, rotation, panel_weeks)
+    b = calendar_bounds(weekly, panel_weeks)
     start, last = b["panel_start"], b["ab_last_week"]
-    gathered = _weekly_map(weekly, rotation, start, last).select(
+    gathered = _weekly_map(weekly, start, last).select(
         "product_id", "by_week", start.alias("first_week"), last.alias("last_week"), mondays(start, last).alias("calendar")
     )
     calendar = F.col("calendar")
@@ -106,20 +116,20 @@ def unpack_series(packed: DataFrame) -> DataFrame:
     return packed.select("product_id", F.inline(z))
 
 
-def demand_panel(weekly: DataFrame, rotation: DataFrame, panel_weeks: int = PANEL_WEEKS) -> DataFrame:
+def demand_panel(weekly: DataFrame, panel_weeks: int = PANEL_WEEKS) -> DataFrame:
     """Dense A/B panel: one zero-filled row per product and calendar Monday."""
-    return unpack_series(packed_series(weekly, rotation, panel_weeks))
+    return unpack_series(packed_series(weekly, panel_weeks))
 
 
-def chart_history(weekly: DataFrame, rotation: DataFrame, chart_weeks: int = CHART_WEEKS) -> DataFrame:
+def chart_history(weekly: DataFrame, chart_weeks: int = CHART_WEEKS) -> DataFrame:
     """The last 14 weekly buckets of sales of every A/B product, zero-filled.
 
     The gather window is the panel calendar widened to the chart start, so a
     product with no sale in the last 14 weeks still gets its 14 zero rows.
     """
-    b = calendar_bounds(weekly, rotation, chart_weeks=chart_weeks)
+    b = calendar_bounds(weekly, chart_weeks=chart_weeks)
     start, last = b["chart_start"], b["ab_last_week"]
-    gathered = _weekly_map(weekly, rotation, F.least(start, b["panel_start"]), last)
+    gathered = _weekly_map(weekly, F.least(start, b["panel_start"]), last)
     with_calendar = gathered.select("product_id", "by_week", mondays(start, last).alias("calendar"))
     calendar = F.col("calendar")
     z = F.arrays_zip(calendar.alias("semana_fecha"), _dense("by_week", calendar, "sales", 0.0).alias("valor"))

@@ -42,13 +42,14 @@ def _as_of_window(weekly: DataFrame, as_of) -> tuple[DataFrame, Column]:
 def product_activity(weekly: DataFrame, weeks: int = ROTATION_WEEKS, as_of=None) -> DataFrame:
     """Per product, in one aggregation over its weekly rows up to the anchor:
 
-    ``last_sale`` (latest week over all history), ``active_weeks`` (rows in the
+    ``first_sale`` and ``last_sale`` (over all history), ``active_weeks`` (rows in the
     recent window, a week netting to 0 or less still counts), ``total_sales``
     and ``customer_weeks`` (NULL / 0 without recent rows).
     """
     rows, anchor = _as_of_window(weekly, as_of)
     recent = F.col("week") >= add_weeks(anchor, -weeks)
     return rows.groupBy("product_id").agg(
+        F.min("week").alias("first_sale"),
         F.max("week").alias("last_sale"),
         F.count(F.when(recent, F.lit(1))).alias("active_weeks"),
         F.sum(F.when(recent, F.col("sales"))).alias("total_sales"),

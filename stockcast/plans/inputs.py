@@ -10,6 +10,7 @@ from stockcast.operators.cleaning import clean_products
 from stockcast.operators.panel import packed_series
 from stockcast.operators.rotation import classify_rotation
 from stockcast.operators.sales import order_lines, weekly_sales
+from stockcast.session import reuse
 from stockcast.sources.tables import read_inventory, read_movements, read_products
 
 
@@ -47,7 +48,8 @@ class Inputs:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return weekly_sales(self.lines, self.year)
+        """Weekly sales, kept for reuse: every report and subquery of a job reads it."""
+        return reuse(weekly_sales(self.lines, self.year))
 
     @cached_property
     def rotation(self) -> DataFrame:
@@ -55,4 +57,4 @@ class Inputs:
 
     @cached_property
     def packed(self) -> DataFrame:
-        return packed_series(self.weekly, self.rotation)
+        return packed_series(self.weekly)

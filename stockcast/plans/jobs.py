@@ -123,7 +123,7 @@ def uncatalogued_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_calendar_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return panel_ops.sales_calendar_bounds(i.weekly, i.rotation)
+    return panel_ops.sales_calendar_bounds(i.weekly)
 
 
 def demand_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def demand_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return panel_ops.chart_history(i.weekly, i.rotation)
+    return panel_ops.chart_history(i.weekly)
 
 
 def forecast_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,5 +174,50 @@ def forecast_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_chart_baselines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    history = panel_ops.chart_history(i.weekly, i.rotation)
+    history = panel_ops.chart_history(i.weekly)
     return chart.forecast_chart(history, selection.demand_forecast_baselines(i.packed), i.clean)
+
+
+def _features(i: Inputs) -> DataFrame:
+    return panel_ops.demand_features(panel_ops.unpack_series(i.packed))
+
+
+def backtest_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.backtest_scores(i.packed, _features(i))
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.demand_forecast(i.packed, _features(i))
+
+
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.model_selection(i.packed, _features(i))
+
+
+def forecast_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.forecast_preview(selection.demand_forecast(i.packed, _features(i)))
+
+
+def forecast_holt_winters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.forecast_single_model(i.packed, _features(i), "HW")
+
+
+def forecast_arima_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.forecast_single_model(i.packed, _features(i), "ARIMA")
+
+
+def forecast_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return selection.forecast_single_model(i.packed, _features(i), "XGB")
+
+
+def forecast_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    history = panel_ops.chart_history(i.weekly)
+    return chart.forecast_chart(history, selection.demand_forecast(i.packed, _features(i)), i.clean)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,6 +28,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep an intermediate that several plans of one job read.
+
+    With a checkpoint folder configured it is checkpointed (lineage cut, and
+    it survives executor loss); otherwise it is persisted in memory and disk,
+    which Spark recomputes from lineage if an executor is lost.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate with a reliable checkpoint.
 
@@ -35,3 +49,37 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``stockcast`` importable by Python workers, as ``--py-files`` would.
+
+    Python stages (the model fits) unpickle functions of this package on the
+    executors. When the package is not installed there, a zip of it is added
+    once per application with ``SparkContext.addPyFile``; Spark copies it to
+    every executor and puts it on the workers' path.
+    """
+    import importlib.util
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(importlib.util.find_spec("stockcast").origin))
+    if "site-packages" in pkg_dir.split(os.sep):
+        _shipped.add(sc.applicationId)
+        return
+    root = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="stockcast-pyfiles-"), "stockcast.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    _shipped.add(sc.applicationId)
