@@ -26,6 +26,41 @@ def usable_movements(movements: DataFrame) -> DataFrame:
     return movements.filter(F.col("so").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
 
 
+def line_state(rows: DataFrame, order_by: str = "mov_id") -> DataFrame:
+    """Mergeable per-line state of usable movement rows, one row per ``(so, product_id)``.
+
+    Besides the order-line columns it keeps ``wh_mov`` (the move that chose
+    ``wh_id``) so that two states of the same line (say, from two batches)
+    combine exactly with ``merge_line_states``. ``date`` is NULL while no move
+    of the line is dated.
+    """
+    order = F.col(order_by)
+    wh_order = F.when(F.col("wh_id").isNotNull(), order)
+    return rows.groupBy(*LINE_KEYS).agg(
+        F.min("mov_id").alias("mov_id"),
+        F.min_by("wh_id", wh_order).alias("wh_id"),
+        F.min(wh_order).alias("wh_mov"),
+        F.min_by("customer_id", order).alias("customer_id"),
+        F.sum("product_qty").alias("product_qty"),
+        F.max("date").alias("date"),
+    )
+
+
+def merge_line_states(states: DataFrame) -> DataFrame:
+    """Combine several ``line_state`` rows per line into one (min, min-by, sum and max all merge)."""
+    return states.groupBy(*LINE_KEYS).agg(
+        F.min("mov_id").alias("mov_id"),
+        F.min_by("wh_id", "wh_mov").alias("wh_id"),
+        F.min("wh_mov").alias("wh_mov"),
+        F.min_by("customer_id", "mov_id").alias("customer_id"),
+        F.sum("product_qty").alias("product_qty"),
+        F.max("date").alias("date"),
+    )
+
+
+LINE_COLUMNS = ("so", "product_id", "mov_id", "wh_id", "customer_id", "product_qty", "date")
+
+
 def order_lines(movements: DataFrame, order_by: str = "mov_id") -> DataFrame:
     """One row per ``(so, product_id)`` with a dated move.
 
@@ -36,20 +71,7 @@ def order_lines(movements: DataFrame, order_by: str = "mov_id") -> DataFrame:
     map-side before the shuffle and a hot order line never lands whole on one
     task.
     """
-    order = F.col(order_by)
-    wh_order = F.when(F.col("wh_id").isNotNull(), order)
-    return (
-        usable_movements(movements)
-        .groupBy(*LINE_KEYS)
-        .agg(
-            F.min("mov_id").alias("mov_id"),
-            F.min_by("wh_id", wh_order).alias("wh_id"),
-            F.min_by("customer_id", order).alias("customer_id"),
-            F.sum("product_qty").alias("product_qty"),
-            F.max("date").alias("date"),
-        )
-        .filter(F.col("date").isNotNull())
-    )
+    return line_state(usable_movements(movements), order_by).filter(F.col("date").isNotNull()).select(*LINE_COLUMNS)
 
 
 def weekly_sales(lines: DataFrame, year: str = "iso") -> DataFrame:
