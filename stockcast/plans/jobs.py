@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators import cleaning, ranking, rotation, sales, stock
+from stockcast.operators import approx, cleaning, ranking, rotation, sales, stock
 from stockcast.operators import panel as panel_ops
 from stockcast.operators.forecast import baselines, chart, selection
 from stockcast.plans.inputs import Inputs
@@ -221,3 +221,28 @@ def forecast_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     history = panel_ops.chart_history(i.weekly)
     return chart.forecast_chart(history, selection.demand_forecast(i.packed, _features(i)), i.clean)
+
+
+def approx_weekly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_weekly_customers(Inputs(spark, data_dir).lines)
+
+
+def approx_recent_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return approx.approx_recent_customers(i.lines, i.weekly)
+
+
+def weekly_sales_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.weekly_sales_quantiles(Inputs(spark, data_dir).weekly)
+
+
+def refresh_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all five reports from the raw tables of ``data_dir``; rows written per report.
+
+    Without ``out_dir`` the reports go to a fresh folder under the session's
+    checkpoint folder.
+    """
+    from stockcast.plans.refresh import refresh_reports
+    from stockcast.session import scratch_path
+
+    return refresh_reports(spark, data_dir, out_dir or scratch_path(spark, "reports"))

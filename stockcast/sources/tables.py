@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         df = reader.parquet(path)
     elif fmt == "csv":
-        df = reader.options(header=True, enforceSchema=False, mode="FAILFAST").csv(path)
+        df = reader.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"', multiLine=True).csv(path)
     else:
         raise ValueError(f"unsupported table format: {fmt}")
     return df.select(*schema.fieldNames())
