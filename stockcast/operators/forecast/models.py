@@ -48,7 +48,11 @@ def model_inputs(packed: DataFrame, features: DataFrame, n_test: int = N_TEST) -
     """Long-enough series with their packed feature rows, partitioned for fitting."""
     series = long_enough(packed, n_test).select("product_id", "weeks", "last_week", "sales")
     joined = series.join(pack_features(features), "product_id", "left")
-    return joined.repartition(forecast_partitions(packed.sparkSession), "product_id")
+    # Partition on a hash expression of the key: a plain repartition by
+    # product_id is dropped when the child is already partitioned by it, and
+    # the adaptive planner would then coalesce this byte-small but CPU-heavy
+    # input into a single task.
+    return joined.repartition(forecast_partitions(packed.sparkSession), F.xxhash64("product_id"))
 
 
 def _stack(values) -> np.ndarray:

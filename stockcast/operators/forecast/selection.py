@@ -73,14 +73,16 @@ def _heavy():
     return models
 
 
-def backtest_scores(packed: DataFrame, features: DataFrame, n_test: int = N_TEST) -> DataFrame:
+def backtest_scores(packed: DataFrame, features: DataFrame, n_test: int = N_TEST, inputs: DataFrame | None = None) -> DataFrame:
     """Unrounded holdout MSE of all five models per scored product; a failed fit scores +inf."""
     m = _heavy()
-    heavy = m.score_models(m.model_inputs(packed, features, n_test), m.HEAVY_MODELS, n_test)
+    if inputs is None:
+        inputs = m.model_inputs(packed, features, n_test)
+    heavy = m.score_models(inputs, m.HEAVY_MODELS, n_test)
     return backtest_scores_baselines(packed, n_test).unionByName(heavy)
 
 
-def _winner_forecast(packed: DataFrame, features: DataFrame, winners: DataFrame, horizon: int, n_test: int) -> DataFrame:
+def _winner_forecast(packed: DataFrame, inputs: DataFrame, winners: DataFrame, horizon: int, n_test: int) -> DataFrame:
     """Refit each product's winner: baselines JVM-side, heavy models in the fitting stage.
 
     Returns ``product_id, week, forecast, model, mse, fallback`` (unrounded).
@@ -90,9 +92,8 @@ def _winner_forecast(packed: DataFrame, features: DataFrame, winners: DataFrame,
     light = series.filter(F.col("model").isin("MA", "EWM"))
     native = horizon_rows(light, baseline_value(), horizon, extra=("model", "mse")).withColumn("fallback", F.lit(False))
     heavy_winners = winners.filter(~F.col("model").isin("MA", "EWM"))
-    inputs = m.model_inputs(packed, features, n_test).join(heavy_winners, "product_id")
-    refits = m.refit_models(inputs, horizon).join(heavy_winners, "product_id").join(packed.select("product_id", "last_week"), "product_id")
-    heavy = refits.select(
+    refits = m.refit_models(inputs.join(heavy_winners, "product_id"), horizon)
+    heavy = refits.join(heavy_winners, "product_id").join(inputs.select("product_id", "last_week"), "product_id").select(
         "product_id",
         F.date_add("last_week", F.col("step") * 7).alias("week"),
         F.col("value").alias("forecast"),
@@ -104,9 +105,16 @@ def _winner_forecast(packed: DataFrame, features: DataFrame, winners: DataFrame,
 
 
 def five_model_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
-    """Unrounded winner forecasts with the fallback flag, shared by the forecast, selection and chart jobs."""
-    winners = best_model(backtest_scores(packed, features, n_test))
-    return _winner_forecast(packed, features, winners, horizon, n_test)
+    """Unrounded winner forecasts with the fallback flag, shared by the forecast, selection and chart jobs.
+
+    The fitting inputs are built once and kept, so the scoring and the refit
+    stages read the same packed rows.
+    """
+    from stockcast.session import reuse
+
+    inputs = reuse(_heavy().model_inputs(packed, features, n_test))
+    winners = best_model(backtest_scores(packed, features, n_test, inputs=inputs))
+    return _winner_forecast(packed, inputs, winners, horizon, n_test)
 
 
 def demand_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:

@@ -156,18 +156,25 @@ def demand_features(panel: DataFrame, spans=EWM_SPANS, sizes=ROLLING_SIZES) -> D
 
     ``ewm_s`` is the adjusted exponential mean of earlier sales, ``rolling_k``
     the mean of the previous k weeks, plus same-week customers, ISO week and
-    month. All window functions share one ``partitionBy(product_id)`` spec, so
-    Spark evaluates them in a single sort and window pass.
+    month. The adjusted mean ``sum r^(t-1-j) x_j / sum r^(t-1-j)`` equals
+    ``sum r^-j x_j / sum r^-j`` over the earlier positions j (the common factor
+    cancels), so it is a ratio of two running window sums: linear in the
+    series length. The weights stay finite for series of up to about 1,000
+    weeks at span 4; the panel has at most 79. All window functions share one
+    ``partitionBy(product_id)`` ordering, so Spark sorts once.
     """
     w = Window.partitionBy("product_id").orderBy("week")
-    earlier = F.collect_list("sales").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    positioned = panel.withColumn("pos", F.row_number().over(w) - 1)
     cols = [F.col(c) for c in ("product_id", "week", "sales")]
-    cols += [adjusted_ewm(earlier, s).alias(f"ewm_{s}") for s in spans]
+    for s in spans:
+        weight = F.pow(F.lit(1.0 - 2.0 / (s + 1.0)), -F.col("pos"))
+        cols.append((F.sum(F.col("sales") * weight).over(earlier) / F.sum(weight).over(earlier)).alias(f"ewm_{s}"))
     for k in sizes:
         frame = w.rowsBetween(-k, -1)
         cols.append(F.when(F.count("sales").over(frame) == k, F.avg("sales").over(frame)).alias(f"rolling_{k}"))
     cols += [F.col("customers"), F.weekofyear("week").alias("iso_week"), F.month("week").alias("month")]
-    out = panel.select(*cols)
+    out = positioned.select(*cols)
     return out.na.drop(subset=[f"ewm_{s}" for s in spans] + [f"rolling_{k}" for k in sizes])
 
 
