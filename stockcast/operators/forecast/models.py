@@ -45,14 +45,20 @@ def pack_features(features: DataFrame, names=FEATURES) -> DataFrame:
 
 
 def model_inputs(packed: DataFrame, features: DataFrame, n_test: int = N_TEST) -> DataFrame:
-    """Long-enough series with their packed feature rows, partitioned for fitting."""
+    """Long-enough series with their packed feature rows."""
     series = long_enough(packed, n_test).select("product_id", "weeks", "last_week", "sales")
-    joined = series.join(pack_features(features), "product_id", "left")
-    # Partition on a hash expression of the key: a plain repartition by
-    # product_id is dropped when the child is already partitioned by it, and
-    # the adaptive planner would then coalesce this byte-small but CPU-heavy
-    # input into a single task.
-    return joined.repartition(forecast_partitions(packed.sparkSession), F.xxhash64("product_id"))
+    return series.join(pack_features(features), "product_id", "left")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition fitting input over every core before a Python stage.
+
+    The partitioning is on a hash expression of the key: a plain repartition
+    by ``product_id`` is dropped when the child is already partitioned by it,
+    and the adaptive planner would then coalesce this byte-small but
+    CPU-heavy input into a single task.
+    """
+    return df.repartition(forecast_partitions(df.sparkSession), F.xxhash64("product_id"))
 
 
 def _stack(values) -> np.ndarray:
@@ -112,7 +118,7 @@ def score_models(inputs: DataFrame, models=HEAVY_MODELS, n_test: int = N_TEST) -
             if len(pdf):
                 yield score_batch(pdf, models, n_test)
 
-    return inputs.mapInPandas(run, SCORE_SCHEMA)
+    return spread(inputs).mapInPandas(run, SCORE_SCHEMA)
 
 
 def refit_batch(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
@@ -162,4 +168,4 @@ def refit_models(inputs_with_winner: DataFrame, horizon: int = HORIZON) -> DataF
             if len(pdf):
                 yield refit_batch(pdf, horizon)
 
-    return inputs_with_winner.mapInPandas(run, REFIT_SCHEMA)
+    return spread(inputs_with_winner).mapInPandas(run, REFIT_SCHEMA)
