@@ -7,6 +7,8 @@ collect them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from stockcast.operators import approx, cleaning, ranking, rotation, sales, stoc
 from stockcast.operators import panel as panel_ops
 from stockcast.operators.forecast import baselines, chart, selection
 from stockcast.plans.inputs import Inputs
+from stockcast.sources.reports import write_quarantine, write_report
+from stockcast.sources.tables import read_table
 
 # Past Monday used by the as-of classification job unless another is given.
 DEFAULT_AS_OF = "2026-05-04"
@@ -23,8 +27,27 @@ def clean_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).clean
 
 
-def product_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.product_rejects(Inputs(spark, data_dir).products)
+def _quarantine(spark: SparkSession, df: DataFrame, name: str, quarantine_dir: str | None) -> DataFrame:
+    """Write rejected rows to the quarantine table ``name`` and return the table as written."""
+    from stockcast.session import scratch_path
+
+    path = os.path.join(quarantine_dir, name) if quarantine_dir else scratch_path(spark, f"quarantine-{name}")
+    write_quarantine(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _published(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """With ``out_dir``, write ``df`` there as the CSV report ``name`` and return it read back with its schema."""
+    if not out_dir:
+        return df
+    path = os.path.join(out_dir, name)
+    write_report(df, path)
+    return read_table(spark, path, df.schema, fmt="csv")
+
+
+def product_rejects_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Catalogue rows that cleaning removes, written to the quarantine table ``product_rejects``."""
+    return _quarantine(spark, cleaning.product_rejects(Inputs(spark, data_dir).products), "product_rejects", quarantine_dir)
 
 
 def duplicate_product_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +58,9 @@ def order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).lines
 
 
-def movement_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.movement_rejects(Inputs(spark, data_dir).movements)
+def movement_rejects_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Movement rows that cannot reach weekly sales, written to the quarantine table ``movement_rejects``."""
+    return _quarantine(spark, sales.movement_rejects(Inputs(spark, data_dir).movements), "movement_rejects", quarantine_dir)
 
 
 def duplicate_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +99,15 @@ def consolidate_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.consolidate_stock(Inputs(spark, data_dir).inventory)
 
 
-def rotation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rotation_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return rotation.rotation_report(i.weekly, i.inventory, i.clean)
+    return _published(spark, rotation.rotation_report(i.weekly, i.inventory, i.clean), "rotation", out_dir)
 
 
-def rotation_report_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rotation_report_legacy_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, data_dir, year="calendar")
-    return rotation.rotation_report(i.weekly, i.inventory, i.clean, average="active_weeks")
+    report = rotation.rotation_report(i.weekly, i.inventory, i.clean, average="active_weeks")
+    return _published(spark, report, "rotation_legacy", out_dir)
 
 
 def dead_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +119,17 @@ def rotation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.rotation_summary(Inputs(spark, data_dir).rotation)
 
 
-def top_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return ranking.top_sales(i.weekly, i.lines, i.clean)
+    return _published(spark, ranking.top_sales(i.weekly, i.lines, i.clean), "ventas_top", out_dir)
 
 
-def product_parameters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.product_parameters(Inputs(spark, data_dir).clean)
+def product_parameters_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _published(spark, ranking.product_parameters(Inputs(spark, data_dir).clean), "productos_params", out_dir)
 
 
-def warehouse_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock.warehouse_stock(Inputs(spark, data_dir).inventory)
+def warehouse_stock_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _published(spark, stock.warehouse_stock(Inputs(spark, data_dir).inventory), "stock_almacen", out_dir)
 
 
 def stock_by_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +197,10 @@ def forecast_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_chart_baselines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_chart_baselines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, data_dir)
     history = panel_ops.chart_history(i.weekly)
-    return chart.forecast_chart(history, selection.demand_forecast_baselines(i.packed), i.clean)
+    return _published(spark, chart.forecast_chart(history, selection.demand_forecast_baselines(i.packed), i.clean), "forecast_chart", out_dir)
 
 
 def _features(i: Inputs) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as CSV; NULL and '' both become an empty field.
+    """Overwrite ``path`` with ``df`` as CSV; NULL and '' both become an empty field, other text is kept exactly.
 
     ``single_file=True`` coalesces to one part for small hand-off reports; keep
     it off for large outputs so that every task writes its own part.
@@ -24,6 +24,8 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("emptyValue", "")
         .option("nullValue", "")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )

@@ -31,3 +31,19 @@ def test_refresh_writes_five_reports(spark, small_dir, tmp_folder):
     assert counts["forecast_chart"] == jobs.forecast_chart_baselines_job(spark, small_dir).count()
     for name in REPORTS:
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
+
+
+def test_rejects_go_to_quarantine(spark, small_dir, tmp_folder):
+    out = jobs.product_rejects_job(spark, small_dir, tmp_folder)
+    assert os.path.exists(os.path.join(tmp_folder, "product_rejects", "_SUCCESS"))
+    clean = jobs.clean_products_job(spark, small_dir).count()
+    raw = spark.read.parquet(os.path.join(small_dir, "products.parquet")).count()
+    assert out.count() + clean == raw
+
+
+def test_report_jobs_publish_csv(spark, small_dir, tmp_folder):
+    published = jobs.product_parameters_job(spark, small_dir, tmp_folder)
+    direct = jobs.product_parameters_job(spark, small_dir)
+    assert sorted(map(tuple, published.collect()), key=str) == sorted(
+        (tuple(None if v == "" else v for v in r) for r in direct.collect()), key=str
+    )
