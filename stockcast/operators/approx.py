@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.weeks import add_weeks, week_start
-from stockcast.operators.rotation import ROTATION_WEEKS, classify_rotation, latest_week
+from stockcast.operators.rotation import ROTATION_WEEKS, classify_rotation, latest_week, trailing_weeks
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -48,8 +48,7 @@ def weekly_sales_quantiles(weekly: DataFrame, weeks: int = ROTATION_WEEKS, quant
 
     Only weeks with sales rows count; no zero weeks are added.
     """
-    start = add_weeks(latest_week(weekly), -weeks)
-    recent = weekly.filter(F.col("week") >= start).join(classify_rotation(weekly, weeks).select("product_id", "cls"), "product_id")
+    recent = trailing_weeks(weekly, weeks).join(classify_rotation(weekly, weeks).select("product_id", "cls"), "product_id")
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     per_class = recent.groupBy("cls").agg(
         F.count(F.lit(1)).alias("rows"), F.percentile_approx("sales", qs, accuracy).alias("values")

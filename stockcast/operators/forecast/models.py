@@ -121,6 +121,12 @@ def score_models(inputs: DataFrame, models=HEAVY_MODELS, n_test: int = N_TEST) -
     return spread(inputs).mapInPandas(run, SCORE_SCHEMA)
 
 
+def safety_floor(forecast: np.ndarray, series, ratio: float = SAFETY_RATIO, k: int = MA_WINDOW) -> np.ndarray:
+    """Raise boosted forecasts to ``ratio`` times each series' last-``k``-week mean."""
+    floor = ratio * np.array([np.asarray(s, dtype=float)[-k:].mean() for s in series])
+    return np.maximum(forecast, floor)
+
+
 def refit_batch(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
     """Whole-series refit of each row's winning heavy model; NaN-free, with MA fallback on failure."""
     ids = pdf["product_id"].to_numpy()
@@ -143,8 +149,7 @@ def refit_batch(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
                 continue
             xb, yb = np.stack([x[i] for i in rows]), np.stack([yv[i] for i in rows])
             last = boosting.fit_predict(xb, yb, xb[:, -1:], ids[rows])[:, 0]
-            floor = SAFETY_RATIO * np.array([sales[i][-MA_WINDOW:].mean() for i in rows])
-            values[rows] = np.maximum(last, floor)[:, None]
+            values[rows] = safety_floor(last, [sales[i] for i in rows])[:, None]
     failed = ~np.isfinite(values).all(axis=1)
     tail = np.array([s[-MA_WINDOW:].mean() for s in sales]) if len(sales) else np.empty(0)
     values[failed] = tail[failed][:, None]

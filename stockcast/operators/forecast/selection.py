@@ -82,7 +82,7 @@ def backtest_scores(packed: DataFrame, features: DataFrame, n_test: int = N_TEST
     return backtest_scores_baselines(packed, n_test).unionByName(heavy)
 
 
-def _winner_forecast(packed: DataFrame, inputs: DataFrame, winners: DataFrame, horizon: int, n_test: int) -> DataFrame:
+def refit_winners(packed: DataFrame, inputs: DataFrame, winners: DataFrame, horizon: int, n_test: int) -> DataFrame:
     """Refit each product's winner: baselines JVM-side, heavy models in the fitting stage.
 
     Returns ``product_id, week, forecast, model, mse, fallback`` (unrounded).
@@ -114,7 +114,7 @@ def five_model_forecast(packed: DataFrame, features: DataFrame, horizon: int = H
 
     inputs = reuse(_heavy().model_inputs(packed, features, n_test))
     winners = best_model(backtest_scores(packed, features, n_test, inputs=inputs))
-    return _winner_forecast(packed, inputs, winners, horizon, n_test)
+    return refit_winners(packed, inputs, winners, horizon, n_test)
 
 
 def demand_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:

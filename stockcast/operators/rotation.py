@@ -32,6 +32,23 @@ def as_of_date(as_of) -> Column:
     return as_of if isinstance(as_of, Column) else F.to_date(F.lit(str(as_of)))
 
 
+def trailing_weeks(df: DataFrame, weeks: int, anchor: Column | None = None, week_col: str = "week") -> DataFrame:
+    """Rows whose week lies in ``anchor - weeks .. anchor`` (inclusive, so ``weeks + 1`` buckets).
+
+    The default anchor is the latest week of ``df`` itself, as a scalar subquery.
+    """
+    end = latest_week(df) if anchor is None else anchor
+    return df.filter((F.col(week_col) >= add_weeks(end, -weeks)) & (F.col(week_col) <= end))
+
+
+def stocked_or_moving(df: DataFrame, min_stock: float = MIN_STOCK, classes=MOVING_CLASSES) -> DataFrame:
+    """Keep products holding more than ``min_stock`` units, or in ``classes`` whatever their stock.
+
+    A product without stock rows (NULL ``on_hand``) passes only through its class.
+    """
+    return df.filter((F.col("on_hand") > min_stock) | F.col("cls").isin(*classes))
+
+
 def _as_of_window(weekly: DataFrame, as_of) -> tuple[DataFrame, Column]:
     if as_of is None:
         return weekly, latest_week(weekly)
@@ -120,7 +137,7 @@ def rotation_report(weekly: DataFrame, inventory: DataFrame, clean: DataFrame, a
     )
     stock = consolidate_stock(inventory)
     both = stock.join(classified, "product_id", "full").withColumn("cls", F.coalesce(F.col("cls"), F.lit(DEFAULT_CLASS)))
-    kept = both.filter((F.col("on_hand") > MIN_STOCK) | F.col("cls").isin(*MOVING_CLASSES))
+    kept = stocked_or_moving(both)
     active = F.coalesce(F.col("active_weeks"), F.lit(0)).cast("bigint")
     avg = active.cast("double") if average == "active_weeks" else F.coalesce(F.col("weekly_avg"), F.lit(0.0))
     report = kept.select(
