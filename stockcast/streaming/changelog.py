@@ -5,6 +5,11 @@ that changed in that version. Writing a version overwrites only its own
 folder, so replaying a version after a failure replaces it instead of adding
 to it. The current table is, per key, the row of the highest version; rows
 flagged ``deleted`` are tombstones.
+
+``compact`` writes the whole state as of a version into a snapshot folder
+beside the changelog; reads then start from the latest usable snapshot and
+only merge the versions after it, so the cost of reading stays bounded by the
+state size plus the recent changes.
 """
 
 from __future__ import annotations
@@ -51,3 +56,29 @@ def current(changes: DataFrame, keys, upto: int | None = None, below: int | None
     if DELETED in values:
         out = out.filter(~F.col(DELETED)).drop(DELETED)
     return out
+
+
+def _snapshots_path(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def state(spark: SparkSession, path: str, schema: T.StructType, keys, upto: int | None = None, below: int | None = None) -> DataFrame:
+    """Current rows of the changelog at ``path`` (as of ``upto`` or before ``below``), using snapshots."""
+    limit = upto if upto is not None else (below - 1 if below is not None else None)
+    changes = read_changes(spark, path, schema)
+    snaps = read_changes(spark, _snapshots_path(path), schema)
+    if limit is not None:
+        snaps = snaps.filter(F.col(VERSION) <= limit)
+    base = snaps.agg(F.coalesce(F.max(VERSION), F.lit(-1))).scalar()
+    recent = changes.filter(F.col(VERSION) > base)
+    if limit is not None:
+        recent = recent.filter(F.col(VERSION) <= limit)
+    return current(snaps.filter(F.col(VERSION) == base).unionByName(recent), keys)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys, version: int) -> None:
+    """Write the state as of ``version`` as a snapshot (tombstones dropped)."""
+    rows = state(spark, path, schema, keys, upto=version)
+    if DELETED in schema.fieldNames():
+        rows = rows.withColumn(DELETED, F.lit(False))
+    write_version(rows.select(*schema.fieldNames()), _snapshots_path(path), version)

@@ -65,7 +65,7 @@ def weekly_changes(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_line_states(spark: SparkSession, store: str, upto: int | None = None, below: int | None = None) -> DataFrame:
-    return changelog.current(line_changes(spark, store), list(LINE_KEYS), upto=upto, below=below)
+    return changelog.state(spark, lines_path(store), LINE_STATE_SCHEMA, list(LINE_KEYS), upto=upto, below=below)
 
 
 def current_order_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -74,7 +74,21 @@ def current_order_lines(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_weekly_sales(spark: SparkSession, store: str, year: str = "iso") -> DataFrame:
-    return changelog.current(weekly_changes(spark, store), ["product_id", "week"]).select("product_id", "week", "sales", "customers")
+    state = changelog.state(spark, weekly_path(store), WEEKLY_CHANGE_SCHEMA, ["product_id", "week"])
+    return state.select("product_id", "week", "sales", "customers")
+
+
+# Versions between snapshots of the stored lines and weekly sales.
+COMPACT_EVERY = 20
+
+
+def maybe_compact(spark: SparkSession, store: str, version: int, weekly: bool = True, every: int | None = None) -> None:
+    """Snapshot the stored lines (and weekly sales) every ``every`` versions (``COMPACT_EVERY`` by default)."""
+    every = COMPACT_EVERY if every is None else every
+    if every and version > 0 and version % every == 0:
+        changelog.compact(spark, lines_path(store), LINE_STATE_SCHEMA, list(LINE_KEYS), version)
+        if weekly:
+            changelog.compact(spark, weekly_path(store), WEEKLY_CHANGE_SCHEMA, ["product_id", "week"], version)
 
 
 def record_line_states(store: str, version: int, new_states: DataFrame) -> None:
@@ -82,6 +96,12 @@ def record_line_states(store: str, version: int, new_states: DataFrame) -> None:
     changelog.write_version(new_states.select(*LINE_STATE_SCHEMA.fieldNames()), lines_path(store), version)
 
 
+def record_lines_only(spark: SparkSession, store: str, version: int, new_states: DataFrame) -> None:
+    """Record changed lines without maintaining weekly sales, snapshotting the lines periodically."""
+    record_line_states(store, version, new_states)
+    maybe_compact(spark, store, version, weekly=False)
+
+
 def apply_line_states(spark: SparkSession, store: str, version: int, new_states: DataFrame, year: str = "iso") -> None:
     """Record ``new_states`` as version ``version`` of the lines and update weekly sales to match.
 
@@ -108,6 +128,7 @@ def apply_line_states(spark: SparkSession, store: str, version: int, new_states:
     )
     out = recomputed.withColumn("deleted", F.lit(False)).unionByName(emptied.withColumn("deleted", F.lit(True)))
     changelog.write_version(out, weekly_path(store), version)
+    maybe_compact(spark, store, version, weekly=True)
 
 
 def refresh_rotation(spark: SparkSession, store: str, version: int) -> None:

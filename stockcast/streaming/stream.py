@@ -57,7 +57,7 @@ def start_movement_stream(
         if maintain_weekly or maintain_rotation:
             maintenance.apply_line_states(spark, store, batch_id, batch, year)
         else:
-            maintenance.record_line_states(store, batch_id, batch)
+            maintenance.record_lines_only(spark, store, batch_id, batch)
         if maintain_rotation:
             maintenance.refresh_rotation(spark, store, batch_id)
 

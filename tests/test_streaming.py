@@ -58,3 +58,14 @@ def test_stream_with_restart_equals_batch(spark, tmp_folder):
     full = movements(spark, ROWS)
     assert _sorted(maintenance.current_weekly_sales(spark, store)) == _sorted(weekly_sales(order_lines(full)))
     assert _sorted(maintenance.current_rotation(spark, store)) == _sorted(classify_rotation(weekly_sales(order_lines(full))))
+
+
+def test_compaction_keeps_results(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(maintenance, "COMPACT_EVERY", 1)
+    store = os.path.join(tmp_folder, "store")
+    for n, b in enumerate(_batches(spark)):
+        assert incremental.merge_movement_batch(spark, b, n, store)
+    assert os.path.isdir(os.path.join(store, "weekly_snapshots", "version=2"))
+    full = movements(spark, ROWS)
+    assert _sorted(incremental.stored_weekly_sales(spark, store)) == _sorted(weekly_sales(order_lines(full)))
+    assert _sorted(maintenance.current_order_lines(spark, store)) == _sorted(order_lines(full))
