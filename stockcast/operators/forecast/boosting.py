@@ -72,9 +72,13 @@ def _fit_block(x, y, keys, n_trees, lr, depth, lam, mcw, subsample, colsample):
             col_keep[i, t, rng.choice(n_feat, size=k_feat, replace=False)] = True
     base = y.mean(1)
     pred = np.repeat(base[:, None], n, 1)
-    positions = np.arange(b_count * n)
-    row_off = np.arange(b_count)[:, None] * n
-    row_off_flat = row_off.repeat(n, 1).ravel()
+    positions = np.arange(b_count * n_feat * n)
+    rank_t = np.ascontiguousarray(rank.transpose(0, 2, 1))
+    xs_flat = xs.ravel()
+    b_of_bf = np.repeat(np.arange(b_count)[:, None], n_feat, 1)
+    bf_index = np.arange(b_count * n_feat).reshape(b_count, n_feat)
+    bf_off = np.repeat(bf_index.ravel() * n, n)
+    f_of_flat = np.tile(np.repeat(np.arange(n_feat), n), b_count)
     feats, thrs, leaves = [], [], []
     for t in range(n_trees):
         h = row_keep[:, t, :].astype(float)
@@ -86,41 +90,37 @@ def _fit_block(x, y, keys, n_trees, lr, depth, lam, mcw, subsample, colsample):
             g_node, h_node = _node_sums(node, g, k), _node_sums(node, h, k)
             parent = g_node**2 / (h_node + lam)
             g_before, h_before = np.cumsum(g_node, 1) - g_node, np.cumsum(h_node, 1) - h_node
-            best_gain = np.full((b_count, k), MIN_GAIN)
-            best_f = np.full((b_count, k), -1, dtype=np.int64)
-            best_thr = np.zeros((b_count, k))
-            node_off = np.repeat(np.arange(b_count) * k, n)
-            g_flat, h_flat = g.ravel(), h.ravel()
-            for f in range(n_feat):
-                use = col_keep[:, t, f]
-                if not use.any():
-                    continue
-                rank_f = rank[:, :, f]
-                perm = (np.argsort(node * n + rank_f, axis=1) + row_off).ravel()
-                ns = node.ravel()[perm]
-                seg_key = node_off + ns
-                v = xs[:, :, f].ravel()[rank_f.ravel()[perm] + row_off_flat].reshape(b_count, n)
-                gl = np.cumsum(g_flat[perm].reshape(b_count, n), 1).ravel() - g_before.ravel()[seg_key]
-                hl = np.cumsum(h_flat[perm].reshape(b_count, n), 1).ravel() - h_before.ravel()[seg_key]
-                gk, hk = g_node.ravel()[seg_key], h_node.ravel()[seg_key]
-                gr, hr = gk - gl, hk - hl
-                ns2 = ns.reshape(b_count, n)
-                valid = np.zeros((b_count, n), dtype=bool)
-                valid[:, :-1] = (ns2[:, 1:] == ns2[:, :-1]) & (v[:, 1:] > v[:, :-1])
-                valid = valid.ravel() & (hl >= mcw) & (hr >= mcw) & np.repeat(use, n)
-                gain = gl**2 / (hl + lam) + gr**2 / (hr + lam) - parent.ravel()[seg_key]
-                gain = np.where(valid, gain, -np.inf)
-                thr = np.concatenate([(v[:, :-1] + v[:, 1:]) / 2, v[:, -1:]], axis=1).ravel()
-                starts = np.flatnonzero(np.r_[True, seg_key[1:] != seg_key[:-1]])
-                seg_max = np.maximum.reduceat(gain, starts)
-                seg_of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(gain)]))
-                first = np.minimum.reduceat(np.where(gain == seg_max[seg_of], positions, len(gain)), starts)
-                sb, sn = np.divmod(seg_key[starts], k)
-                upd = seg_max > best_gain[sb, sn]
-                sb, sn = sb[upd], sn[upd]
-                best_gain[sb, sn] = seg_max[upd]
-                best_f[sb, sn] = f
-                best_thr[sb, sn] = thr[first[upd]]
+            # Every feature at once: rows sorted by (node, feature rank) per series and feature.
+            perm = np.argsort(node[:, None, :] * n + rank_t, axis=2)
+            flat_rows = (b_of_bf[..., None] * n + perm).ravel()
+            ns = node.ravel()[flat_rows].reshape(b_count, n_feat, n)
+            node_of = (b_of_bf[..., None] * k + ns).ravel()
+            v = xs_flat[(flat_rows // n * n + rank_t.ravel()[bf_off + perm.ravel()]) * n_feat + f_of_flat].reshape(b_count, n_feat, n)
+            gl = np.cumsum(g.ravel()[flat_rows].reshape(b_count, n_feat, n), 2).ravel() - g_before.ravel()[node_of]
+            hl = np.cumsum(h.ravel()[flat_rows].reshape(b_count, n_feat, n), 2).ravel() - h_before.ravel()[node_of]
+            gk, hk = g_node.ravel()[node_of], h_node.ravel()[node_of]
+            gr, hr = gk - gl, hk - hl
+            valid = np.zeros((b_count, n_feat, n), dtype=bool)
+            valid[:, :, :-1] = (ns[:, :, 1:] == ns[:, :, :-1]) & (v[:, :, 1:] > v[:, :, :-1])
+            valid = valid.ravel() & (hl >= mcw) & (hr >= mcw) & np.repeat(col_keep[:, t, :].ravel(), n)
+            gain = np.where(valid, gl**2 / (hl + lam) + gr**2 / (hr + lam) - parent.ravel()[node_of], -np.inf)
+            thr = np.concatenate([(v[:, :, :-1] + v[:, :, 1:]) / 2, v[:, :, -1:]], axis=2).ravel()
+            seg_key = (bf_index[..., None] * k + ns).ravel()
+            starts = np.flatnonzero(np.r_[True, seg_key[1:] != seg_key[:-1]])
+            seg_max = np.maximum.reduceat(gain, starts)
+            seg_of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(gain)]))
+            first = np.minimum.reduceat(np.where(gain == seg_max[seg_of], positions, len(gain)), starts)
+            per_feature = np.full((b_count, n_feat, k), -np.inf)
+            thr_feature = np.zeros((b_count, n_feat, k))
+            sbf, sn = np.divmod(seg_key[starts], k)
+            sb, sf = np.divmod(sbf, n_feat)
+            per_feature[sb, sf, sn] = seg_max
+            thr_feature[sb, sf, sn] = thr[first]
+            top_f = np.argmax(per_feature, axis=1)
+            top_gain = np.take_along_axis(per_feature, top_f[:, None, :], 1)[:, 0, :]
+            split = top_gain > MIN_GAIN
+            best_f = np.where(split, top_f, -1)
+            best_thr = np.where(split, np.take_along_axis(thr_feature, top_f[:, None, :], 1)[:, 0, :], 0.0)
             f_row = best_f[rows, node]
             xv = np.take_along_axis(x, np.maximum(f_row, 0)[..., None], 2)[..., 0]
             node = 2 * node + ((f_row >= 0) & (xv >= best_thr[rows, node]))
