@@ -23,3 +23,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
 def test_panel_plan_has_no_cartesian_product(spark, small_dir):
     plan = _plan(jobs.demand_panel_job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_no_python_outside_model_fits(spark, small_dir):
+    from cases import ORACLE_CASES
+
+    for name, (job, _) in ORACLE_CASES.items():
+        plan = _plan(job(spark, small_dir))
+        assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
