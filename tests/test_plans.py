@@ -31,3 +31,21 @@ def test_no_python_outside_model_fits(spark, small_dir):
     for name, (job, _) in ORACLE_CASES.items():
         plan = _plan(job(spark, small_dir))
         assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_line_and_weekly_aggregations_combine_map_side(spark, small_dir):
+    from stockcast.operators.sales import order_lines, weekly_sales
+    from stockcast.sources.tables import read_movements
+
+    plan = _plan(weekly_sales(order_lines(read_movements(spark, small_dir))))
+    for partial in ("partial_min_by", "partial_sum", "partial_max"):
+        assert partial in plan
+    # A product holding a third of the rows still gives one row per week, summed exactly.
+    import datetime as dt
+
+    from stockcast import schemas
+
+    hot = [(i, f"SO{i % 7}", 1 if i % 3 == 0 else 2 + i % 11, 1, i % 5, 1.0, dt.datetime(2026, 1, 5) + dt.timedelta(days=i % 30)) for i in range(3000)]
+    df = spark.createDataFrame(hot, schemas.MOVEMENTS).repartition(16)
+    rows = {(r.product_id, r.week): r.sales for r in weekly_sales(order_lines(df)).collect()}
+    assert sum(v for (p, _), v in rows.items() if p == 1) == 1000.0
