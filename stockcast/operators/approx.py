@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from stockcast.functions.weeks import add_weeks, week_start
 from stockcast.operators.rotation import ROTATION_WEEKS, classify_rotation, latest_week, trailing_weeks
 
-# Relative standard deviation of the distinct-count sketch.
+# Relative standard deviation of the distinct-count sketch. Spark keeps dense
+# registers per group (about 3 KB at 0.02, 12 KB at 0.01), so the many
+# product-week groups use the coarser setting; product-level counts the finer.
+WEEKLY_RSD = 0.02
 DISTINCT_RSD = 0.01
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 
 
-def approx_weekly_customers(lines: DataFrame, year: str = "iso", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_weekly_customers(lines: DataFrame, year: str = "iso", rsd: float = WEEKLY_RSD) -> DataFrame:
     """Weekly sales with an approximate distinct-customer count per product and week."""
     return (
         lines.withColumn("week", week_start("date", year))

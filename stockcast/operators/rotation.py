@@ -93,6 +93,25 @@ def classify_rotation_as_of(weekly: DataFrame, as_of, weeks: int = ROTATION_WEEK
     return classify_rotation(weekly, weeks, as_of).select(as_of_date(as_of).alias("as_of"), "*")
 
 
+def class_transitions(weekly: DataFrame, before, after, weeks: int = ROTATION_WEEKS) -> DataFrame:
+    """Rotation class of every product at two past Mondays and whether it moved.
+
+    A product without sales in a window has class NULL there (it was not yet
+    selling, or had stopped); ``moved`` compares the classes with NULLs equal.
+    """
+    old = classify_rotation(weekly, weeks, before).select("product_id", F.col("cls").alias("cls_before"))
+    new = classify_rotation(weekly, weeks, after).select("product_id", F.col("cls").alias("cls_after"))
+    both = old.join(new, "product_id", "full")
+    return both.select(
+        as_of_date(before).alias("before"),
+        as_of_date(after).alias("after"),
+        "product_id",
+        "cls_before",
+        "cls_after",
+        (~F.col("cls_before").eqNullSafe(F.col("cls_after"))).alias("moved"),
+    )
+
+
 def last_sale(weekly: DataFrame) -> DataFrame:
     """Latest sales week of every product over all history."""
     return weekly.groupBy("product_id").agg(F.max("week").alias("last_sale"))

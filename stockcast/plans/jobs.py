@@ -21,6 +21,8 @@ from stockcast.sources.tables import read_table
 
 # Past Monday used by the as-of classification job unless another is given.
 DEFAULT_AS_OF = "2026-05-04"
+# Earlier Monday the class-transition job compares against (26 weeks before the as-of week).
+DEFAULT_BEFORE = "2025-11-03"
 
 
 def clean_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +93,10 @@ def classify_rotation_as_of_job(spark: SparkSession, data_dir: str, as_of: str =
     return rotation.classify_rotation_as_of(Inputs(spark, data_dir).weekly, as_of)
 
 
+def class_transitions_job(spark: SparkSession, data_dir: str, before: str = DEFAULT_BEFORE, after: str = DEFAULT_AS_OF) -> DataFrame:
+    return rotation.class_transitions(Inputs(spark, data_dir).weekly, before, after)
+
+
 def last_sale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.last_sale(Inputs(spark, data_dir).weekly)
 

@@ -170,3 +170,13 @@ def test_safety_floor():
     pdf = __import__("pandas").DataFrame({"product_id": [1], "sales": [sales], "model": ["XGB"], "x": [x], "y": [[1.0] * 16]})
     out = models.refit_batch(pdf, 4)
     assert np.allclose(out["value"], 5.0) and not out["fallback"].any()
+
+
+def test_class_transitions(spark):
+    from stockcast.operators.rotation import class_transitions
+
+    rows = _weeks_rows(1, "2026-01-05", 12) + _weeks_rows(1, "2026-06-01", 3) + _weeks_rows(2, "2026-06-01", 6) + _weeks_rows(3, "2025-11-24", 2)
+    out = {r.product_id: (r.cls_before, r.cls_after, r.moved) for r in class_transitions(weekly(spark, rows), "2026-01-05", "2026-06-01").collect()}
+    assert out[1][0] == "A" and out[1][2] is True
+    assert out[2] == (None, "B", True)
+    assert out[3] == ("C", None, True)
