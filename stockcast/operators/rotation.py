@@ -270,3 +270,18 @@ SELECT s.product_id, s.on_hand AS stock, s.reserved_quantity, a.last_sale,
        CAST((anchor.l - a.last_sale) // 7 AS BIGINT) AS weeks_idle
 FROM stock s LEFT JOIN act a ON s.product_id = a.product_id, anchor
 WHERE s.on_hand > 0.5 AND coalesce(a.active_weeks, 0) = 0"""
+
+
+def class_transitions_sql(before: str, after: str) -> str:
+    def cls(n: str) -> str:
+        return f"CASE WHEN {n} >= 11 THEN 'A' WHEN {n} >= 5 THEN 'B' WHEN {n} >= 2 THEN 'C' WHEN {n} >= 1 THEN 'D' END"
+
+    def window(at: str) -> str:
+        return f"""SELECT product_id, count(*) AS n FROM weekly
+        WHERE week <= DATE '{at}' AND week >= DATE '{at}' - 7 * {ROTATION_WEEKS} GROUP BY product_id"""
+
+    return f"""WITH {_sql_base()}, b AS ({window(before)}), a AS ({window(after)}),
+t AS (SELECT coalesce(b.product_id, a.product_id) AS product_id, {cls("b.n")} AS cls_before, {cls("a.n")} AS cls_after
+      FROM b FULL JOIN a ON b.product_id = a.product_id)
+SELECT DATE '{before}' AS before, DATE '{after}' AS after, product_id, cls_before, cls_after,
+       cls_before IS DISTINCT FROM cls_after AS moved FROM t"""

@@ -17,6 +17,7 @@ ORACLE_CASES = {
     "week_buckets": (jobs.week_buckets_job, sales.WEEK_BUCKETS_SQL),
     "classify_rotation": (jobs.classify_rotation_job, rotation.CLASSIFY_ROTATION_SQL),
     "classify_rotation_as_of": (jobs.classify_rotation_as_of_job, rotation.classify_rotation_as_of_sql(jobs.DEFAULT_AS_OF)),
+    "class_transitions": (jobs.class_transitions_job, rotation.class_transitions_sql(jobs.DEFAULT_BEFORE, jobs.DEFAULT_AS_OF)),
     "last_sale": (jobs.last_sale_job, rotation.LAST_SALE_SQL),
     "consolidate_stock": (jobs.consolidate_stock_job, rotation.CONSOLIDATE_STOCK_SQL),
     "rotation_report": (jobs.rotation_report_job, rotation.ROTATION_REPORT_SQL),
