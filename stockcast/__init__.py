@@ -2,7 +2,7 @@
 
 Every public function is a lazy ``DataFrame -> DataFrame`` step (or a
 ``Column`` expression) that Spark plans and distributes; nothing is pulled
-to the driver. ``stockcast.plans`` composes them into runnable jobs.
+to the Spark driver. ``stockcast.plans`` composes them into runnable jobs.
 """
 
 __version__ = "0.1.0"
