@@ -1,6 +1,5 @@
 """Hand-written cases for the rules every report depends on."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
