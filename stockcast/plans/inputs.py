@@ -18,13 +18,16 @@ class Inputs:
     """Lazily derived tables of one data folder; every property is a lazy DataFrame.
 
     ``year`` selects the week bucket ("iso", or "calendar" for the old reports).
+    ``keep_lines`` keeps the order lines for jobs that read them besides weekly
+    sales, so the movements are consolidated once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, year: str = "iso", fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, year: str = "iso", fmt: str = "parquet", keep_lines: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.year = year
         self.fmt = fmt
+        self.keep_lines = keep_lines
 
     @cached_property
     def products(self) -> DataFrame:
@@ -44,7 +47,8 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return order_lines(self.movements)
+        lines = order_lines(self.movements)
+        return reuse(lines) if self.keep_lines else lines
 
     @cached_property
     def weekly(self) -> DataFrame:

@@ -126,7 +126,7 @@ def rotation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, keep_lines=True)
     return _published(spark, ranking.top_sales(i.weekly, i.lines, i.clean), "ventas_top", out_dir)
 
 
@@ -143,7 +143,7 @@ def stock_by_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncatalogued_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, keep_lines=True)
     return ranking.uncatalogued_sales(i.lines, i.weekly, i.products, i.clean)
 
 
@@ -259,7 +259,7 @@ def approx_weekly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_recent_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, keep_lines=True)
     return approx.approx_recent_customers(i.lines, i.weekly)
 
 

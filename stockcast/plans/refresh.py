@@ -40,8 +40,7 @@ def build_reports(i: Inputs) -> dict[str, DataFrame]:
 
 def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Compute and write the five reports; returns ``(report, rows)`` read back from what was written."""
-    i = Inputs(spark, data_dir)
-    i.lines = reuse(i.lines)
+    i = Inputs(spark, data_dir, keep_lines=True)
     i.packed = reuse(i.packed)
     frames = build_reports(i)
     counts = None
