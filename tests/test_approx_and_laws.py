@@ -67,3 +67,13 @@ def test_backtest_scores_cover_all_models(spark, small_dir):
     scores = jobs.backtest_scores_job(spark, small_dir)
     per_product = scores.groupBy("product_id").agg(F.collect_set("model").alias("m")).collect()
     assert per_product and all(sorted(r.m) == sorted(["MA", "EWM", "HW", "ARIMA", "XGB"]) for r in per_product)
+
+
+def test_rotation_laws(spark, small_dir):
+    rot = jobs.classify_rotation_job(spark, small_dir).collect()
+    for r in rot:
+        want = "A" if r.active_weeks >= 11 else "B" if r.active_weeks >= 5 else "C" if r.active_weeks >= 2 else "D"
+        assert r.cls == want and 1 <= r.active_weeks <= 25
+    summary = {r.cls: r for r in jobs.rotation_summary_job(spark, small_dir).collect()}
+    assert sum(s.products for s in summary.values()) == len(rot)
+    assert sum(s.active_weeks for s in summary.values()) == sum(r.active_weeks for r in rot)
