@@ -38,3 +38,21 @@ def test_weekly_sales_independent_of_partitioning(spark, rows):
     lines_total = order_lines(df).agg(F.sum("product_qty")).first()[0]
     weekly_total = weekly_sales(order_lines(df)).agg(F.sum("sales")).first()[0]
     assert (lines_total or 0.0) == (weekly_total or 0.0)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=4, max_size=24), st.lists(st.integers(1, 23), min_size=1, max_size=3))
+def test_incremental_merge_independent_of_batch_cuts(spark, rows, cuts):
+    import os
+    import tempfile
+
+    from stockcast.streaming import incremental
+
+    rows = _copies_agree(rows)
+    bounds = sorted({c for c in cuts if c < len(rows)} | {0, len(rows)})
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    for n, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        incremental.merge_movement_batch(spark, spark.createDataFrame(rows[lo:hi], schemas.MOVEMENTS), n, store)
+    whole = spark.createDataFrame(rows, schemas.MOVEMENTS)
+    got = sorted(tuple(r) for r in incremental.stored_weekly_sales(spark, store).collect())
+    assert got == sorted(tuple(r) for r in weekly_sales(order_lines(whole)).collect())
