@@ -75,3 +75,11 @@ def test_read_folder_of_workbooks(spark, tmp_folder):
             fh.write(_xlsx(HEADER + body))
     rows = read_workbooks(spark, tmp_folder, schemas.MOVEMENTS).collect()
     assert sorted((r.source_file, r.row_number, r.mov_id) for r in rows) == [("b0.xlsx", 2, 100), ("b1.xlsx", 2, 101), ("b2.xlsx", 2, 102)]
+
+
+def test_folder_with_bad_header_fails(spark, tmp_folder):
+    header = '<row r="1">' + _inline("A1", "mov_id") + _inline("B1", "so") + "</row>"
+    with open(os.path.join(tmp_folder, "bad.xlsx"), "wb") as fh:
+        fh.write(_xlsx(header + '<row r="2"><c r="A2"><v>1</v></c></row>'))
+    with pytest.raises(Exception, match="lacks required columns"):
+        read_workbooks(spark, tmp_folder, schemas.MOVEMENTS).collect()
