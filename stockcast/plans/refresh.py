@@ -51,3 +51,19 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         written = read_table(spark, path, schema, fmt="csv").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         counts = written if counts is None else counts.unionByName(written)
     return counts
+
+
+def main(argv=None) -> None:
+    """``python -m stockcast.plans.refresh DATA_DIR OUT_DIR``: write the five reports and show their row counts."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Compute and write the five stock and forecast reports.")
+    parser.add_argument("data_dir", help="folder holding products, movements and inventory as Parquet")
+    parser.add_argument("out_dir", help="folder that receives one CSV folder per report")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("stockcast-refresh").getOrCreate()
+    refresh_reports(spark, args.data_dir, args.out_dir).show()
+
+
+if __name__ == "__main__":
+    main()
