@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Streaming checkpoints, incremental state and materialized intermediates
-    live under it, because every executor can reach it. A session without it
-    is a configuration error, not something to paper over with a local path.
+    Streaming checkpoints, incremental state and reused intermediates live
+    under it, because every executor can reach it. A cluster without the
+    setting is a configuration error; a session whose executors run in the
+    driver's own process gets a temporary folder.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = sc.getCheckpointDir()
     if not path:
-        raise ValueError("set spark.checkpoint.dir (a folder every executor can reach) before running this job")
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir (a folder every executor can reach) before running this job")
+            path = tempfile.mkdtemp(prefix="stockcast-checkpoints-")
+        sc.setCheckpointDir(path)
     return path
 
 
@@ -31,21 +38,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def reuse(df: DataFrame) -> DataFrame:
     """Keep an intermediate that several plans of one job read.
 
-    With a checkpoint folder configured it is checkpointed (lineage cut, and
-    it survives executor loss); otherwise it is persisted in memory and disk,
-    which Spark recomputes from lineage if an executor is lost.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate with a reliable checkpoint.
-
-    The checkpoint is written to the shared checkpoint folder, so a lost
-    executor does not force recomputation from the raw movements.
+    It is written to the shared checkpoint folder, so that a lost executor
+    loses none of it. Spark removes the files once the frame is no longer
+    referenced, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -63,7 +58,6 @@ def ship_package(spark: SparkSession) -> None:
     every executor and puts it on the workers' path.
     """
     import importlib.util
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
