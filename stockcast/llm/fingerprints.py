@@ -103,7 +103,7 @@ def following(docs: DataFrame) -> DataFrame:
 
 def edited_documents(docs: DataFrame) -> DataFrame:
     """Add ``next`` and ``edited`` to rows of ``id`` and ``text``: the last quarter replaced by the start of the next text."""
-    texts = docs.repartition("id")
+    texts = docs.select("id", "text").repartition("id")  # alike for both uses, so that Spark shuffles the texts once
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     needed = texts.groupBy("id").agg(F.max(quarter).alias("most")).join(following(docs), "id")
     starts = texts.join(needed.select(F.col("id").alias("of"), F.col("next").alias("id"), "most"), "id")
@@ -122,20 +122,20 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
     share a key are all kept; for its neighbours such a key has the text that
     sorts first.
     """
-    own = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(FIRST_ID)).alias("id"), whole_text(text).alias("text"))
+    own = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(FIRST_ID)).alias("id"), whole_text(text).alias("text"))
     lexicon = reuse(build_lexicon(own.select(terms_of("text").alias("terms"))))
     edited = edited_documents(own).withColumn("row", F.monotonically_increasing_id())
     both = edited.select(
-        "id", "key", "next", "row", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "id", "next", "row", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.explode(F.array(F.struct(F.lit(False).alias("changed"), terms_of("text").alias("terms")), F.struct(F.lit(True).alias("changed"), terms_of("edited").alias("terms")))).alias("side"),
     )
-    keys = ["id", "key", "next", "row", "n_chars", "edited_sha256", "changed"]
+    keys = ["id", "next", "row", "n_chars", "edited_sha256", "changed"]
     prints = fingerprint(both.select("*", "side.*").drop("side"), lexicon, keys)
     pairs = prints.groupBy(*keys[:-1]).agg(F.max(F.when(~F.col("changed"), F.col("print"))).alias("own"), F.max(F.when(F.col("changed"), F.col("print"))).alias("edited"))
     pairs = reuse(pairs)
     nexts = pairs.groupBy("id").agg(F.min("own").alias("after")).withColumnRenamed("id", "next")
     return pairs.join(nexts, "next").select(
-        F.col("key").alias(key), "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
+        F.nullif("id", F.lit(FIRST_ID)).alias(key), "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
         likeness("own", "edited").alias("near_edited"), likeness("own", "after").alias("near_next"),
     )
 
