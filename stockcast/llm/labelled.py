@@ -34,10 +34,11 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[str], np.ndarray, dict[in
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"of": [], "text": [], "y": [], "share": []}), *batches]).sort_values(["of", "text", "y"])
-        shares = dict(zip(rows["y"].astype(int), rows["share"].astype(float)))
+        shares = dict(zip(rows["y"], rows["share"]))
         yield pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["y"].to_numpy("int64"), shares))]})
 
-    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first()["model"])
+    fitted = sample.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], np.zeros(0, "int64"), {})  # no task runs without rows
 
 
 def score_column(spark: SparkSession, model: dict, score: Callable[[list[str], dict], np.ndarray], text: str) -> Column:

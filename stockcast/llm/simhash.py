@@ -154,10 +154,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MOST_BITS, ke
         raise ValueError(f"the keys find pairs of at most {MOST_BITS} differing bits")
     prints = reuse(docs.select(F.col(key), whole_text(text).alias("text")).select(key, fingerprint("text", shingle).alias("fp")))
     classes = reuse(prints.groupBy("fp").agg(F.min(key).alias("first")))
-    linked = connected_components(fingerprint_links(classes.select("fp"), bits))
-    joined = classes.join(linked, classes["fp"] == linked["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("group"))
-    smallest = joined.groupBy("group").agg(F.min("first").alias("component"))
-    of_class = joined.join(smallest, "group").select("fp", "component")
+    links = fingerprint_links(classes.select("fp"), bits)
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("fp").alias(end), F.col("first").alias(f"first_{end}")), end)
+    linked = connected_components(links, "first_a", "first_b")
+    of_class = classes.join(linked, classes["first"] == linked["node"], "left").select("fp", F.coalesce("component", "first").alias("component"))
     return prints.join(of_class, "fp").select(key, "fp", "component")
 
 
