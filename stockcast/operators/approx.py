@@ -1,6 +1,6 @@
 """Approximate aggregates for very large histories.
 
-Distinct customers use HyperLogLog++ (``approx_count_distinct``) and the
+Distinct customers use HyperLogLog sketches and the
 weekly-sales percentiles use Spark's quantile sketch (``percentile_approx``).
 Both are mergeable sketches: Spark builds them map-side and merges them after
 the shuffle, so memory per group stays fixed however many rows a hot product
@@ -15,32 +15,32 @@ from pyspark.sql import functions as F
 from stockcast.functions.weeks import add_weeks, week_start
 from stockcast.operators.rotation import ROTATION_WEEKS, classify_rotation, latest_week, trailing_weeks
 
-# Relative standard deviation of the distinct-count sketch. Spark keeps dense
-# registers per group (about 3 KB at 0.02, 12 KB at 0.01), so the many
-# product-week groups use the coarser setting; product-level counts the finer.
-WEEKLY_RSD = 0.02
+# The many small product-week groups use a sketch that starts as a short list and
+# only grows to 2 ** 12 registers with its group. Product-level counts use Spark's
+# dense registers (about 12 KB at 0.01).
+WEEKLY_LOG_REGISTERS = 12
 DISTINCT_RSD = 0.01
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 
 
-def approx_weekly_customers(lines: DataFrame, year: str = "iso", rsd: float = WEEKLY_RSD) -> DataFrame:
+def approx_weekly_customers(lines: DataFrame, year: str = "iso", log_registers: int = WEEKLY_LOG_REGISTERS) -> DataFrame:
     """Weekly sales with an approximate distinct-customer count per product and week."""
     return (
         lines.withColumn("week", week_start("date", year))
         .groupBy("product_id", "week")
-        .agg(F.sum("product_qty").alias("sales"), F.approx_count_distinct("customer_id", rsd).alias("customers_approx"))
+        .agg(F.sum("product_qty").alias("sales"), F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).alias("customers_approx"))
     )
 
 
-def approx_recent_customers(lines: DataFrame, weekly: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_recent_customers(lines: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso", rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per product, its order lines in the recent window and the approximate number of distinct buyers.
 
     Unlike the customer-weeks of the sales ranking, a customer counts once
     however many weeks they bought.
     """
-    start = add_weeks(latest_week(weekly), -weeks)
-    recent = lines.filter(week_start("date", year) >= start)
+    dated = lines.withColumn("week", week_start("date", year))
+    recent = dated.filter(F.col("week") >= add_weeks(latest_week(dated), -weeks))
     return recent.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("customers_approx")
     )

@@ -76,7 +76,7 @@ def fit_arma(z: np.ndarray, p: int, q: int):
         ar = sum(phi[i] * z[t - 1 - i] for i in range(p))
         ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
         e[t] = z[t] - c - ar - ma
-    used = e[p:]
+    used = e[MAX_P:]  # the same weeks for every order, so that their criteria compare
     sigma2 = float(used @ used / len(used))
     if not math.isfinite(sigma2):
         return None

@@ -1,8 +1,8 @@
 """Additive Holt-Winters (additive trend, additive season) fitted per series.
 
-Initial state comes from the first two seasons (Winters, 1960): level = mean of
-season one, trend = difference of the two season means per period, seasonal
-terms = season one minus its mean. The smoothing weights are chosen per series
+Initial state comes from the first two seasons (Winters, 1960): trend = difference
+of the two season means per period, level = the trend line through season one
+just before its first week, seasonal terms = season one minus that line. The smoothing weights are chosen per series
 from a fixed grid by the smallest sum of squared one-step errors. The kernel
 is vectorised over a block of equal-length series and the whole grid at once.
 """
@@ -25,9 +25,11 @@ def _fit_block(y: np.ndarray, period: int, horizon: int) -> np.ndarray:
     b_count, n = y.shape
     a, b, g = (GRID[:, i][None, :] for i in range(3))
     first, second = y[:, :period], y[:, period : 2 * period]
-    level = np.repeat(first.mean(1)[:, None], len(GRID), 1)
-    trend = np.repeat(((second.mean(1) - first.mean(1)) / period)[:, None], len(GRID), 1)
-    season = np.repeat((first - first.mean(1, keepdims=True))[:, None, :], len(GRID), 1)
+    slope = (second.mean(1, keepdims=True) - first.mean(1, keepdims=True)) / period
+    before = first.mean(1, keepdims=True) - slope * (period + 1) / 2
+    level = np.repeat(before, len(GRID), 1)
+    trend = np.repeat(slope, len(GRID), 1)
+    season = np.repeat((first - before - slope * np.arange(1, period + 1))[:, None, :], len(GRID), 1)
     sse = np.zeros((b_count, len(GRID)))
     for t in range(n):
         x = y[:, t][:, None]

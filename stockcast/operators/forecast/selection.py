@@ -107,13 +107,12 @@ def refit_winners(packed: DataFrame, inputs: DataFrame, winners: DataFrame, hori
 def five_model_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
     """Unrounded winner forecasts with the fallback flag, shared by the forecast, selection and chart jobs.
 
-    The fitting inputs are built once and kept, so the scoring and the refit
-    stages read the same packed rows.
+    The fitting inputs and the winners are kept, so every model is scored once.
     """
     from stockcast.session import reuse
 
     inputs = reuse(_heavy().model_inputs(packed, features, n_test))
-    winners = best_model(backtest_scores(packed, features, n_test, inputs=inputs))
+    winners = reuse(best_model(backtest_scores(packed, features, n_test, inputs=inputs)))
     return refit_winners(packed, inputs, winners, horizon, n_test)
 
 
@@ -139,6 +138,11 @@ def forecast_single_model(packed: DataFrame, features: DataFrame, model: str, ho
     return refits.select("product_id", F.date_add("last_week", F.col("step") * 7).alias("week"), F.col("value").alias("forecast"), "fallback")
 
 
+def first_products(packed: DataFrame, rows: int = 5, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """The packed series of the first products, as many as ``rows`` forecast rows come from."""
+    return long_enough(packed, n_test).orderBy("product_id").limit(-(-rows // horizon))
+
+
 def forecast_preview(forecast: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` forecast rows by product and week (a quick look, so the limit is the feature)."""
     return forecast.orderBy("product_id", "week").limit(n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.measures import REVIEW_LABEL
-from stockcast.functions.weeks import add_weeks, week_start
+from stockcast.functions.weeks import add_weeks
 from stockcast.operators.rotation import ROTATION_WEEKS, latest_week, product_activity, product_labels, with_class
 
 
@@ -24,17 +24,17 @@ def valid_labels(df: DataFrame, cols=("code", "desc")) -> DataFrame:
     return df.filter(cond)
 
 
-def top_sales(weekly: DataFrame, lines: DataFrame, clean: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso") -> DataFrame:
+def top_sales(weekly: DataFrame, clean: DataFrame, weeks: int = ROTATION_WEEKS) -> DataFrame:
     """Recently sold, properly labelled products ranked by order-line frequency.
 
-    ``frecuencia_venta`` counts consolidated order lines whose week is in the
+    ``weekly`` has the number of order ``lines``. ``frecuencia_venta`` counts consolidated order lines whose week is in the
     recent window (not raw moves). ``clientes_unicos`` sums the weekly distinct
     customers, so one customer buying in three weeks counts three times.
     There is no row limit: every qualifying product is ranked.
     """
     activity = with_class(product_activity(weekly, weeks), weeks).filter(F.col("active_weeks") > 0)
     start = add_weeks(latest_week(weekly), -weeks)
-    frequency = lines.filter(week_start("date", year) >= start).groupBy("product_id").agg(F.count(F.lit(1)).alias("frecuencia_venta"))
+    frequency = weekly.filter(F.col("week") >= start).groupBy("product_id").agg(F.sum("lines").alias("frecuencia_venta"))
     ranked = (
         activity.join(frequency, "product_id", "left")
         .join(product_labels(clean), "product_id", "left")
@@ -52,15 +52,13 @@ def top_sales(weekly: DataFrame, lines: DataFrame, clean: DataFrame, weeks: int
     return valid_labels(ranked).orderBy(F.desc("frecuencia_venta"), F.asc("product_id"))
 
 
-def uncatalogued_sales(lines: DataFrame, weekly: DataFrame, products: DataFrame, clean: DataFrame) -> DataFrame:
+def uncatalogued_sales(weekly: DataFrame, products: DataFrame, clean: DataFrame) -> DataFrame:
     """Selling products without a clean catalogue row, with lines, all-time sales and last week."""
-    sold = weekly.groupBy("product_id").agg(F.sum("sales").alias("total_sales"), F.max("week").alias("last_sale"))
+    sold = weekly.groupBy("product_id").agg(F.sum("sales").alias("total_sales"), F.max("week").alias("last_sale"), F.sum("lines").alias("lines"))
     missing = sold.join(clean.select("product_id"), "product_id", "left_anti")
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     raw_ids = products.select("product_id").distinct().withColumn("in_raw_catalogue", F.lit(True))
     return (
-        missing.join(counts, "product_id", "left")
-        .join(raw_ids, "product_id", "left")
+        missing.join(raw_ids, "product_id", "left")
         .select(
             "product_id",
             F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),

@@ -74,20 +74,23 @@ def order_lines(movements: DataFrame, order_by: str = "mov_id") -> DataFrame:
     return line_state(usable_movements(movements), order_by).filter(F.col("date").isNotNull()).select(*LINE_COLUMNS)
 
 
-def weekly_sales(lines: DataFrame, year: str = "iso") -> DataFrame:
+def weekly_sales(lines: DataFrame, year: str = "iso", count_lines: bool = False) -> DataFrame:
     """Summed quantity and distinct customers per product and week bucket.
 
     ``year="iso"`` buckets by the Monday of the ISO week; ``year="calendar"``
     reproduces the old workbook bucket (calendar year with ISO week number).
     The distinct count is planned by Spark as a two-level aggregation keyed by
     ``(product_id, week, customer_id)``, so it also combines map-side.
+    ``count_lines`` adds ``lines``, the number of order lines.
     """
+    counts = [F.count(F.lit(1)).alias("lines")] if count_lines else []
     return (
         lines.withColumn("week", week_start("date", year))
         .groupBy("product_id", "week")
         .agg(
             F.sum("product_qty").alias("sales"),
             F.count_distinct("customer_id").alias("customers"),
+            *counts,
         )
     )
 
@@ -106,7 +109,7 @@ def movement_rejects(movements: DataFrame) -> DataFrame:
     flagged = movements.withColumn("reason", early).filter(F.col("reason").isNotNull())
     usable = usable_movements(movements)
     undated_lines = usable.groupBy(*LINE_KEYS).agg(F.max("date").alias("last")).filter(F.col("last").isNull()).select(*LINE_KEYS)
-    undated = usable.join(undated_lines, list(LINE_KEYS), "left_semi").withColumn("reason", F.lit("missing_date"))
+    undated = usable.filter(F.col("date").isNull()).join(undated_lines, list(LINE_KEYS), "left_semi").withColumn("reason", F.lit("missing_date"))
     return flagged.unionByName(undated)
 
 

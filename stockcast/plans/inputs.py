@@ -18,16 +18,13 @@ class Inputs:
     """Lazily derived tables of one data folder; every property is a lazy DataFrame.
 
     ``year`` selects the week bucket ("iso", or "calendar" for the old reports).
-    ``keep_lines`` keeps the order lines for jobs that read them besides weekly
-    sales, so the movements are consolidated once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, year: str = "iso", fmt: str = "parquet", keep_lines: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, year: str = "iso", fmt: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
         self.year = year
         self.fmt = fmt
-        self.keep_lines = keep_lines
 
     @cached_property
     def products(self) -> DataFrame:
@@ -47,13 +44,12 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        lines = order_lines(self.movements)
-        return reuse(lines) if self.keep_lines else lines
+        return order_lines(self.movements)
 
     @cached_property
     def weekly(self) -> DataFrame:
-        """Weekly sales, kept for reuse: every report and subquery of a job reads it."""
-        return reuse(weekly_sales(self.lines, self.year))
+        """Weekly sales with the number of order lines, kept: every report and subquery of a job reads them."""
+        return reuse(weekly_sales(self.lines, self.year, count_lines=True))
 
     @cached_property
     def rotation(self) -> DataFrame:

@@ -12,12 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators import approx, cleaning, ranking, rotation, sales, stock
+from stockcast.operators import approx, cleaning, ranking, replenishment, rotation, sales, stock
 from stockcast.operators import panel as panel_ops
-from stockcast.operators.forecast import baselines, chart, selection
+from stockcast.operators.forecast import accuracy, baselines, chart, selection
 from stockcast.plans.inputs import Inputs
 from stockcast.sources.reports import write_quarantine, write_report
-from stockcast.sources.tables import read_table
+from stockcast.sources.tables import read_forecasts
 
 # Past Monday used by the as-of classification job unless another is given.
 DEFAULT_AS_OF = "2026-05-04"
@@ -39,12 +39,16 @@ def _quarantine(spark: SparkSession, df: DataFrame, name: str, quarantine_dir: s
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    """With ``out_dir``, write ``df`` there as the CSV report ``name`` and return it read back with its schema."""
-    if not out_dir:
-        return df
-    path = os.path.join(out_dir, name)
-    write_report(df, path)
-    return read_table(spark, path, df.schema, fmt="csv")
+    """Write ``df`` as the CSV report ``name`` and return it as computed, in its order.
+
+    Without ``out_dir`` the report goes to a fresh folder under the shared
+    checkpoint folder.
+    """
+    from stockcast.session import reuse, scratch_path
+
+    df = reuse(df)
+    write_report(df, os.path.join(out_dir or scratch_path(spark, "reports"), name))
+    return df
 
 
 def product_rejects_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -74,11 +78,11 @@ def split_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).weekly
+    return Inputs(spark, data_dir).weekly.drop("lines")
 
 
 def weekly_sales_calendar_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir, year="calendar").weekly
+    return Inputs(spark, data_dir, year="calendar").weekly.drop("lines")
 
 
 def week_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +130,8 @@ def rotation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    i = Inputs(spark, data_dir, keep_lines=True)
-    return _published(spark, ranking.top_sales(i.weekly, i.lines, i.clean), "ventas_top", out_dir)
+    i = Inputs(spark, data_dir)
+    return _published(spark, ranking.top_sales(i.weekly, i.clean), "ventas_top", out_dir)
 
 
 def product_parameters_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,8 +147,8 @@ def stock_by_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncatalogued_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir, keep_lines=True)
-    return ranking.uncatalogued_sales(i.lines, i.weekly, i.products, i.clean)
+    i = Inputs(spark, data_dir)
+    return ranking.uncatalogued_sales(i.weekly, i.products, i.clean)
 
 
 def uncatalogued_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +233,10 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return selection.forecast_preview(selection.demand_forecast(i.packed, _features(i)))
+    """The first five forecast rows; only the products that these come from are fitted."""
+    packed = selection.first_products(Inputs(spark, data_dir).packed)
+    features = panel_ops.demand_features(panel_ops.unpack_series(packed))
+    return selection.forecast_preview(selection.demand_forecast(packed, features))
 
 
 def forecast_holt_winters_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,13 +260,24 @@ def forecast_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart.forecast_chart(history, selection.demand_forecast(i.packed, _features(i)), i.clean)
 
 
+def forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How past published forecasts turned out, per product and model."""
+    return accuracy.forecast_accuracy(read_forecasts(spark, data_dir), Inputs(spark, data_dir).weekly)
+
+
+def replenishment_proposal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order now, per product with a forecast and a clean catalogue row."""
+    i = Inputs(spark, data_dir)
+    return replenishment.replenishment_proposal(selection.demand_forecast(i.packed, _features(i)), i.clean, i.inventory)
+
+
 def approx_weekly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_weekly_customers(Inputs(spark, data_dir).lines)
 
 
 def approx_recent_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir, keep_lines=True)
-    return approx.approx_recent_customers(i.lines, i.weekly)
+    i = Inputs(spark, data_dir)
+    return approx.approx_recent_customers(i.lines)
 
 
 def weekly_sales_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

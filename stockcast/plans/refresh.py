@@ -1,8 +1,7 @@
 """The refresh entry point: all five reports from the three raw tables in one run.
 
-Order lines and weekly sales are computed once and kept (checkpointed to the
-shared checkpoint folder when one is configured), then every report reads
-them. Each report is written as a CSV folder with a header, overwriting the
+Weekly sales are computed once and kept in the shared checkpoint folder, then
+every report reads them. Each report is written as a CSV folder with a header, overwriting the
 previous run; Spark's committer publishes a report only when all its parts
 are written, so a rerun after a stop leaves complete reports.
 """
@@ -34,13 +33,13 @@ def build_reports(i: Inputs) -> dict[str, DataFrame]:
         "forecast_chart": chart.forecast_chart(history, selection.demand_forecast(i.packed, features), i.clean),
         "productos_params": ranking.product_parameters(i.clean),
         "stock_almacen": stock.warehouse_stock(i.inventory),
-        "ventas_top": ranking.top_sales(i.weekly, i.lines, i.clean),
+        "ventas_top": ranking.top_sales(i.weekly, i.clean),
     }
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Compute and write the five reports; returns ``(report, rows)`` read back from what was written."""
-    i = Inputs(spark, data_dir, keep_lines=True)
+    i = Inputs(spark, data_dir)
     i.packed = reuse(i.packed)
     frames = build_reports(i)
     counts = None

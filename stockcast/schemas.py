@@ -60,4 +60,15 @@ WEEKLY_SALES = T.StructType(
     ]
 )
 
+FORECASTS = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("published", T.DateType()),
+        T.StructField("week", T.DateType()),
+        T.StructField("forecast", T.DoubleType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("mse", T.DoubleType()),
+    ]
+)
+
 TABLES = {"products": PRODUCTS, "movements": MOVEMENTS, "inventory": INVENTORY}

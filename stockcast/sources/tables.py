@@ -43,6 +43,11 @@ def read_inventory(spark: SparkSession, folder: str, fmt: str = "parquet") -> Da
     return read_table(spark, _table_path(folder, "inventory", fmt), schemas.INVENTORY, fmt)
 
 
+def read_forecasts(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The log of published forecasts."""
+    return read_table(spark, _table_path(folder, "forecasts", fmt), schemas.FORECASTS, fmt)
+
+
 def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All three raw tables of ``folder``, keyed by table name."""
     return {name: read_table(spark, _table_path(folder, name, fmt), schema, fmt) for name, schema in schemas.TABLES.items()}

@@ -14,7 +14,22 @@ def test_holt_winters_constant_and_exact_season():
     assert np.allclose(fc[0], 5.0)
     nxt = np.arange(79, 83)
     truth = 10 + 0.5 * nxt + 3 * np.sin(2 * np.pi * nxt / 13)
-    assert np.max(np.abs(fc[1] - truth)) < 0.5
+    assert np.max(np.abs(fc[1] - truth)) < 1e-6
+
+
+def test_holt_winters_continues_an_exact_trend_and_season():
+    season = np.array([3.0, -1, 4, -1, 5, -9, 2, -6, 5, -3, 5, -8, 4])
+    for weeks in (27, 79):
+        t = np.arange(weeks + 8)
+        exact = 7 + 2.0 * t + season[t % 13]
+        assert np.allclose(holt_winters.holt_winters_forecast(exact[None, :weeks], 8)[0], exact[weeks:], atol=1e-6)
+
+
+def test_arima_does_not_depend_on_the_unit_of_sales():
+    rng = np.random.default_rng(4)
+    for _ in range(30):
+        y = np.abs(rng.normal(20, 5, 60)).round() + np.cumsum(rng.normal(size=60)).round()
+        assert np.allclose(arima.arima_forecast(y * 1000, 4), arima.arima_forecast(y, 4) * 1000)
 
 
 def test_holt_winters_needs_two_seasons():

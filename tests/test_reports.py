@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from stockcast import schemas
 from stockcast.plans import jobs
 from stockcast.plans.refresh import REPORTS, refresh_reports
@@ -41,9 +43,23 @@ def test_rejects_go_to_quarantine(spark, small_dir, tmp_folder):
     assert out.count() + clean == raw
 
 
-def test_report_jobs_publish_csv(spark, small_dir, tmp_folder):
-    published = jobs.product_parameters_job(spark, small_dir, tmp_folder)
-    direct = jobs.product_parameters_job(spark, small_dir)
-    assert sorted(map(tuple, published.collect()), key=str) == sorted(
-        (tuple(None if v == "" else v for v in r) for r in direct.collect()), key=str
-    )
+REPORT_JOBS = {
+    "rotation": jobs.rotation_report_job,
+    "rotation_legacy": jobs.rotation_report_legacy_job,
+    "ventas_top": jobs.top_sales_job,
+    "productos_params": jobs.product_parameters_job,
+    "stock_almacen": jobs.warehouse_stock_job,
+    "forecast_chart": jobs.forecast_chart_baselines_job,
+}
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_report_jobs_write_what_they_return(spark, small_dir, tmp_folder, name):
+    rows = REPORT_JOBS[name](spark, small_dir, tmp_folder)
+    written = spark.read.csv(os.path.join(tmp_folder, name), header=True, escape='"', multiLine=True)
+    assert written.columns == rows.columns and written.count() == rows.count() > 0
+    found = rows.collect()
+    if name == "ventas_top":
+        assert found == sorted(found, key=lambda r: (-r.frecuencia_venta, r.product_id))
+    if name == "forecast_chart":
+        assert "" in {r.modelo for r in found}
