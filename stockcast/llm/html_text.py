@@ -37,6 +37,8 @@ ASIDE_WORDS = {
     "notifications", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+#: The pages of a host are dealt to so many tasks, as one host may have a large part of all pages.
+HOST_SHARES = 32
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -203,7 +205,9 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     def read(htmls: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([Page(h).text_at(p) for h, p in zip(htmls, paths)], dtype="object")
 
-    found = own.join(host_paths(own), "host", "left").select("key", "url", "path", read("html", "path").alias("text"))
+    own = own.withColumn("share", F.pmod(F.xxhash64("key"), F.lit(HOST_SHARES)))
+    paths = host_paths(own).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_SHARES - 1).cast("long"))))
+    found = own.join(paths, ["host", "share"], "left").select("key", "url", "path", read("html", "path").alias("text"))
     return found.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.char_length("text").cast("long").alias("n_chars"), "path")
 
 

@@ -44,7 +44,7 @@ def bags(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     out = []
     for text in texts:
         numbers, counts = np.unique(subwords([text])[0], return_counts=True)
-        out.append((numbers, counts / max(1, counts.sum())))
+        out.append((numbers.astype("int32"), (counts / max(1, counts.sum())).astype("float32")))
     return out
 
 
