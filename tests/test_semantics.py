@@ -122,8 +122,7 @@ def test_stock_filter_and_labels(spark):
 def test_customer_weeks(spark):
     mv = movements(spark, [(i, f"SO{i}", 1, 1, 7, 1, f"2026-10-{12 + 7 * i:02d} 09:00:00") for i in range(3)])
     cat = products(spark, [(1, "P1", "One", 1, 1.0, 20.0)])
-    lines = order_lines(mv)
-    row = top_sales(weekly_sales(lines), lines, clean_products(cat)).first()
+    row = top_sales(weekly_sales(order_lines(mv), count_lines=True), clean_products(cat)).first()
     assert (row.clientes_unicos, row.frecuencia_venta, row.ventas_totales) == (3, 3, 3.0)
 
 
