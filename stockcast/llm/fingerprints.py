@@ -48,9 +48,9 @@ def fingerprint(rows: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFra
     """Per row of ``keys``: ``print``, with ``all`` (digest of all terms) and ``digests``, one integer for each subset.
 
     An integer holds density, number of the subset and 16 bits of digest. The
-    digest combines the hashes of the distinct terms by exclusive or, which
-    gives what hashing them in sorted order gives: equal digests for equal sets.
-    Term 0 stands for no term; it keeps texts without lexicon terms.
+    digest is the hash of the distinct terms in sorted order, so equal sets
+    have equal digests. Term 0 stands for no term; it keeps texts without
+    lexicon terms.
     """
     lexicon = lexicon.unionByName(lexicon.sparkSession.range(1).select(F.col("id").alias("term")))
     if lexicon.count() <= MOST_BROADCAST:
@@ -61,7 +61,7 @@ def fingerprint(rows: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFra
     subset = F.when(F.col("term") != 0, (F.col("density") * SUBSETS + F.pmod("term", F.lit(SUBSETS))).cast("int"))
     terms = rows.withColumn("all", F.xxhash64("terms")).select(*keys, F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("term"))
     kept = terms.join(lexicon, "term").select(*keys, "term", F.explode(densities).alias("density"))
-    digests = kept.groupBy(*keys, subset.alias("subset")).agg(F.bit_xor(F.xxhash64("term")).alias("digest"))
+    digests = kept.groupBy(*keys, subset.alias("subset")).agg(F.xxhash64(F.array_sort(F.collect_list("term"))).alias("digest"))
     number = F.col("subset") * 65536 + F.pmod("digest", F.lit(65536)).cast("int")
     found = digests.groupBy(*keys).agg(F.array_sort(F.collect_list(number)).alias("digests"))
     return found.select(*keys[:-1], F.struct("all", "digests").alias("print"))
