@@ -1,11 +1,22 @@
-"""Realised accuracy of published forecasts."""
+"""The log of published forecasts: adding a run, and how past runs turned out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.operators.rotation import latest_week
+from stockcast.operators.rotation import as_of_date, latest_week
+
+
+def publish_run(log: DataFrame, forecast: DataFrame, published) -> DataFrame:
+    """The log with ``forecast`` as the run of the day ``published``.
+
+    Rows that the log already has for that day are replaced, so a repeated run
+    adds nothing. All others stay as they are, repeats and undated rows included.
+    """
+    day = as_of_date(published)
+    others = log.filter(~F.col("published").eqNullSafe(day))
+    return others.unionByName(forecast.withColumn("published", day).select(*log.columns))
 
 
 def forecast_accuracy(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators import approx, cleaning, ranking, replenishment, rotation, sales, stock
+from stockcast.operators import approx, cleaning, ranking, rebalancing, replenishment, rotation, sales, stock
 from stockcast.operators import panel as panel_ops
 from stockcast.operators.forecast import accuracy, baselines, chart, selection
 from stockcast.plans.inputs import Inputs
@@ -23,6 +23,8 @@ from stockcast.sources.tables import read_forecasts
 DEFAULT_AS_OF = "2026-05-04"
 # Earlier Monday the class-transition job compares against (26 weeks before the as-of week).
 DEFAULT_BEFORE = "2025-11-03"
+# Publication date of the forecast run unless another is given.
+DEFAULT_PUBLISHED = "2026-11-06"
 
 
 def clean_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +267,30 @@ def forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.forecast_accuracy(read_forecasts(spark, data_dir), Inputs(spark, data_dir).weekly)
 
 
+def publish_forecast_job(spark: SparkSession, data_dir: str, published: str = DEFAULT_PUBLISHED, out_dir: str | None = None) -> DataFrame:
+    """Add the five-model forecast to the log of published forecasts and return the new log.
+
+    The new log is written as ``forecasts.parquet`` in ``out_dir`` (by default a
+    fresh folder under the shared checkpoint folder), which must not hold one
+    yet. The log in ``data_dir`` is only read, so a run that stops leaves it whole.
+    """
+    from stockcast.session import scratch_path
+
+    i = Inputs(spark, data_dir)
+    log = accuracy.publish_run(read_forecasts(spark, data_dir), selection.demand_forecast(i.packed, _features(i)), published)
+    out_dir = out_dir or scratch_path(spark, "published")
+    log.write.parquet(os.path.join(out_dir, "forecasts.parquet"))
+    return read_forecasts(spark, out_dir)
+
+
+def warehouse_rebalance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's free stock should be spread over the warehouses to match where it sells."""
+    from stockcast.session import reuse
+
+    i = Inputs(spark, data_dir)
+    return rebalancing.warehouse_rebalance(reuse(rebalancing.warehouse_sales(i.lines)), i.inventory)
+
+
 def replenishment_proposal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to order now, per product with a forecast and a clean catalogue row."""
     i = Inputs(spark, data_dir)

@@ -10,6 +10,9 @@ flagged ``deleted`` are tombstones.
 beside the changelog; reads then start from the latest usable snapshot and
 only merge the versions after it, so the cost of reading stays bounded by the
 state size plus the recent changes.
+
+Tables with a product are split into buckets of products, so that a reader who
+names the buckets it needs (``buckets_of``) opens only their files.
 """
 
 from __future__ import annotations
@@ -23,20 +26,42 @@ from pyspark.sql import types as T
 
 VERSION = "version"
 DELETED = "deleted"
+BUCKET = "bucket"
+BUCKETS = 64
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write (or rewrite) version ``version`` of the changelog at ``path``."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{VERSION}={int(version)}"))
+def _bucket():
+    return F.pmod(F.xxhash64("product_id"), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_of(rows: DataFrame) -> list[int]:
+    """The buckets (at most ``BUCKETS``) in which the products of ``rows`` lie."""
+    return [r[0] for r in rows.select(_bucket().alias(BUCKET)).distinct().collect()]
 
 
-def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All versions of a changelog; an empty frame before the first version."""
-    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write (or rewrite) version ``version`` of the changelog at ``path``."""
+    target = os.path.join(path, f"{VERSION}={int(version)}")
+    if "product_id" in df.columns:
+        # Rebalancing gives a small bucket one file and splits a large one.
+        split = df.withColumn(BUCKET, _bucket()).hint("rebalance", BUCKET)
+        split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
+
+
+def read_changes(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+    """All versions of a changelog, or of some of its buckets; an empty frame before the first version."""
+    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
     try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+        rows = spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], full)
+    if buckets is not None:
+        rows = rows.filter(F.col(BUCKET).isin(buckets))
+    return rows.drop(BUCKET)
 
 
 def current(changes: DataFrame, keys, upto: int | None = None, below: int | None = None) -> DataFrame:
@@ -62,13 +87,19 @@ def _snapshots_path(path: str) -> str:
     return path.rstrip("/") + "_snapshots"
 
 
-def state(spark: SparkSession, path: str, schema: T.StructType, keys, upto: int | None = None, below: int | None = None) -> DataFrame:
-    """Current rows of the changelog at ``path`` (as of ``upto`` or before ``below``), using snapshots."""
+def state(
+    spark: SparkSession, path: str, schema: T.StructType, keys, upto: int | None = None, below: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """Current rows of the changelog at ``path`` (as of ``upto`` or before ``below``), using snapshots.
+
+    With a limit, only snapshots before it are used: writing the snapshot of a
+    version again must not read the one it replaces.
+    """
     limit = upto if upto is not None else (below - 1 if below is not None else None)
-    changes = read_changes(spark, path, schema)
-    snaps = read_changes(spark, _snapshots_path(path), schema)
+    changes = read_changes(spark, path, schema, buckets)
+    snaps = read_changes(spark, _snapshots_path(path), schema, buckets)
     if limit is not None:
-        snaps = snaps.filter(F.col(VERSION) <= limit)
+        snaps = snaps.filter(F.col(VERSION) < limit)
     base = snaps.agg(F.coalesce(F.max(VERSION), F.lit(-1))).scalar()
     recent = changes.filter(F.col(VERSION) > base)
     if limit is not None:

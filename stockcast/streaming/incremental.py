@@ -35,7 +35,8 @@ def merge_movement_batch(spark: SparkSession, rows: DataFrame, batch: int, store
     if merged_batches(spark, store).filter(F.col("batch") == batch).limit(1).count():
         return False
     partial = line_state(usable_movements(rows))
-    previous = maintenance.current_line_states(spark, store, below=batch).join(partial.select(*LINE_KEYS), list(LINE_KEYS), "left_semi")
+    buckets = changelog.buckets_of(usable_movements(rows))
+    previous = maintenance.current_line_states(spark, store, below=batch, buckets=buckets).join(partial.select(*LINE_KEYS), list(LINE_KEYS), "left_semi")
     merged = merge_line_states(previous.unionByName(partial))
     maintenance.apply_line_states(spark, store, batch, merged, year)
     changelog.write_version(spark.createDataFrame([(int(batch),)], LOG_SCHEMA), _log_path(store), batch)

@@ -4,7 +4,8 @@ Given the new state of every order line touched by a batch, the previous
 state of those lines is read from the lines changelog. The product-weeks
 touched are the old and the new weeks of those lines (a late move can move a
 split line to a later week); only they are recomputed from the current lines,
-and those left without lines are written as tombstones.
+and those left without lines are written as tombstones. Of the stored lines,
+only the buckets that hold the batch's products are read.
 """
 
 from __future__ import annotations
@@ -64,8 +65,10 @@ def weekly_changes(spark: SparkSession, store: str) -> DataFrame:
     return changelog.read_changes(spark, weekly_path(store), WEEKLY_CHANGE_SCHEMA)
 
 
-def current_line_states(spark: SparkSession, store: str, upto: int | None = None, below: int | None = None) -> DataFrame:
-    return changelog.state(spark, lines_path(store), LINE_STATE_SCHEMA, list(LINE_KEYS), upto=upto, below=below)
+def current_line_states(
+    spark: SparkSession, store: str, upto: int | None = None, below: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    return changelog.state(spark, lines_path(store), LINE_STATE_SCHEMA, list(LINE_KEYS), upto=upto, below=below, buckets=buckets)
 
 
 def current_order_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -109,16 +112,16 @@ def apply_line_states(spark: SparkSession, store: str, version: int, new_states:
     is computed once however many plans use it.
     """
     record_line_states(store, version, new_states)
-    keys = line_changes(spark, store).filter(F.col(changelog.VERSION) == version).select(*LINE_KEYS)
-    previous = current_line_states(spark, store, below=version).join(keys, list(LINE_KEYS), "left_semi")
     written = line_changes(spark, store).filter(F.col(changelog.VERSION) == version).drop(changelog.VERSION)
+    buckets = changelog.buckets_of(written)
+    previous = current_line_states(spark, store, below=version, buckets=buckets).join(written.select(*LINE_KEYS), list(LINE_KEYS), "left_semi")
     touched_lines = previous.unionByName(written)
     touched = (
         touched_lines.filter(F.col("date").isNotNull())
         .select("product_id", week_start("date", year).alias("week"))
         .distinct()
     )
-    lines_now = current_line_states(spark, store, upto=version).filter(F.col("date").isNotNull())
+    lines_now = current_line_states(spark, store, upto=version, buckets=buckets).filter(F.col("date").isNotNull())
     dated = lines_now.withColumn("week", week_start("date", year)).join(touched, ["product_id", "week"], "left_semi")
     recomputed = dated.groupBy("product_id", "week").agg(
         F.sum("product_qty").alias("sales"), F.count_distinct("customer_id").alias("customers")

@@ -15,6 +15,9 @@ For large state, run the session with the RocksDB state store
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +40,17 @@ def movement_stream(spark: SparkSession, folder: str, files_per_trigger: int | N
     return reader.parquet(folder)
 
 
+def check_store(spark: SparkSession, store: str, checkpoint: str) -> None:
+    """Refuse a new checkpoint over a store in use: its batches would count from 0 and lose to the old versions."""
+    try:
+        spark.read.text(os.path.join(checkpoint, "metadata"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if not maintenance.line_changes(spark, store).isEmpty():
+            raise ValueError(f"{store} was filled with another checkpoint; use that one, or a new store") from None
+
+
 def start_movement_stream(
     movements: DataFrame,
     store: str,
@@ -49,8 +63,10 @@ def start_movement_stream(
     """Start the line-consolidation stream; its sink writes into ``store``.
 
     ``available_now=True`` processes everything present and stops, as a
-    scheduled refresh would; otherwise the query keeps running.
+    scheduled refresh would; otherwise the query keeps running. A store that
+    was filled with another checkpoint is refused.
     """
+    check_store(movements.sparkSession, store, checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

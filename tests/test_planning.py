@@ -2,8 +2,11 @@
 
 from datetime import date
 
-from stockcast.operators.forecast.accuracy import forecast_accuracy
+from builders import inventory, movements
+from stockcast.operators.forecast.accuracy import forecast_accuracy, publish_run
+from stockcast.operators.rebalancing import warehouse_rebalance, warehouse_sales
 from stockcast.operators.replenishment import replenishment_proposal
+from stockcast.operators.sales import order_lines
 
 
 def test_accuracy_scores_only_weeks_with_sales_known(spark):
@@ -33,3 +36,36 @@ def test_proposal_covers_the_lead_time_in_whole_multiples(spark):
         2: (9, 7.0, 1.0, 100.0, 8.5, 8.5, 0.0),
         3: (9, 70.0, 10.0, 0.0, 8.5, 85.0, 90.0),  # ten weeks at the same mean
     }
+
+
+def test_publishing_replaces_the_run_of_the_day_only(spark):
+    day, before, monday = date(2026, 3, 6), date(2026, 2, 27), date(2026, 3, 9)
+    schema = "product_id long, published date, week date, forecast double, model string, mse double"
+    old = [(1, before, monday, 1.0, "MA", 1.0)] * 2 + [(1, None, monday, 2.0, None, None)]
+    log = spark.createDataFrame([*old, (1, day, monday, 3.0, "HW", 1.0), (9, day, monday, 3.0, "HW", 1.0)], schema)
+    forecast = spark.createDataFrame([(1, monday, 4.0, "XGB", 0.5)], "product_id long, week date, forecast double, model string, mse double")
+    once = publish_run(log, forecast, "2026-03-06")
+    expected = sorted([*old, (1, day, monday, 4.0, "XGB", 0.5)], key=str)
+    assert once.columns == log.columns
+    assert sorted(map(tuple, once.collect()), key=str) == expected
+    assert sorted(map(tuple, publish_run(once, forecast, day).collect()), key=str) == expected
+
+
+def test_stock_is_spread_by_recent_sales(spark):
+    lines = order_lines(
+        movements(
+            spark,
+            [
+                (1, "A", 1, 1, 5, 6, "2026-10-20"),
+                (2, "B", 1, 2, 5, 2, "2026-10-21"),
+                (3, "C", 1, 3, 5, -4, "2026-10-21"),  # more returns than sales: no sales
+                (4, "D", 1, 4, 5, 50, "2026-01-05"),  # before the window
+                (5, "E", 1, None, 5, 50, "2026-10-21"),
+                (6, "F", 2, 1, 5, 5, "2026-10-21"),  # no free stock
+                (7, "G", 3, None, 5, 5, "2026-11-02"),  # the latest week ends the window
+            ],
+        )
+    )
+    stock = inventory(spark, [(1, 1, 10.0, 4.0), (1, 1, 2.0, None), (1, 7, 8.0, 0.0), (1, None, 99.0, 0.0), (2, 1, 3.0, 3.0), (4, 1, 5.0, None)])
+    rows = {tuple(r)[:2]: tuple(r)[2:] for r in warehouse_rebalance(warehouse_sales(lines), stock).collect()}
+    assert rows == {(1, 1): (8.0, 6.0, 12.0), (1, 2): (0.0, 2.0, 4.0), (1, 3): (0.0, 0.0, 0.0), (1, 7): (8.0, 0.0, 0.0)}

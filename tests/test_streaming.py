@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import movements
 from stockcast.operators.rotation import classify_rotation
 from stockcast.operators.sales import order_lines, weekly_sales
-from stockcast.streaming import incremental, maintenance, stream
+from stockcast.streaming import changelog, incremental, maintenance, stream
 
 # Made-up movements: a split line whose late move shifts it to a later week,
 # an undated first move, a repeated row, a return and rows that are unusable.
@@ -69,3 +70,29 @@ def test_compaction_keeps_results(spark, tmp_folder, monkeypatch):
     full = movements(spark, ROWS)
     assert _sorted(incremental.stored_weekly_sales(spark, store)) == _sorted(weekly_sales(order_lines(full)))
     assert _sorted(maintenance.current_order_lines(spark, store)) == _sorted(order_lines(full))
+
+
+def test_new_checkpoint_over_a_used_store_is_refused(spark, tmp_folder):
+    source, store = os.path.join(tmp_folder, "source"), os.path.join(tmp_folder, "store")
+    movements(spark, ROWS).write.parquet(source)
+    stream.start_movement_stream(stream.movement_stream(spark, source), store, os.path.join(tmp_folder, "first")).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stream.start_movement_stream(stream.movement_stream(spark, source), store, os.path.join(tmp_folder, "second"))
+
+
+def test_merge_reads_only_the_buckets_of_its_products(spark, tmp_folder):
+    store = os.path.join(tmp_folder, "store")
+    assert incremental.merge_movement_batch(spark, movements(spark, ROWS), 0, store)
+    one = changelog.buckets_of(spark.createDataFrame([(7,)], "product_id long"))
+    files = maintenance.current_line_states(spark, store, buckets=one)
+    assert {r.product_id for r in files.collect()} == {7}
+
+
+def test_snapshot_can_be_written_again(spark, tmp_folder):
+    store = os.path.join(tmp_folder, "store")
+    for n, b in enumerate(_batches(spark)):
+        incremental.merge_movement_batch(spark, b, n, store)
+    before = _sorted(maintenance.current_order_lines(spark, store))
+    for _ in range(2):
+        maintenance.maybe_compact(spark, store, 2, every=1)
+    assert _sorted(maintenance.current_order_lines(spark, store)) == before
