@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm.common import held_out, read_table
+from stockcast.llm.common import held_out, read_table, slices
 from stockcast.llm.labelled import fit_in_task, joined_bytes, ngram_numbers, score_column, sigmoid, training_sample
 
 SIZES = (2, 3, 4)
@@ -26,11 +26,14 @@ GOOD = 0.7
 
 
 def text_ngrams(texts: list[str]) -> list[np.ndarray]:
-    """The distinct n-gram buckets of each text."""
-    data, starts = joined_bytes(texts)
-    stops = np.append(starts[1:], len(data) - 1) + 1
-    grams = [ngram_numbers(data, size, BUCKETS) for size in SIZES]
-    return [np.unique(np.concatenate([g[a : max(a, b - size + 1)] for g, size in zip(grams, SIZES)])) for a, b in zip(starts, stops)]
+    """The distinct n-gram buckets of each text, found for about a million characters at a time to save memory."""
+    found = []
+    for part in slices(texts, 1 << 20):
+        data, starts = joined_bytes(texts[part])
+        stops = np.append(starts[1:], len(data) - 1) + 1
+        grams = [ngram_numbers(data, size, BUCKETS).astype("int32") for size in SIZES]
+        found += [np.unique(np.concatenate([g[a : max(a, b - size + 1)] for g, size in zip(grams, SIZES)])) for a, b in zip(starts, stops)]
+    return found
 
 
 def descend(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
