@@ -29,9 +29,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component")))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the first document of each group of near-duplicates; rows that repeat another one wholly go too.
+
+    A null id comes after all others. Rows that share an id but not the text
+    stay if one of them is the first of its group.
+    """
+    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("first"))
+    return docs.select(*COLUMNS).join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").distinct()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +49,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target: a document's text is repeated as often as the mix takes it, or left out."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    mixed = docs.join(taken, "doc_id").withColumn("text", repeat_text("text", "size", "taken"))
+    """Bring each source to its target: a document's text is repeated as often as the mix takes it, or left out.
+
+    Rows that repeat id, source and text share evenly what the mix takes of
+    them. Texts without words are left out.
+    """
+    alike = F.struct("doc_id", "source", F.xxhash64("text"))  # equal even where a field is null
+    known = docs.select(*COLUMNS, alike.alias("row"))
+    taken = mix_sources(known, key="row").groupBy("row").agg(F.max("size").alias("size"), F.round(F.avg("taken")).cast("long").alias("taken"))
+    mixed = known.join(taken.where("taken > 0"), "row").withColumn("text", repeat_text("text", "size", "taken"))
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 

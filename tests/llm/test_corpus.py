@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockcast.llm import fingerprints, html_text, mixing, near_vectors, pieces, quality, repeats, simhash, token_counts, toxicity
@@ -103,3 +104,19 @@ def test_pipeline_keeps_the_columns_and_ends_in_ids(spark, small_dir):
         assert left.columns == docs.columns and 0 < left.count() <= docs.count()
     ids = corpus_pipeline.run(spark, small_dir)
     assert ids.where("restored").count() == ids.count() > 0
+
+
+def test_stages_keep_documents_without_id_and_repeated_rows_apart(spark, small_dir):
+    (_, a, _), (_, b, _), (_, c, _) = made_up_texts(3)
+    rows = [(5, a, None, "s", 1), (5, a, None, "s", 1), (None, b, "en", None, None), (7, None, None, "s", 0), (8, "", "en", "s", 0), (9, c, None, None, 3)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for name in ("size", "taken", "row", "first", "fp", "component", "kept", "n_bytes", "spans"):
+        docs = docs.withColumn(name, F.lit("clashes"))
+    texts = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    assert texts(corpus_pipeline.keep_first_copies(spark, docs, small_dir)) == sorted([(5, a), (None, b), (7, None), (9, c)], key=str)
+    assert texts(corpus_pipeline.cut_repeated_passages(spark, docs, small_dir)) == sorted([(5, a), (5, a), (None, b), (7, ""), (8, ""), (9, c)], key=str)
+    one_source = docs.withColumn("source", F.lit("s"))  # takes each text once
+    assert texts(corpus_pipeline.mix_to_targets(spark, one_source, small_dir)) == sorted([(5, a), (5, a), (None, b), (9, c)], key=str)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, small_dir).columns == list(corpus_pipeline.COLUMNS)
+        assert stage(spark, docs.limit(0), small_dir).count() == 0
