@@ -5,8 +5,8 @@ across tasks (a workbook cannot be split; scale comes from the number of
 files). The first sheet is read, its first row is the header and columns may
 come in any order; a workbook whose header lacks a column of the schema is
 rejected. Empty cells are NULL; date cells (numeric cells with a date style)
-become timestamps. Every row carries its ``source_file`` and 1-based
-``row_number`` (the header is row 1).
+become timestamps, and error values such as ``#N/A`` are NULL. Every row
+carries its ``source_file`` and 1-based ``row_number`` (the header is row 1).
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PKG_REL_NS = {"r": "http://schemas.openxmlformats.org/package/2006/relationships
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+# Day 0 of workbooks that use the 1904 date system.
+EPOCH_1904 = dt.datetime(1904, 1, 1)
 
 
 def _col_index(ref: str) -> int:
@@ -52,6 +54,11 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _epoch(zf: zipfile.ZipFile) -> dt.datetime:
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", NS)
+    return EPOCH_1904 if properties is not None and properties.get("date1904") in ("1", "true") else EXCEL_EPOCH
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
@@ -75,22 +82,22 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _cell_value(c, strings, date_styles):
+def _cell_value(c, strings, date_styles, epoch):
     kind = c.get("t", "n")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
     v = c.find("m:v", NS)
-    if v is None or v.text is None:
+    if v is None or v.text is None or kind == "e":
         return None
     if kind == "s":
         return strings[int(v.text)]
-    if kind in ("str", "e"):
+    if kind == "str":
         return v.text
     if kind == "b":
         return v.text == "1"
     number = float(v.text)
     if int(c.get("s", "0")) in date_styles:
-        return EXCEL_EPOCH + dt.timedelta(microseconds=round(number * 86_400_000_000))
+        return epoch + dt.timedelta(microseconds=round(number * 86_400_000_000))
     return number
 
 
@@ -114,14 +121,17 @@ def _convert(value, field: T.StructField):
 def parse_workbook(content: bytes, name: str, schema: T.StructType) -> pd.DataFrame:
     """Rows of the first sheet of one workbook, typed by ``schema``, with file name and row number."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings, date_styles = _shared_strings(zf), _date_styles(zf)
+        strings, date_styles, epoch = _shared_strings(zf), _date_styles(zf), _epoch(zf)
         sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
     rows = []
+    number = 0
     for r in sheet.iter(f"{{{NS['m']}}}row"):
-        cells = {}
+        number = int(r.get("r", number + 1))  # rows and cells without a position follow the one before
+        cells, column = {}, -1
         for c in r.findall("m:c", NS):
-            cells[_col_index(c.get("r"))] = _cell_value(c, strings, date_styles)
-        rows.append((int(r.get("r")), cells))
+            column = _col_index(c.get("r")) if c.get("r") else column + 1
+            cells[column] = _cell_value(c, strings, date_styles, epoch)
+        rows.append((number, cells))
     if not rows:
         raise ValueError(f"{name}: empty sheet")
     header_row, header = rows[0]
@@ -164,4 +174,4 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
                 if len(frame):
                     yield frame
 
-    return files.repartition(max(spark.sparkContext.defaultParallelism, 1), "path").mapInPandas(run, out_schema)
+    return files.mapInPandas(run, out_schema)

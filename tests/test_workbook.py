@@ -15,10 +15,10 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def _xlsx(rows_xml: str, shared=None) -> bytes:
+def _xlsx(rows_xml: str, shared=None, properties="") -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{properties}<sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
         zf.writestr(
             "xl/_rels/workbook.xml.rels",
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
@@ -62,6 +62,14 @@ def test_parse_types_nulls_and_row_numbers():
     assert (recs[0]["mov_id"], recs[0]["product_qty"], recs[1]["product_qty"]) == (9001, 2.5, -1.0)
 
 
+def test_1904_dates_error_values_and_cells_without_position():
+    header = "<row>" + "".join(_inline("", n).replace(' r=""', "") for n in ("mov_id", "so", "product_id", "wh_id", "customer_id", "product_qty", "date")) + "</row>"
+    body = '<row><c><v>5</v></c><c t="e"><v>#N/A</v></c><c><v>7</v></c><c t="e"><v>#REF!</v></c><c/><c><v>1.5</v></c><c s="1"><v>366.25</v></c></row>'
+    row = parse_workbook(_xlsx(header + body, properties='<workbookPr date1904="1"/>'), "mac.xlsx", schemas.MOVEMENTS).to_dict("records")[0]
+    assert (row["mov_id"], row["so"], row["product_id"], row["product_qty"], row["row_number"]) == (5, None, 7, 1.5, 2)
+    assert row["date"] == dt.datetime(1905, 1, 1, 6) and pd.isna(row["wh_id"]) and pd.isna(row["customer_id"])
+
+
 def test_header_missing_a_column_is_rejected():
     header = '<row r="1">' + _inline("A1", "mov_id") + _inline("B1", "so") + "</row>"
     with pytest.raises(ValueError, match="lacks required columns"):
