@@ -136,21 +136,6 @@ def chart_history(weekly: DataFrame, chart_weeks: int = CHART_WEEKS) -> DataFram
     return with_calendar.select("product_id", F.inline(z))
 
 
-def adjusted_ewm(values: Column, span: int) -> Column:
-    """Adjusted exponential mean of an array, most recent element weighted 1: sum r^i x / sum r^i.
-
-    NULL for an empty array (the first week has no earlier weeks).
-    """
-    r = 1.0 - 2.0 / (span + 1.0)
-    zero = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-    state = F.aggregate(
-        values,
-        zero,
-        lambda acc, x: F.struct((x + F.lit(r) * acc["num"]).alias("num"), (F.lit(1.0) + F.lit(r) * acc["den"]).alias("den")),
-    )
-    return F.try_divide(state["num"], state["den"])
-
-
 def demand_features(panel: DataFrame, spans=EWM_SPANS, sizes=ROLLING_SIZES) -> DataFrame:
     """Features of each product-week that see only earlier weeks, warm-up rows dropped.
 

@@ -4,16 +4,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from builders import d, inventory, mondays_back, movements, products, weekly
+from builders import d, inventory, mondays_back, movements, products, ts, weekly
 from stockcast.functions.measures import finalize_forecast, weekly_average
 from stockcast.functions.weeks import calendar_week_start, iso_week_start
 from stockcast.operators.cleaning import clean_products, product_rejects
 from stockcast.operators.forecast.baselines import forecast_ewm, forecast_moving_average, recursive_level
-from stockcast.operators.forecast.selection import best_model
-from stockcast.operators.panel import adjusted_ewm, demand_features, packed_series, unpack_series
+from stockcast.operators.forecast.selection import best_model, model_selection
+from stockcast.operators.panel import demand_features, packed_series, unpack_series
 from stockcast.operators.ranking import top_sales
 from stockcast.operators.rotation import classify_rotation, rotation_report
-from stockcast.operators.sales import order_lines, weekly_sales
+from stockcast.operators.sales import movement_rejects, order_lines, split_order_lines, weekly_sales
 
 
 @pytest.mark.parametrize(
@@ -36,12 +36,61 @@ def test_week_buckets(spark, day, iso, calendar):
 def test_exponential_means(spark):
     df = spark.range(1).select(F.array(*[F.lit(float(v)) for v in (10, 0, 20, 5)]).alias("x"))
     prefixes = [F.slice("x", 1, n) for n in range(1, 5)]
-    adjusted = df.select(*[adjusted_ewm(p, 4).alias(f"a{i}") for i, p in enumerate(prefixes)]).first()
-    assert [round(v, 6) for v in adjusted] == [10, 3.75, 12.040816, 8.805147]
     recursive = df.select(*[recursive_level(p, 8).alias(f"r{i}") for i, p in enumerate(prefixes)]).first()
     assert [round(v, 6) for v in recursive] == [10, 7.777778, 10.493827, 9.272977]
-    empty = df.select(adjusted_ewm(F.slice("x", 1, 0), 4).alias("e")).first().e
-    assert empty is None
+
+
+def test_features_see_only_earlier_weeks(spark):
+    sales = [10.0, 0.0, 20.0, 5.0, 99.0]
+    panel = weekly(spark, [(1, str(w), s, i) for i, (w, s) in enumerate(zip(mondays_back("2026-02-02", 5), sales))])
+    rows = [tuple(r) for r in demand_features(panel, spans=(4,), sizes=(1, 2)).orderBy("week").collect()]
+    rounded = [(r[1], r[2], round(r[3], 6), *r[4:]) for r in rows]
+    assert rounded == [
+        (d("2026-01-19"), 20.0, 3.75, 0.0, 5.0, 2, 4, 1),
+        (d("2026-01-26"), 5.0, 12.040816, 20.0, 10.0, 3, 5, 1),
+        (d("2026-02-02"), 99.0, 8.805147, 5.0, 12.5, 4, 6, 2),
+    ]
+
+
+def test_rejected_movements_have_their_first_reason(spark):
+    day = "2024-01-02 00:00:00"
+    mv = movements(
+        spark,
+        [
+            (1, None, 5, 1, None, 1, day),
+            (2, "A", None, 1, None, 1, day),
+            (3, "A", None, 1, 9, 1, None),
+            (4, "B", 5, 1, 9, 1, None),
+            (4, "B", 5, 1, 9, 1, None),
+            (5, "C", 5, 1, 9, 1, None),  # its line has a date
+            (6, "C", 5, None, 9, -1, day),
+            (7, "D", 5, 1, 9, 1, None),  # the dated move of its line has no customer
+            (8, "D", 5, 1, None, 1, day),
+        ],
+    )
+    found = sorted((r.mov_id, r.reason) for r in movement_rejects(mv).collect())
+    assert found == [
+        (1, "missing_so"), (2, "missing_customer"), (3, "missing_product"), (4, "missing_date"), (4, "missing_date"), (7, "missing_date"), (8, "missing_customer"),
+    ]
+
+
+def test_lines_of_several_moves(spark):
+    mv = movements(
+        spark,
+        [
+            (1, "A", 5, 1, 9, 1, "2024-01-05 10:00:00"),
+            (2, "A", 5, 1, 9, 1, "2024-01-08 00:00:00"),
+            (3, "B", 5, 1, 9, 1, "2024-01-08 10:00:00"),
+            (4, "B", 5, 1, 9, 1, None),
+            (5, "C", 5, 1, 9, 1, "2024-01-08 10:00:00"),
+            (5, "C", 5, 1, 9, 1, "2024-01-08 10:00:00"),  # a repeat is no second move
+            (6, "D", 5, 1, 9, 1, None),
+            (7, "D", 5, 1, 9, 1, None),
+        ],
+    )
+    found = {r.so: (r.moves, r.first_date, r.last_date, r.week, r.moved_week) for r in split_order_lines(mv).collect()}
+    monday, morning = ts("2024-01-08 00:00:00"), ts("2024-01-08 10:00:00")
+    assert found == {"A": (2, ts("2024-01-05 10:00:00"), monday, d("2024-01-08"), True), "B": (2, morning, morning, d("2024-01-08"), False)}
 
 
 def test_lead_time_and_multiple(spark):
@@ -178,3 +227,19 @@ def test_class_transitions(spark):
     assert out[1][0] == "A" and out[1][2] is True
     assert out[2] == (None, "B", True)
     assert out[3] == ("C", None, True)
+
+
+def test_failed_refit_falls_back_to_the_moving_average():
+    import pandas as pd
+
+    from stockcast.operators.forecast import models
+
+    short = [float(i) for i in range(20)]  # less than the two seasons that Holt-Winters needs
+    out = models.refit_batch(pd.DataFrame({"product_id": [3], "sales": [short], "model": ["HW"], "x": [None], "y": [None]}), 4)
+    assert out["fallback"].all() and out["value"].tolist() == [17.5] * 4
+
+
+def test_flat_series_is_left_to_the_moving_average(spark):
+    packed = _panel_for(spark, 20)
+    row = model_selection(packed, demand_features(unpack_series(packed))).collect()
+    assert [tuple(r) for r in row] == [(1, "MA", 0.0, False)]
