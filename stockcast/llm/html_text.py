@@ -4,7 +4,9 @@ Pages of one host share a template. Each page scores its containers by how
 much running text and how little link text they hold. The generalised path of
 a container (tags and classes, without ids and digits) is what it votes for.
 Spark adds up the votes by host, and each page is then read again at the path
-that won. A page without such a container uses its own best one.
+that won. A page without such a container uses its own best one. As the part
+with most text is often only the inner part of an article, the text around it
+is read too, up to where the article ends.
 """
 
 from __future__ import annotations
@@ -43,10 +45,10 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Container:
-    """An open container: its path, the blocks below it, and its running and link text."""
+    """An open container: its tag and path, the blocks below it, and its running and link text."""
 
-    def __init__(self, path: str, outer: Container | None, at: int):
-        self.path, self.outer, self.start, self.stop = path, outer, at, None
+    def __init__(self, tag: str, path: str, outer: Container | None, at: int):
+        self.tag, self.path, self.outer, self.start, self.stop = tag, path, outer, at, None
         self.running = self.links = 0
 
 
@@ -57,10 +59,12 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, Container | None, bool]] = []  # tag, name in paths, container, whether skipped
         self.blocks: list[str] = []
+        self.links: list[int] = []  # characters of link text in each block
+        self.headlines: list[int] = []
         self.words: list[str] = []
         self.linked = 0
         self.skipped = 0
-        self.containers = [Container("", None, 0)]
+        self.containers = [Container("", "", None, 0)]
         self.inner = self.containers[0]
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"<[A-Za-z/!?]", html[cut:]):
@@ -74,9 +78,12 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
+            if any(t == "h1" for t, *_ in self.open[-4:]):
+                self.headlines.append(len(self.blocks))
+            linked = min(self.linked, len(text))
             self.blocks.append(text)
+            self.links.append(linked)
             container, weight = self.inner, 1.0
-            linked = min(self.linked, len(text))
             while container and weight > 0.2:  # half counts for the container around, a quarter for the next
                 container.running += weight * (len(text) - linked)
                 container.links += weight * linked
@@ -117,7 +124,7 @@ class Page(HTMLParser):
             name = ".".join([tag, *classes])
             if tag in CONTAINERS and not self.skipped:
                 path = ">".join([n for _, n, *_ in self.open if n] + [name])
-                container = self.inner = Container(path, self.inner, len(self.blocks))
+                container = self.inner = Container(tag, path, self.inner, len(self.blocks))
                 self.containers.append(container)
         self.open.append((tag, name, container, skipped))
 
@@ -154,20 +161,49 @@ class Page(HTMLParser):
         """Score by generalised path: running text, less as more of it is links. Articles count double."""
         scores: dict[str, float] = {}
         for c in self.containers[1:]:
-            score = c.running * (1 - c.links / (c.running + c.links + 1)) * (2 if c.path.rpartition(">")[2].startswith(("article", "main")) else 1)
+            score = c.running * (1 - c.links / (c.running + c.links + 1)) * (2 if c.tag in ("article", "main") else 1)
             if score > 0:
                 scores[c.path] = scores.get(c.path, 0) + score
         return scores
 
+    def prose(self, start: int, stop: int, taken: set[int]) -> set[int]:
+        """The blocks of a span that are not taken yet; if they are mostly links, only those of running text."""
+        added = {i for i in range(start, stop) if i not in taken}
+        if 2 * sum(self.links[i] for i in added) > sum(len(self.blocks[i]) for i in added):
+            added = {i for i in added if 2 * self.links[i] <= len(self.blocks[i])}
+        return added
+
+    def whole_article(self, chosen: list[Container]) -> set[int]:
+        """The blocks of containers with a common path and of what encloses them, up to where the article ends.
+
+        That is the outermost article element, or else the main element, or
+        else the last container within the body. A headline further up belongs
+        to an article without one, with all between them.
+        """
+        tags, container = [], chosen[0]
+        while container and container.tag not in ("", "body"):
+            tags.append(container.tag)
+            container = container.outer
+        end = next((len(tags) - 1 - tags[::-1].index(t) for t in ("article", "main") if t in tags), len(tags) - 1)
+        taken = {i for c in chosen for i in range(c.start, c.stop)}
+        for _ in range(end):
+            chosen = list(dict.fromkeys(c.outer for c in chosen))
+            for c in chosen:
+                taken |= self.prose(c.start, c.stop, taken)
+        first = min(taken, default=0)
+        above = [i for i in self.headlines if i < first]
+        if above and taken.isdisjoint(self.headlines):
+            taken |= self.prose(above[-1], first, taken)
+        return taken
+
     def text_at(self, path: str | None) -> str:
-        """The blocks below the containers with a path, in page order; below the best own path if there are none."""
+        """The article around the containers with a path, in page order; around the best own path if there are none."""
         chosen = [c for c in self.containers if c.path == path]
         if not any(c.stop > c.start for c in chosen):
             scores = self.candidates()
             best = max(scores, key=lambda p: (scores[p], p)) if scores else ""
             chosen = [c for c in self.containers if c.path == best]
-        blocks = sorted({i for c in chosen for i in range(c.start, c.stop)})
-        return "\n".join(self.blocks[i] for i in blocks)
+        return "\n".join(self.blocks[i] for i in sorted(self.whole_article(chosen)))
 
 
 def host_of(url: str):
@@ -194,7 +230,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Per row: key, URL, ``text`` (blocks joined by line breaks, empty if none), ``n_chars`` and the ``path`` used.
+    """Per row: key, URL, ``text`` (blocks joined by line breaks, empty if none), ``n_chars`` and the ``path`` of its host.
 
     A null page counts as empty. Pages without a host use their own best
     container. Rows with null or repeated keys are extracted like any other.

@@ -77,3 +77,19 @@ def test_pages_of_a_host_outvote_an_odd_one(spark):
     rows = [(i, "http://h.org/", usual % ("long text " * 9)) for i in range(3)] + [(3, "http://h.org/", usual.replace("short", "a box that is longer here") % "brief")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "brief"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=post><h1>Title</h1><p>lead</p><div class=entry><p>%s</p></div></div>",
+        "<article><h1>Title</h1><div class=body><div class=intro>lead</div><div class=part>%s</div></div></article><div class=more>Other</div>",
+        "<div class=post><div class=top><h1>Title</h1></div><div class=intro>lead</div><div class=entry>%s</div><ul><li><a>Another page of this site</a></ul></div>",
+        "<h1>Title</h1><p>lead</p><div class=entry>%s</div><div class=more>Other</div>",
+    ],
+)
+def test_page_text_has_all_parts_of_a_nested_article(spark, page):
+    long = "long text " * 30 + "end"
+    rows = [(i, "http://h.org/", f"<body><nav>Home</nav>{page % long}</body>") for i in range(3)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"Title\nlead\n{long}"}
