@@ -39,6 +39,11 @@ ASIDE_WORDS = {
     "notifications", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those of them that hardly ever name a part of an article. Others may, as in page-header or related-work.
+NEVER_ARTICLE_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus",
+    "gdpr", "navbar", "newsletter", "pagination", "popup", "replies", "respond", "sharing", "sponsored", "subscribe",
+}
 #: The pages of a host are dealt to so many tasks, as one host may have a large part of all pages.
 HOST_SHARES = 32
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,9 +62,11 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, Container | None, bool]] = []  # tag, name in paths, container, whether skipped
+        #: Tag, name in paths, container, whether skipped, and for a doubtful element where it starts.
+        self.open: list[tuple[str, str, Container | None, bool, tuple[int, ...] | None]] = []
         self.blocks: list[str] = []
         self.links: list[int] = []  # characters of link text in each block
+        self.inners: list[Container] = []  # innermost container of each block
         self.headlines: list[int] = []
         self.words: list[str] = []
         self.linked = 0
@@ -72,32 +79,47 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
-        for container in self.containers:
-            container.stop = len(self.blocks) if container.stop is None else container.stop
+        while self.open:
+            self.pop()
+        self.containers[0].stop = len(self.blocks)
+        for text, linked, container in zip(self.blocks, self.links, self.inners):
+            weight = 1.0
+            while container and weight > 0.2:  # half counts for the container around, a quarter for the next
+                container.running += weight * (len(text) - linked)
+                container.links += weight * linked
+                container, weight = container.outer, weight / 2
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
             if any(t == "h1" for t, *_ in self.open[-4:]):
                 self.headlines.append(len(self.blocks))
-            linked = min(self.linked, len(text))
             self.blocks.append(text)
-            self.links.append(linked)
-            container, weight = self.inner, 1.0
-            while container and weight > 0.2:  # half counts for the container around, a quarter for the next
-                container.running += weight * (len(text) - linked)
-                container.links += weight * linked
-                container, weight = container.outer, weight / 2
+            self.links.append(min(self.linked, len(text)))
+            self.inners.append(self.inner)
         self.words, self.linked = [], 0
 
     def skips(self, tag: str, attrs: dict) -> bool:
         if tag in NEVER_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
         if tag in AROUND:
-            return tag != "header" or not any(t in ("article", "main") for t, *_ in self.open)
+            return tag != "header" or not self.in_article()
         if tag in ("html", "body", "main", "article") and not (tag == "article" and {"comment", "comments"} & self.names(attrs)):
             return False
-        return bool(self.names(attrs) & ASIDE_WORDS)
+        marks = self.names(attrs) & ASIDE_WORDS
+        return bool(marks) and (bool(marks & NEVER_ARTICLE_WORDS) or not self.in_article())
+
+    def in_article(self) -> bool:
+        return any(t in ("article", "main") for t, *_ in self.open)
+
+    def drop_links(self, inline: bool, block: int, container: int, word: int, linked: int) -> None:
+        """Forget a doubtful element that ends here if it is mostly links and holds no headline."""
+        if inline:
+            if len(self.blocks) == block and 2 * (self.linked - linked) > len("".join(self.words[word:])):
+                del self.words[word:]
+                self.linked = linked
+        elif 2 * sum(self.links[block:]) > sum(map(len, self.blocks[block:])) and not (self.headlines and self.headlines[-1] >= block):
+            del self.blocks[block:], self.links[block:], self.inners[block:], self.containers[container:]
 
     @staticmethod
     def names(attrs: dict) -> set[str]:
@@ -117,6 +139,9 @@ class Page(HTMLParser):
         named = dict(attrs)
         skipped = self.skips(tag, named)
         self.skipped += skipped
+        doubtful = None
+        if not self.skipped and tag not in ("article", "main") and self.names(named) & ASIDE_WORDS and self.in_article():
+            doubtful = len(self.blocks), len(self.containers), len(self.words), self.linked
         container = None
         name = ""
         if tag in CONTAINERS or tag == "html":
@@ -126,7 +151,7 @@ class Page(HTMLParser):
                 path = ">".join([n for _, n, *_ in self.open if n] + [name])
                 container = self.inner = Container(tag, path, self.inner, len(self.blocks))
                 self.containers.append(container)
-        self.open.append((tag, name, container, skipped))
+        self.open.append((tag, name, container, skipped, doubtful))
 
     def close_until(self, tags: set[str], barriers: set[str]) -> None:
         """End the innermost open element of some tags, with all in it, unless a barrier lies between."""
@@ -139,12 +164,16 @@ class Page(HTMLParser):
                 return
 
     def pop(self) -> None:
-        _, _, container, skipped = self.open.pop()
+        tag, _, container, skipped, doubtful = self.open[-1]
+        if container or (doubtful and tag not in INLINE):
+            self.end_block()
+        self.open.pop()
         self.skipped -= skipped
         if container:
-            self.end_block()
             container.stop = len(self.blocks)
             self.inner = container.outer
+        if doubtful:
+            self.drop_links(tag in INLINE, *doubtful)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -93,3 +93,11 @@ def test_page_text_has_all_parts_of_a_nested_article(spark, page):
     rows = [(i, "http://h.org/", f"<body><nav>Home</nav>{page % long}</body>") for i in range(3)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text for r in found} == {f"Title\nlead\n{long}"}
+
+
+def test_parts_of_an_article_stay_whatever_they_are_called(spark):
+    page = """<body><div class=header>Site</div><article><div class='article-header'><h1 class='page-header'><a>Title</a></h1></div><p>Text <a class=share>Share</a>
+    <section id='related-work'>Others did <a>this</a> before</section><div class=related><p>See <a>another page of this site</a></div>
+    <div class=advert>Buy</div><p>End</article></body>"""
+    found = html_text.extract_text(spark.createDataFrame([(1, "http://h.org/", page)], "page_id long, url string, html string")).first()
+    assert found.text == "Title\nText\nOthers did this before\nEnd"
