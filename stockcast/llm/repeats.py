@@ -14,6 +14,9 @@ phrase occurs. Here it is done with bounded tasks:
   order them further.
 * First only the triggers travel. Phrases follow if their trigger also occurs
   in another document, each distinct one once for a block of documents.
+* At the edges of a passage that many documents share, nearly every document
+  has another phrase with the same trigger. The strings of such a trigger are
+  dealt on by their own hash, each distinct one once for a block.
 """
 
 from __future__ import annotations
@@ -29,9 +32,12 @@ from stockcast.llm.common import read_table, whole_text
 
 #: About how many bytes of text a task handles at a time.
 BLOCK_BYTES = 3_000_000
+#: A trigger with so many phrases has its strings dealt out one by one.
+HOT_PHRASES = 10_000
 #: Multiplier of the rolling hash (modulo 2**64), an odd number without pattern.
 BASE = 0x9E3779B97F4A7C15
 RUN = np.dtype([("start", "<u4"), ("length", "<u4"), ("owner", "<i8")])
+COUNT = np.dtype([("trigger", "<u4"), ("phrases", "<u4")])
 LAST = np.iinfo("int64").max
 
 
@@ -69,6 +75,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def string_positions(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions of ``counts`` consecutive strings from each start."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 class Block:
     """Some documents as one array of bytes, cut into phrases. Documents are in order of their id."""
 
@@ -117,58 +128,81 @@ def by_bucket(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def send_triggers(block: Block, buckets: int) -> list[tuple]:
-    """The block's distinct triggers by bucket; those of several documents are sent twice."""
+    """The block's distinct triggers by bucket, and how many phrases those with several have.
+
+    Triggers of several documents are sent twice.
+    """
     keys = block.keys(buckets)
     order = np.argsort(keys, kind="stable")
     keys, docs = keys[order], block.docs[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, "int64")
-    last = np.append(first[1:], len(keys)) - 1
+    phrases = np.diff(np.append(first, len(keys)))
+    last = first + phrases - 1
+    several = keys[first][phrases > 1]
+    counts = np.zeros(len(several), COUNT)
+    counts["trigger"], counts["phrases"] = several.astype("<u4"), phrases[phrases > 1]
     keys = np.repeat(keys[first], 1 + (docs[first] != docs[last])) if len(keys) else keys
-    return [(bucket, keys[part].astype("<u4").tobytes()) for bucket, part in by_bucket(keys)]
+    out = []
+    for bucket, part in by_bucket(keys):
+        own = slice(*np.searchsorted(several, np.array([bucket << 32, (bucket + 1) << 32], "uint64")))
+        out.append((bucket, keys[part].astype("<u4").tobytes(), counts[own].tobytes()))
+    return out
 
 
-def shared_triggers(group: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket: for each block, those of its triggers that occur in more than one document."""
+def shared_triggers(group: pd.DataFrame, hot: int = HOT_PHRASES) -> pd.DataFrame:
+    """Of one bucket: for each block, those of its triggers that occur in more than one document, and the hot ones of them."""
     own = [np.unique(np.frombuffer(v, "<u4")) for v in group["sent"]]
     values, counts = np.unique(np.concatenate([np.frombuffer(v, "<u4") for v in group["sent"]]), return_counts=True)
-    shared = values[counts > 1]
+    several = np.concatenate([np.frombuffer(v, COUNT) for v in group["counts"]])
+    phrases = counts + np.bincount(np.searchsorted(values, several["trigger"]), several["phrases"], len(values))
+    shared, crowded = values[counts > 1], values[(counts > 1) & (phrases >= hot)]
     back = [np.intersect1d(v, shared, assume_unique=True).tobytes() for v in own]
-    out = pd.DataFrame({"block": group["block"].to_numpy(), "bucket": group["bucket"].to_numpy(), "shared": back})
+    dealt_on = [np.intersect1d(v, crowded, assume_unique=True).tobytes() for v in own]
+    out = pd.DataFrame({"block": group["block"].to_numpy(), "bucket": group["bucket"].to_numpy(), "shared": back, "hot": dealt_on})
     return out[out["shared"].map(len) > 0]
 
 
 def send_phrases(block: Block, shared: pd.DataFrame, buckets: int) -> list[tuple]:
-    """The block's distinct phrases with shared triggers, by bucket: text, lengths, starts and first documents."""
-    wanted = [np.frombuffer(v, "<u4").astype("uint64") | np.uint64(b << 32) for b, v in zip(shared["bucket"], shared["shared"])]
+    """The block's distinct phrases with shared triggers, by bucket: text, lengths, starts and first documents.
+
+    Of hot triggers the distinct strings are sent instead, each as a phrase of
+    its own to the bucket that its hash names.
+    """
+    if not len(shared):
+        return []
+    wanted, hot = (np.concatenate([np.frombuffer(v, "<u4").astype("uint64") | np.uint64(b << 32) for b, v in zip(shared["bucket"], shared[c])]) for c in ("shared", "hot"))
     keys = block.keys(buckets)
-    found = np.flatnonzero(np.isin(keys, np.concatenate(wanted))) if wanted else []
     first: dict[bytes, int] = {}
-    for i in map(int, found):
+    for i in map(int, np.flatnonzero(np.isin(keys, wanted))):
         first.setdefault(block.phrase(i), i)
-    phrases, index = list(first), np.fromiter(first.values(), "int64", len(first))
-    order = np.argsort(keys[index] >> np.uint64(32), kind="stable")
-    index = index[order]
+    index = np.fromiter(first.values(), "int64", len(first))
+    crowded = np.isin(keys[index], hot)
+    strings: dict[bytes, int] = {}
+    for i in index[crowded].tolist():
+        phrase, start = block.phrase(i), int(block.starts[i])
+        for at in range(len(phrase) - block.size + 1):
+            strings.setdefault(phrase[at : at + block.size], start + at)
+    phrases = [p for p, c in zip(first, crowded.tolist()) if not c] + list(strings)
+    own = np.fromiter(strings.values(), "int64", len(strings))
+    targets = keys[index[~crowded]] >> np.uint64(32)
+    if len(own):
+        targets = np.append(targets, rolling_hash(block.data, block.size)[own] % np.uint64(buckets))
+    starts = np.append(block.starts[index[~crowded]], own)
+    order = np.argsort(targets, kind="stable")
+    ids = block.ids[np.searchsorted(block.ends, starts, side="right")]
     out = []
-    for bucket, part in by_bucket(keys[index]):
-        own = index[part]
+    for bucket, part in by_bucket(targets[order] << np.uint64(32)):
         texts = [phrases[i] for i in order[part]]
-        out.append((bucket, b"".join(texts), np.array([len(t) for t in texts], "<u4").tobytes(), block.starts[own].astype("<u4").tobytes(), block.ids[block.docs[own]].tobytes()))
+        out.append((bucket, b"".join(texts), np.array([len(t) for t in texts], "<u4").tobytes(), starts[order[part]].astype("<u4").tobytes(), ids[order[part]].tobytes()))
     return out
 
 
-def first_owners(phrases: list[bytes], owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per string of ``size`` bytes in distinct phrases, the smallest owner of a phrase that holds it.
+def smallest_of_equal(data: np.ndarray, at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For the string of ``size`` bytes at each position, the smallest value that an equal one has.
 
-    Also returns where the strings of each phrase begin. Strings whose hash is
-    unique keep their phrase's owner; the others are put in the order of a
-    suffix array, in which equal ones are neighbours.
+    Strings whose hash is unique keep their value; the others are put in the
+    order of a suffix array, in which equal ones are neighbours.
     """
-    data = np.frombuffer(b"".join(phrases) + bytes(8), "uint8")
-    lengths = np.fromiter(map(len, phrases), "int64", len(phrases))
-    counts = lengths - size + 1
-    begins = np.cumsum(counts) - counts
-    at = np.arange(counts.sum()) + np.repeat(np.cumsum(lengths) - lengths - begins, counts)
-    of = np.repeat(owners, counts)
     hashes = rolling_hash(data, size)[at]
     order = np.argsort(hashes)
     same = hashes[order][1:] == hashes[order][:-1]
@@ -180,8 +214,20 @@ def first_owners(phrases: list[bytes], owners: np.ndarray, size: int) -> tuple[n
         suffixes = np.lexsort(words[::-1])
         found = found[suffixes]
         starts = np.flatnonzero(np.append(True, np.any([w[suffixes][1:] != w[suffixes][:-1] for w in words], axis=0)))
-        of[found] = np.repeat(np.minimum.reduceat(of[found], starts), np.diff(np.append(starts, len(found))))
-    return of, begins
+        values[found] = np.repeat(np.minimum.reduceat(values[found], starts), np.diff(np.append(starts, len(found))))
+    return values
+
+
+def first_owners(phrases: list[bytes], owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per string of ``size`` bytes in distinct phrases, the smallest owner of a phrase that holds it.
+
+    Also returns where the strings of each phrase begin.
+    """
+    data = np.frombuffer(b"".join(phrases) + bytes(8), "uint8")
+    lengths = np.fromiter(map(len, phrases), "int64", len(phrases))
+    counts = lengths - size + 1
+    at = string_positions(np.cumsum(lengths) - lengths, counts)
+    return smallest_of_equal(data, at, np.repeat(owners, counts), size), np.cumsum(counts) - counts
 
 
 def find_owners(group: pd.DataFrame, size: int) -> pd.DataFrame:
@@ -226,16 +272,9 @@ def cut_repeats(block: Block, runs: pd.DataFrame) -> pd.DataFrame:
     owner = np.full(len(block.data), LAST)
     for start, length, first in np.concatenate([np.frombuffer(r, RUN) for r in runs["runs"]]).tolist() if len(runs) else ():
         owner[start : start + length] = first
-    order = np.argsort(block.triggers, kind="stable")
-    same = block.triggers[order][1:] == block.triggers[order][:-1]
-    again = np.sort(order[np.append(same, False) | np.append(False, same)]) if len(order) else order
-    seen: dict[bytes, int] = {}
-    for i in map(int, again):  # phrases that the block has more than once were sent once
-        start, count = int(block.starts[i]), int(block.counts[i])
-        first = seen.setdefault(block.phrase(i), i)
-        if first != i:
-            from_first = owner[int(block.starts[first]) :][:count]
-            owner[start : start + count] = np.minimum(from_first, block.ids[block.docs[first]])
+    if len(block.starts):  # what the block has more than once was sent once
+        at = string_positions(block.starts, block.counts)
+        owner[at] = smallest_of_equal(block.data, at, np.minimum(owner[at], np.repeat(block.ids[block.docs], block.counts)), block.size)
     removed = np.flatnonzero(owner < np.repeat(block.ids, block.lengths))
     change = np.zeros(len(block.data) + 1, "int32")
     np.add.at(change, removed, 1)
@@ -251,7 +290,7 @@ def cut_repeats(block: Block, runs: pd.DataFrame) -> pd.DataFrame:
     return out.assign(n_bytes=block.lengths, spans=spans, kept=kept)
 
 
-def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES, hot: int = HOT_PHRASES) -> DataFrame:
     """Per row: its columns but for the text, ``n_bytes``, ``spans`` to remove and the bytes ``kept``.
 
     Removed is every byte covered by a ``size``-byte string that also starts in
@@ -267,15 +306,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: s
     dealt = own.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
 
     def triggers(texts: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame(send_triggers(Block(texts, size), blocks), columns=["bucket", "sent"])
+        out = pd.DataFrame(send_triggers(Block(texts, size), blocks), columns=["bucket", "sent", "counts"])
         return out.assign(block=texts["block"].iloc[0])
 
     def phrases(texts: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame(send_phrases(Block(texts, size), shared, blocks), columns=["bucket", "text", "lengths", "starts", "ids"])
         return out.assign(block=texts["block"].iloc[0])
 
-    sent = dealt.applyInPandas(triggers, "bucket int, sent binary, block int")
-    shared = sent.groupBy("bucket").applyInPandas(shared_triggers, "block int, bucket int, shared binary")
+    sent = dealt.applyInPandas(triggers, "bucket int, sent binary, counts binary, block int")
+    shared = sent.groupBy("bucket").applyInPandas(lambda group: shared_triggers(group, hot), "block int, bucket int, shared binary, hot binary")
     pieces = dealt.cogroup(shared.groupBy("block")).applyInPandas(phrases, "bucket int, text binary, lengths binary, starts binary, ids binary, block int")
     owners = pieces.groupBy("bucket").applyInPandas(lambda group: find_owners(group, size), "block int, runs binary")
     result = f"row {own.schema['row'].dataType.simpleString()}, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary"

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,31 @@ def test_repeats_are_cut_as_by_hand(spark, size):
     assert {r.row for r in found} == {"kept as it is"}
 
 
+def texts_around_a_passage(count):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=120)) + "-" * 70
+    return [(i, "".join(rng.choices("ijklmnop ", k=80)) + passage * (i % 3 > 0) + "".join(rng.choices("ijklmnop ", k=80))) for i in range(count)]
+
+
+@pytest.mark.parametrize("hot", [2, 40])
+def test_a_passage_of_many_documents_is_cut_as_by_hand(spark, hot):
+    rows = texts_around_a_passage(90)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes=4000, hot=hot).collect()
+    assert {r.doc_id: (hashlib.sha256(bytes(r.kept)).hexdigest(), sum(s.stop - s.start for s in r.spans)) for r in found} == cut_by_hand(rows, 50)
+
+
+def test_edges_of_a_common_passage_are_spread_over_the_buckets():
+    buckets, rows = 16, pd.DataFrame(texts_around_a_passage(1600), columns=["id", "text"])
+    blocks = [repeats.Block(rows[rows["id"] % buckets == b], 50) for b in range(buckets)]
+    sent = pd.DataFrame([(b, *row) for b, block in enumerate(blocks) for row in repeats.send_triggers(block, buckets)], columns=["block", "bucket", "sent", "counts"])
+    shared = pd.concat([repeats.shared_triggers(group, 100) for _, group in sent.groupby("bucket")])
+    sizes = [0] * buckets
+    for b, block in enumerate(blocks):
+        for bucket, text, *_ in repeats.send_phrases(block, shared[shared["block"] == b], buckets):
+            sizes[bucket] += len(text)
+    assert 0 < max(sizes) < 2 * sum(sizes) / buckets
+
+
 def test_near_vectors_equal_a_full_comparison(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 16))
