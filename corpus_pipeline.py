@@ -51,12 +51,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its target: a document's text is repeated as often as the mix takes it, or left out.
 
-    Rows that repeat id, source and text share evenly what the mix takes of
-    them. Texts without words are left out.
+    The text at which a source reaches its target is taken whole or not at all,
+    whichever is nearer to the target. Rows that repeat id, source and text
+    share evenly what the mix takes of them. Texts without words are left out.
     """
     alike = F.struct("doc_id", "source", F.xxhash64("text"))  # equal even where a field is null
     known = docs.select(*COLUMNS, alike.alias("row"))
-    taken = mix_sources(known, key="row").groupBy("row").agg(F.max("size").alias("size"), F.round(F.avg("taken")).cast("long").alias("taken"))
+    copies = F.round(F.try_divide(F.avg("taken"), F.max("size"))).cast("long")
+    taken = mix_sources(known, key="row").groupBy("row").agg(F.max("size").alias("size"), (copies * F.max("size")).alias("taken"))
     mixed = known.join(taken.where("taken > 0"), "row").withColumn("text", repeat_text("text", "size", "taken"))
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 

@@ -79,6 +79,12 @@ def test_repeated_text_has_as_many_words_as_taken(spark):
     assert [r.text.split() for r in row] == [["a", "b", "c", "a", "b", "c", "a"], ["a"]]
 
 
+def test_mixed_texts_stay_whole(spark, small_dir):
+    rows = [(i, f"{i}  " + "some  words\n" * 20, "en", "ab"[i % 2], 0) for i in range(40)]
+    mixed = corpus_pipeline.mix_to_targets(spark, spark.createDataFrame(rows, DOCUMENTS), small_dir).collect()
+    assert mixed and all(r.text in ("\n".join([rows[r.doc_id][1]] * n) for n in (1, 2, 3)) for r in mixed)
+
+
 def test_empty_tables_give_empty_results(spark, tokenizers):
     docs = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
