@@ -80,19 +80,19 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     ``taken`` counts repeats: a document that the mix holds twice counts twice.
     It is a multiple of ``size`` for all but the document at which a source
     reaches its target. A null text counts as empty, null sources are one
-    source, and rows are told apart even if they share a key.
+    source, and rows are told apart even if they share a key. Which documents are
+    taken does not depend on how the rows are split.
     """
     words = F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
-    sizes = reuse(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size"), F.monotonically_increasing_id().alias("row")))
+    sizes = reuse(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size"), F.xxhash64(F.col(key), F.col(source), whole_text(text)).alias("order"), F.monotonically_increasing_id().alias("row")))
     sources = reuse(source_targets(sizes))
     slots = reuse(slot_schedule(sources, block_words))
     turns = slots.groupBy("place").agg(F.count("*").alias("slots"))
     plan = sources.join(turns, "place").withColumn("wanted", F.round("target").cast("long")).withColumn("block", F.ceil(F.col("wanted") / F.col("slots")))
 
-    order = F.xxhash64("key", "row")
     parts = F.ceil(F.col("docs") / DOCS_AT_ONCE)
     shuffled = sizes.where("size > 0").join(plan, sizes["source"].eqNullSafe(plan["source"])).where("wanted > 0")
-    shuffled = shuffled.select("row", "size", "place", "words", "wanted", "block", order.alias("order"), F.pmod(order, parts).alias("part"))
+    shuffled = shuffled.select("row", "size", "place", "words", "wanted", "block", "order", F.pmod("order", parts).alias("part"))
     sums = shuffled.groupBy("place", "part").agg(F.sum("size").alias("n"))
     sums = sums.select("place", "part", (F.sum("n").over(Window.partitionBy("place").orderBy("part")) - F.col("n")).alias("before"))
     within = F.sum("size").over(Window.partitionBy("place", "part").orderBy("order", "row")) - F.col("size")

@@ -79,6 +79,12 @@ def test_repeated_text_has_as_many_words_as_taken(spark):
     assert [r.text.split() for r in row] == [["a", "b", "c", "a", "b", "c", "a"], ["a"]]
 
 
+def test_mix_takes_the_same_documents_however_they_are_split(spark):
+    docs = spark.createDataFrame([(i, "some words " * (i % 7 + 1), "ab"[i % 2]) for i in range(200)], "doc_id long, text string, source string")
+    one, many = (sorted((r.doc_id, r.taken) for r in mixing.mix_sources(docs.repartition(n)).collect()) for n in (1, 7))
+    assert one == many
+
+
 def test_mixed_texts_stay_whole(spark, small_dir):
     rows = [(i, f"{i}  " + "some  words\n" * 20, "en", "ab"[i % 2], 0) for i in range(40)]
     mixed = corpus_pipeline.mix_to_targets(spark, spark.createDataFrame(rows, DOCUMENTS), small_dir).collect()
