@@ -15,7 +15,7 @@ from stockcast.llm.common import read_table
 from stockcast.llm.mixing import mix_sources, repeat_text
 from stockcast.llm.pieces import default_model, encode_pieces
 from stockcast.llm.quality import GOOD, quality_score
-from stockcast.llm.repeats import remove_repeats
+from stockcast.llm.repeats import remove_repeats, text_left
 from stockcast.llm.simhash import near_duplicates
 from stockcast.session import scratch_path
 
@@ -43,8 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Passages are cut by bytes; what is left of a character cut in half goes too.
     """
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = remove_repeats(docs.select(*COLUMNS)).withColumn("text", F.when(F.size("spans") > 0, left).otherwise(F.col("kept").cast("string")))
+    cut = remove_repeats(docs.select(*COLUMNS)).withColumn("text", text_left())
     return cut.where("n_bytes = 0 or text != ''").withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 

@@ -322,6 +322,26 @@ def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: s
     return cut.select("row.*", "n_bytes", "spans", "kept")
 
 
+def whole_characters(kept: bytes, starts: list[int], stops: list[int]) -> str:
+    """The kept bytes as text, without the parts of characters that the removed spans left at their edges."""
+    parts, at, removed = [], 0, 0
+    for start, stop in zip(starts, stops):
+        parts.append(kept[at : start - removed])
+        at = start - removed
+        removed += stop - start
+    return "".join(bytes(p).decode("utf-8", "ignore") for p in [*parts, kept[at:]])
+
+
+def text_left():
+    """A column with the text that ``remove_repeats`` leaves."""
+
+    @F.pandas_udf("string")
+    def left(kept: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+        return pd.Series([whole_characters(k, a.tolist(), b.tolist()) for k, a, b in zip(kept, starts, stops)], dtype="object")
+
+    return left("kept", "spans.start", "spans.stop")
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exact removal of repeated passages takes from each document, and a digest of what stays."""
     cut = remove_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))

@@ -85,6 +85,14 @@ def test_mix_takes_the_same_documents_however_they_are_split(spark):
     assert one == many
 
 
+def test_cut_texts_lose_halves_of_characters_only(spark, small_dir):
+    passage = "a passage that two of the documents have, é, and so on for long"
+    # Made up for the test: the second text came with a replacement character, and its è shares a first byte with é.
+    rows = [(1, passage + "é", "en", "s", 0), (2, "own \ufffd " + passage + "è end", "en", "s", 0)]
+    found = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, DOCUMENTS), small_dir).collect()
+    assert {r.doc_id: r.text for r in found} == {1: passage + "é", 2: "own \ufffd  end"}
+
+
 def test_mixed_texts_stay_whole(spark, small_dir):
     rows = [(i, f"{i}  " + "some  words\n" * 20, "en", "ab"[i % 2], 0) for i in range(40)]
     mixed = corpus_pipeline.mix_to_targets(spark, spark.createDataFrame(rows, DOCUMENTS), small_dir).collect()
