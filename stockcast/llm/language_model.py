@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ DEPTH, LEAST = 2, 10
 DIVERGENCE = 0.01
 #: Bytes of text in a block. A bucket adds up what about so many blocks send.
 BLOCK_BYTES, BLOCKS_A_BUCKET = 4_000_000, 4
+#: Hashes of longer sequences have so many bits more than the size of all texts, so that one in about a million is taken for another.
+SPARE_BITS = 18
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 END = np.uint64(0x5851F42D4C957F2D)
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -66,40 +69,53 @@ def all_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([t for t, _ in found]), np.concatenate([n for _, n in found])
 
 
-def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """The buckets of sorted keys, which split the range of hashes evenly, and where the keys of each lie."""
-    bounds = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(buckets)], "uint64")).tolist()
-    for bucket, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(keys)])):
-        if a < b:
-            yield bucket, slice(a, b)
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers by byte position: the bytes that are mostly zero lie together and take next to no space when Spark compresses them."""
+    return values.view("uint8").reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str = "int64") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "uint8").reshape(8, -1).T).view(kind).ravel()
 
 
 class Questions(dict):
     """What is known to all documents by ``(kind, level)``, and what a block still has to ask."""
 
-    def __init__(self, answers: pd.DataFrame | None = None):
+    def __init__(self, bits: int, answers: pd.DataFrame | None = None):
         super().__init__()
+        self.bits = bits
         self.asked: list[tuple[str, int, np.ndarray, np.ndarray]] = []
+        self.total = self.distinct = 0
         if answers is not None:
+            self.total, self.distinct = int(answers["total"].sum()), int(answers["distinct"].sum())
             for name, rows in answers.sort_values("bucket").groupby(["kind", "level"]):
-                self[name] = np.frombuffer(b"".join(rows["answer"]), "float64")
+                self[name] = np.concatenate([unpacked(a) for a in rows["answer"]])
 
     def ask(self, kind: str, level: int, keys: np.ndarray, *values: np.ndarray) -> np.ndarray | None:
         """The answer for each key, or None if this is asked for the first time. Values are added up by key."""
+        if (kind, level) != ("sequence", 0):
+            keys = keys >> np.uint64(64 - self.bits) << np.uint64(64 - self.bits)
         distinct, index = np.unique(keys, return_inverse=True)
-        if not len(keys):
-            return np.zeros(0)
         if (kind, level) in self:
             return self[kind, level][index]
+        if not len(keys):
+            return np.zeros(0, "int64")
         sums = np.stack([np.bincount(index, v, len(distinct)) for v in values]).astype("int64")
         self.asked.append((kind, level, distinct, sums))
         return None
 
     def messages(self, buckets: int) -> list[tuple]:
-        return [(kind, level, bucket, keys[part].tobytes(), sums[:, part].tobytes()) for kind, level, keys, sums in self.asked for bucket, part in by_bucket(keys, buckets)]
+        """Sorted keys are sent as the steps between them. Every bucket is asked for single tokens, as it also tells their total."""
+        out = []
+        for kind, level, keys, sums in self.asked:
+            bounds = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(buckets)], "uint64")).tolist()
+            for bucket, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(keys)])):
+                if a < b or (kind, level) == ("sequence", 0):
+                    out.append((kind, level, bucket, packed(np.diff(keys[a:b], prepend=np.uint64(0))), [packed(s[a:b]) for s in sums]))
+        return out
 
 
-def walk(tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray, known: Questions, total: int, distinct: int, depth: int, least: int) -> tuple[np.ndarray, ...] | None:
+def walk(tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray, known: Questions, depth: int, least: int) -> tuple[np.ndarray, ...] | None:
     """Counts of all tokens, and their probabilities without and with context; None while something has to be asked first."""
     learn = np.repeat(learned, sizes)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -112,7 +128,7 @@ def walk(tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray, known: Ques
     seen = known.ask("sequence", 1, longer[at], learn[at]) if depth else None
     if counts is None:
         return None
-    alone = (counts + 1) / (total + distinct + 1)
+    alone = (counts + 1) / (known.total + known.distinct + 1)
     likely, context_count = alone.copy(), after(counts)
     for level in range(1, depth + 1):
         if seen is None:
@@ -145,37 +161,51 @@ def added_up(group: pd.DataFrame, divergence: float) -> pd.DataFrame:
     as if each word were predicted from all the others: a word that follows
     the context only here counts as unseen.
     """
-    keys = np.concatenate([np.frombuffer(k, "uint64") for k in group["keys"]])
-    values = np.concatenate([np.frombuffer(s, "int64").reshape(-1, len(k) // 8) for s, k in zip(group["sums"], group["keys"])], axis=1)
+    steps = [unpacked(k, "uint64") for k in group["keys"]]
+    keys = np.concatenate([np.cumsum(s, dtype="uint64") for s in steps])
     distinct, index = np.unique(keys, return_inverse=True)
-    sums = [np.bincount(index, v, len(distinct)) for v in values]
-    if group["kind"].iloc[0] == "sequence":
+    sums = [np.bincount(index, np.concatenate([unpacked(v) for v in values]), len(distinct)) for values in zip(*group["sums"])]
+    kind, level = group[["kind", "level"]].iloc[0]
+    if kind == "sequence":
         found = sums[0]
     else:
         times, once, types, gain = sums[0], sums[1], np.rint(sums[2] / UNIT), sums[3] / (1 << 16)
         total = gain + once * np.log(np.maximum(types, 1)) - times * np.log(np.maximum(times - 1 + types, 1))
         found = np.where(total > divergence * times, types, 0)
-    ends = np.cumsum([len(k) // 8 for k in group["keys"]])
-    answers = [a.tobytes() for a in np.split(found[index], ends[:-1])]
-    return group[["block", "kind", "level", "bucket"]].assign(answer=answers)
+    answers = [packed(a) for a in np.split(found.astype("int64")[index], np.cumsum([len(s) for s in steps])[:-1])]
+    single = (kind, level) == ("sequence", 0)
+    return group[["block", "kind", "level", "bucket"]].assign(answer=answers, total=int(found.sum()) if single else 0, distinct=int((found > 0).sum()) if single else 0)
 
 
-def count_tokens(texts: DataFrame, buckets: int) -> tuple[int, int]:
-    """Number of tokens and of different tokens, from rows of ``text`` (bytes)."""
+def packed_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Rows of ``key``, ``text`` (bytes) and ``learn`` packed into blocks, each a row with its texts compressed together."""
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
         for batch in batches:
-            rows = batch["text"].tolist()
-            for part in slices(rows, BLOCK_BYTES):
-                keys, counts = np.unique(all_tokens(rows[part])[0], return_counts=True)
-                yield pd.DataFrame([(bucket, keys[own].tobytes(), int(counts[own].sum())) for bucket, own in by_bucket(keys, buckets)], columns=["bucket", "keys", "n"])
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"n": [group["n"].sum()], "types": [len(np.unique(np.frombuffer(b"".join(group["keys"]), "uint64")))]})
-
-    found = texts.mapInPandas(send, "bucket int, keys binary, n long").groupBy("bucket").applyInPandas(count, "n long, types long")
-    row = found.agg(F.sum("n").alias("n"), F.sum("types").alias("types")).first()
-    return row["n"] or 0, row["types"] or 0
+            texts = batch.column("text").to_pylist()
+            for part in slices(texts, block_bytes):
+                keys, sizes = batch.column("key")[part], np.array([len(t) for t in texts[part]])
+                yield pa.RecordBatch.from_pydict({
+                    "block": [(batch.column("part")[0].as_py() << 32) + number],
+                    "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+                    "sizes": [sizes.tobytes()],
+                    "learn": [np.array(batch.column("learn")[part].to_pylist(), "bool").tobytes()],
+                    "texts": [pa.compress(b"".join(texts[part]), "zstd", asbytes=True)],
+                })
+                number += 1
+
+    schema = f"block long, keys array<{docs.schema['key'].dataType.simpleString()}>, sizes binary, learn binary, texts binary"
+    return docs.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(pack, schema)
+
+
+def read_block(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of a block, their number by text, and which texts to learn from."""
+    sizes, learned, texts = (block.column(c)[0].as_py() for c in ("sizes", "learn", "texts"))
+    ends = np.cumsum(np.frombuffer(sizes, "int64")).tolist()
+    whole = pa.decompress(texts, ends[-1], "zstd", asbytes=True)
+    tokens, counts = all_tokens([whole[a:b] for a, b in zip([0, *ends], ends)])
+    return tokens, counts, np.frombuffer(learned, "bool")
 
 
 def score_texts(
@@ -195,40 +225,37 @@ def score_texts(
     """
     ship_package(docs.sparkSession)
     own = docs.select(F.col(key).alias("key"), whole_text(text).cast("binary").alias("text"), F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"))
-    blocks = max(1, -(-(own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes))
-    buckets = -(-blocks // BLOCKS_A_BUCKET)
-    total, distinct = count_tokens(own.where("learn").select("text"), buckets)
-    dealt = own.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int")).groupBy("block")
-
-    def scored(texts: pd.DataFrame, known: Questions) -> tuple[np.ndarray, tuple[np.ndarray, ...] | None]:
-        tokens, sizes = all_tokens(texts["text"].tolist())
-        return sizes, walk(tokens, sizes, texts["learn"].to_numpy("bool"), known, total, distinct, depth, least)
-
-    def ask(texts: pd.DataFrame, answers: pd.DataFrame | None = None) -> pd.DataFrame:
-        if not len(texts):
-            return pd.DataFrame()
-        known = Questions(answers)  # of the rounds before
-        scored(texts, known)
-        return pd.DataFrame(known.messages(buckets), columns=["kind", "level", "bucket", "keys", "sums"]).assign(block=texts["block"].iloc[0])
-
-    def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        if not len(texts):
-            return pd.DataFrame()
-        sizes, (counts, *chances) = scored(texts, Questions(answers))
+    size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    buckets = -(-size // (block_bytes * BLOCKS_A_BUCKET)) or 1
+    bits = min(64, size.bit_length() + SPARE_BITS)
+    dealt = packed_blocks(own, block_bytes).groupBy("block")
+
+    def ask(block: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        known = Questions(bits, None if answers is None else answers.to_pandas())
+        walk(*read_block(block), known, depth, least)
+        columns = list(zip(*known.messages(buckets))) or [()] * 5
+        types = [pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.binary())]
+        return pa.table([*map(pa.array, columns, types), pa.array([block.column("block")[0].as_py()] * len(columns[0]), pa.int64())], ["kind", "level", "bucket", "keys", "sums", "block"])
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known = Questions(bits, answers.to_pandas())
+        tokens, sizes, learned = read_block(block)
+        counts, *chances = walk(tokens, sizes, learned, known, depth, least)
         starts = np.cumsum(sizes) - sizes
         base, full = (np.add.reduceat(np.log10(p), starts) for p in chances)
-        return pd.DataFrame({"key": texts["key"], "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype("int64"), starts), "base_score": base, "score": full})
+        seen = np.add.reduceat((counts > 0).astype("int64"), starts)
+        keys = block.column("keys").combine_chunks().flatten()
+        return pa.table([keys, *map(pa.array, (sizes, seen, np.full(len(sizes), known.total), base, full))], ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    question = "kind string, level int, bucket int, keys binary, sums binary, block int"
-    answer = "block int, kind string, level int, bucket int, answer binary"
+    question = "kind string, level int, bucket int, keys binary, sums array<binary>, block long"
+    answer = "block long, kind string, level int, bucket int, answer binary, total long, distinct long"
     answers = None
     for _ in range(depth + 1):
-        asked = dealt.applyInPandas(lambda texts: ask(texts), question) if answers is None else dealt.cogroup(answers.groupBy("block")).applyInPandas(ask, question)
+        asked = dealt.applyInArrow(lambda block: ask(block), question) if answers is None else dealt.cogroup(answers.groupBy("block")).applyInArrow(ask, question)
         found = asked.groupBy("kind", "level", "bucket").applyInPandas(lambda group: added_up(group, divergence), answer)
         answers = found if answers is None else answers.unionByName(found)
-    result = f"key {own.schema['key'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    scores = dealt.cogroup(answers.groupBy("block")).applyInPandas(score, result)
-    return scores.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    result = f"key {own.schema['key'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return dealt.cogroup(answers.groupBy("block")).applyInArrow(score, result).withColumnRenamed("key", key)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
