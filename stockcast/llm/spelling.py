@@ -11,17 +11,16 @@ near words meet, so nothing needs to be compared letter by letter.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.common import slices, whole_text
+from stockcast.llm.common import whole_text
 from stockcast.session import reuse, ship_package
 
 #: What words are made of; only A to Z are lower-cased.
@@ -29,31 +28,16 @@ LETTERS = "a-zÀ-ÿ"
 SHORTEST, LEAST = 7, 2
 #: A form is so many times as frequent as its variant.
 TIMES = 10
-#: A task adds up so many different words before it hands them on.
-WORDS_AT_ONCE = 200_000
 #: Nodes that begin in different partitions differ in the bits from here on.
 PART_BITS = 40
 
 
 def count_words(docs: DataFrame, shortest: int = SHORTEST, least: int = LEAST, text: str = "text") -> DataFrame:
     """Words of at least ``shortest`` characters that occur ``least`` times or more, with their number ``n``. A null text has none."""
-    word = re.compile(f"[{LETTERS}]{{{shortest},}}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-        batch_of = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for part in slices(texts, 1 << 20):
-                found.update(word.findall(b"\n".join(texts[part]).lower().decode()))
-                if len(found) > WORDS_AT_ONCE:
-                    yield batch_of()
-                    found.clear()
-        yield batch_of()
-
-    ship_package(docs.sparkSession)
-    counts = docs.select(whole_text(text).cast("binary").alias("text")).mapInArrow(count, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    capitals = ascii_uppercase, ascii_lowercase
+    words = F.regexp_extract_all(whole_text(text), F.lit(f"[A-Z{LETTERS}]{{{shortest},}}"), F.lit(0))
+    counts = docs.select(F.explode(words).alias("word")).groupBy(F.translate("word", *capitals).alias("word")).agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= least)
 
 
 def trie_paths(words: list[str], before: list[int], after: tuple[str, list[int]], fresh: Iterator[int]) -> Iterator[list[int]]:
@@ -81,6 +65,7 @@ def number_nodes(words: DataFrame) -> DataFrame:
     two partitions. Then it also lies on the way to the first word after the
     border; the paths of these few words are numbered beforehand.
     """
+    ship_package(words.sparkSession)
     ordered = reuse(words.select("id", "word").repartitionByRange("word").sortWithinPartitions("word").withColumn("part", F.spark_partition_id()))
     firsts = ordered.groupBy("part").agg(F.min("word").alias("word")).orderBy("part").collect()  # one word for each partition
     numbers = iter(range(-1, -(1 << 62), -1))
