@@ -28,19 +28,19 @@ from stockcast.llm.common import held_out, read_table, slices, whole_text
 from stockcast.session import ship_package
 
 #: Words in the longest context, and how often a context must occur to be tested.
-DEPTH, LEAST = 2, 10
+DEPTH, LEAST = 2, 20
 #: A state must make what follows it more likely by so many nats a word than the shorter context does.
 DIVERGENCE = 0.01
 #: Bytes of text in a block. A bucket adds up what about so many blocks send.
 BLOCK_BYTES, BLOCKS_A_BUCKET = 4_000_000, 4
-#: Hashes of longer sequences have so many bits more than the size of all texts, so that one in about a million is taken for another.
-SPARE_BITS = 18
+#: Hashes of longer sequences have so many bits more than the size of all texts, so that less than one in ten thousand is taken for another.
+SPARE_BITS = 12
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 END = np.uint64(0x5851F42D4C957F2D)
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), "uint8")
-#: Fractions are added up as integers, whose sums don't depend on their order.
-UNIT = 1 << 32
+#: Logarithms are added up as integers, in this part of a nat, as such sums don't depend on their order.
+UNIT = 1 << 10
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -78,6 +78,16 @@ def unpacked(data: bytes, kind: str = "int64") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, "uint8").reshape(8, -1).T).view(kind).ravel()
 
 
+def first_places(index: np.ndarray, size: int, counted: np.ndarray) -> np.ndarray:
+    """Marks the first counted place of each of the numbers below ``size``."""
+    places = np.flatnonzero(counted)[::-1]
+    first = np.full(size, -1)
+    first[index[places]] = places  # of several places, the last one written stays
+    marks = np.zeros(len(index), bool)
+    marks[first[first >= 0]] = True
+    return marks
+
+
 class Questions(dict):
     """What is known to all documents by ``(kind, level)``, and what a block still has to ask."""
 
@@ -92,12 +102,18 @@ class Questions(dict):
                 self[name] = np.concatenate([unpacked(a) for a in rows["answer"]])
 
     def ask(self, kind: str, level: int, keys: np.ndarray, *values: np.ndarray) -> np.ndarray | None:
-        """The answer for each key, or None if this is asked for the first time. Values are added up by key."""
+        """The answer for each key, or None if this is asked for the first time. Values are added up by key.
+
+        For sequences it is twice their count. One is added at one place of all
+        the places in all blocks where the sequence is learned from, so that
+        adding up these ones counts different sequences.
+        """
         if (kind, level) != ("sequence", 0):
             keys = keys >> np.uint64(64 - self.bits) << np.uint64(64 - self.bits)
         distinct, index = np.unique(keys, return_inverse=True)
         if (kind, level) in self:
-            return self[kind, level][index]
+            found = self[kind, level][index]
+            return found - (found & 1 & ~first_places(index, len(distinct), values[0])) if kind == "sequence" else found
         if not len(keys):
             return np.zeros(0, "int64")
         sums = np.stack([np.bincount(index, v, len(distinct)) for v in values]).astype("int64")
@@ -128,17 +144,18 @@ def walk(tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray, known: Ques
     seen = known.ask("sequence", 1, longer[at], learn[at]) if depth else None
     if counts is None:
         return None
+    counts = counts >> 1
     alone = (counts + 1) / (known.total + known.distinct + 1)
     likely, context_count = alone.copy(), after(counts)
     for level in range(1, depth + 1):
         if seen is None:
             return None
-        count = np.zeros(len(tokens))
-        count[at] = seen
+        count, fresh = np.zeros(len(tokens), "int64"), np.zeros(len(tokens), bool)
+        count[at], fresh[at] = seen >> 1, seen & 1
         at = at[context_count[at] >= least]
         own, parent = np.maximum(count[at], 1), likely[at]
         gain = np.where(own > 1, np.log(np.maximum(own - 1, 1) / parent), 0)
-        values = np.ones(len(at)), own == 1, np.rint(UNIT / own), np.rint(gain * (1 << 16))
+        values = np.ones(len(at)), own == 1, fresh[at], np.rint(UNIT * gain)
         types = known.ask("context", level, context[at], *(v * learn[at] for v in values))
         next_context, next_count = after(longer), after(count)
         next_at = np.flatnonzero((place > level) & (next_count >= least))
@@ -156,7 +173,7 @@ def walk(tokens: np.ndarray, sizes: np.ndarray, learned: np.ndarray, known: Ques
 def added_up(group: pd.DataFrame, divergence: float) -> pd.DataFrame:
     """Of one bucket: the answers for each block, in the order of its keys.
 
-    A sequence gets its count. A context gets the number of different words
+    A sequence gets twice its count, and one more for the first block that learns from it. A context gets the number of different words
     that follow it if it is a state, else 0. The gain of a state is estimated
     as if each word were predicted from all the others: a word that follows
     the context only here counts as unseen.
@@ -164,15 +181,17 @@ def added_up(group: pd.DataFrame, divergence: float) -> pd.DataFrame:
     steps = [unpacked(k, "uint64") for k in group["keys"]]
     keys = np.concatenate([np.cumsum(s, dtype="uint64") for s in steps])
     distinct, index = np.unique(keys, return_inverse=True)
-    sums = [np.bincount(index, np.concatenate([unpacked(v) for v in values]), len(distinct)) for values in zip(*group["sums"])]
+    values = [np.concatenate([unpacked(v) for v in column]) for column in zip(*group["sums"])]
+    sums = [np.bincount(index, v, len(distinct)) for v in values]
     kind, level = group[["kind", "level"]].iloc[0]
     if kind == "sequence":
-        found = sums[0]
+        found = sums[0].astype("int64")
+        answers = 2 * found[index] + first_places(index, len(distinct), values[0])
     else:
-        times, once, types, gain = sums[0], sums[1], np.rint(sums[2] / UNIT), sums[3] / (1 << 16)
+        times, once, types, gain = *sums[:3], sums[3] / UNIT
         total = gain + once * np.log(np.maximum(types, 1)) - times * np.log(np.maximum(times - 1 + types, 1))
-        found = np.where(total > divergence * times, types, 0)
-    answers = [packed(a) for a in np.split(found.astype("int64")[index], np.cumsum([len(s) for s in steps])[:-1])]
+        answers = np.where(total > divergence * times, types, 0).astype("int64")[index]
+    answers = [packed(a) for a in np.split(answers, np.cumsum([len(s) for s in steps])[:-1])]
     single = (kind, level) == ("sequence", 0)
     return group[["block", "kind", "level", "bucket"]].assign(answer=answers, total=int(found.sum()) if single else 0, distinct=int((found > 0).sum()) if single else 0)
 
@@ -228,17 +247,21 @@ def score_texts(
     size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     buckets = -(-size // (block_bytes * BLOCKS_A_BUCKET)) or 1
     bits = min(64, size.bit_length() + SPARE_BITS)
-    dealt = packed_blocks(own, block_bytes).groupBy("block")
+    blocks = packed_blocks(own, block_bytes)
+
+    def known_to(block: pa.Table) -> Questions:
+        rounds = [pa.Table.from_struct_array(block.column(c).combine_chunks().flatten()) for c in block.column_names if c.startswith("round")]
+        return Questions(bits, pa.concat_tables(rounds).to_pandas() if rounds else None)
 
-    def ask(block: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-        known = Questions(bits, None if answers is None else answers.to_pandas())
+    def ask(block: pa.Table) -> pa.Table:
+        known = known_to(block)
         walk(*read_block(block), known, depth, least)
         columns = list(zip(*known.messages(buckets))) or [()] * 5
         types = [pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.binary())]
         return pa.table([*map(pa.array, columns, types), pa.array([block.column("block")[0].as_py()] * len(columns[0]), pa.int64())], ["kind", "level", "bucket", "keys", "sums", "block"])
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = Questions(bits, answers.to_pandas())
+    def score(block: pa.Table) -> pa.Table:
+        known = known_to(block)
         tokens, sizes, learned = read_block(block)
         counts, *chances = walk(tokens, sizes, learned, known, depth, least)
         starts = np.cumsum(sizes) - sizes
@@ -249,13 +272,13 @@ def score_texts(
 
     question = "kind string, level int, bucket int, keys binary, sums array<binary>, block long"
     answer = "block long, kind string, level int, bucket int, answer binary, total long, distinct long"
-    answers = None
-    for _ in range(depth + 1):
-        asked = dealt.applyInArrow(lambda block: ask(block), question) if answers is None else dealt.cogroup(answers.groupBy("block")).applyInArrow(ask, question)
+    for number in range(depth + 1):
+        asked = blocks.groupBy("block").applyInArrow(ask, question)
         found = asked.groupBy("kind", "level", "bucket").applyInPandas(lambda group: added_up(group, divergence), answer)
-        answers = found if answers is None else answers.unionByName(found)
+        heard = found.groupBy("block").agg(F.collect_list(F.struct("kind", "level", "bucket", "answer", "total", "distinct")).alias(f"round{number}"))
+        blocks = blocks.join(heard, "block", "left")
     result = f"key {own.schema['key'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(score, result).withColumnRenamed("key", key)
+    return blocks.groupBy("block").applyInArrow(score, result).withColumnRenamed("key", key)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
