@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 
 import pytest
 
@@ -53,10 +54,38 @@ def test_best_segmentations_equal_those_of_a_full_search(tokenizers, text):
                 search(end, total + model.character(marked[at])[0])
 
     search(0, 0.0)
-    found = [score for score, _ in model.n_best_of(model.encode(text)[1])]
+    found = next(model.encode([text]))[1]
     assert all(map(math.isclose, found, sorted(totals, reverse=True)[:4])) and len(found) == min(4, len(totals))
 
 
+def unigram_model(path, pieces):
+    """Write a SentencePiece model file of a few pieces and log-probabilities, in the format's wire encoding."""
+    field = lambda number, data: bytes([number << 3 | 2, len(data)]) + data
+    piece = lambda text, score, kind: field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([3 << 3, kind]))
+    special = piece("<unk>", 0, 2) + piece("<s>", 0, 3) + piece("</s>", 0, 3)
+    unigram, normalizer = field(2, bytes([3 << 3, 1])), field(3, field(1, b"identity") + bytes([3 << 3, 1, 4 << 3, 0, 5 << 3, 1]))
+    with open(path, "wb") as f:
+        f.write(special + b"".join(piece(p, s, 1) for p, s in pieces.items()) + unigram + normalizer)
+
+
+def test_segmentations_equal_the_n_best_of_the_library(spark, tmp_folder):
+    import sentencepiece
+
+    path = os.path.join(tmp_folder, "small.model")
+    unigram_model(path, {"▁": -2.5, "a": -2.25, "b": -2.75, "n": -3.125, "an": -3.5, "ban": -5.875, "▁b": -4.0, "ana": -5.0625, "▁ban": -6.5, "na": -4.53125})
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["banana", "ban an banana", "a", "nanana bab", "", "b" * 20_000]
+    encoded = pieces.encode_pieces(documents(spark, texts), path, 5)
+    rows = encoded.select("*", *(pieces.segmentation(r).alias(f"s{r}") for r in range(5))).orderBy("doc_id").collect()
+    for row, text in zip(rows[:4], texts):
+        scores = lambda all_ids: [sum(library.get_score(i) for i in ids) for ids in all_ids]
+        own, wanted = [row[f"s{r}"] for r in range(5) if row[f"s{r}"] is not None], library.nbest_encode(text, nbest_size=5)
+        assert scores(own) == pytest.approx(row.scores, rel=1e-5) and scores(wanted) == pytest.approx(row.scores, rel=1e-5)
+        assert len({tuple(i) for i in own}) == len(own) == len(wanted)
+        assert all(library.decode(ids) == text for ids in own)
+    assert rows[4].ids == [] and rows[4].scores == [0.0] and rows[5].restored
+
+
 #: Made up for the test: the same template as on many sites, with every kind of boilerplate.
 PAGE = """<html><head><title>t</title><style>p{}</style></head><body><header><h1>Site</h1></header><ul class="menu"><li><a>Home</a></ul>
 <div class="cookie-notice">We use cookies</div><div class="story-%d"><h2>Title &amp; more</h2><p>First   <b>par</b>t<br>goes on <p>Second&nbsp;one
