@@ -36,28 +36,30 @@ def text_ngrams(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def descend(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
-    """Weights of a hinge-loss model with rows of length one, by dual coordinate descent; the last is the bias."""
+def descend(rows: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Weights of a hinge-loss model by dual coordinate descent; the last is the bias.
+
+    The vectors are made anew from the n-grams in each pass, as they take much more memory.
+    """
     weights, dual = np.zeros(BUCKETS + 1), np.zeros(len(rows))
     order = np.random.default_rng(0)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[rows[i]] @ values[i] + weights[-1]) - 1
+            values = scaled(rows[i], ratios)
+            slope = signs[i] * (weights[rows[i]] @ values + weights[-1]) - 1
             new = min(max(dual[i] - slope / 2, 0.0), PENALTY)  # a row's squared length, bias included, is 2
             if new != dual[i]:
                 step = (new - dual[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 weights[-1] += step
                 dual[i] = new
     return weights
 
 
-def scaled(rows: list[np.ndarray], ratios: np.ndarray) -> list[np.ndarray]:
-    out = []
-    for row in rows:
-        value = ratios[row]
-        out.append(value / max(np.sqrt(value @ value), 1e-12))
-    return out
+def scaled(row: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The vector of a text with length one."""
+    values = ratios[row]
+    return values / max(np.sqrt(values @ values), 1e-12)
 
 
 def calibrate(margins: np.ndarray, y: np.ndarray, importance: np.ndarray) -> tuple[float, float]:
@@ -80,19 +82,19 @@ def fit_quality(texts: list[str], y: np.ndarray, shares: dict[int, float]) -> di
     rows = text_ngrams(texts)
     counts = np.stack([np.bincount(np.concatenate([r for r, c in zip(rows, y) if c == label]), minlength=BUCKETS) for label in (0, 1)]) + SMOOTHING
     ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    values, signs = scaled(rows, ratios), np.where(y == 1, 1.0, -1.0)
+    signs = np.where(y == 1, 1.0, -1.0)
     apart = np.arange(len(rows)) % CALIBRATION == 0
     tested, fitted = np.flatnonzero(apart), np.flatnonzero(~apart)
-    trial = descend([rows[i] for i in fitted], [values[i] for i in fitted], signs[fitted])
-    margins = np.array([trial[rows[i]] @ values[i] + trial[-1] for i in tested])
+    trial = descend([rows[i] for i in fitted], ratios, signs[fitted])
+    margins = np.array([trial[rows[i]] @ scaled(rows[i], ratios) + trial[-1] for i in tested])
     importance = np.array([shares[int(c)] / (y == c).mean() for c in y[tested]])
     slope, offset = calibrate(margins, y[tested], importance)
-    return {"ratios": ratios.astype("float32"), "weights": descend(rows, values, signs), "slope": slope, "offset": offset}
+    return {"ratios": ratios.astype("float32"), "weights": descend(rows, ratios, signs), "slope": slope, "offset": offset}
 
 
 def quality_scores(texts: list[str], model: dict) -> np.ndarray:
-    rows = text_ngrams(texts)
-    margins = [model["weights"][r] @ v + model["weights"][-1] for r, v in zip(rows, scaled(rows, model["ratios"].astype("float64")))]
+    ratios, weights = model["ratios"].astype("float64"), model["weights"]
+    margins = [weights[r] @ scaled(r, ratios) + weights[-1] for r in text_ngrams(texts)]
     return sigmoid(model["slope"] * np.array(margins) + model["offset"])
 
 

@@ -21,7 +21,7 @@ phrase occurs. Here it is done with bounded tasks:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,9 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm.common import read_table, whole_text
+from stockcast.session import ship_package
 
 #: About how many bytes of text a task handles at a time.
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 2_000_000
+#: The strings of so many positions are hashed at once.
+PART_BYTES = 1 << 18
 #: A trigger with so many phrases has its strings dealt out one by one.
 HOT_PHRASES = 10_000
 #: Multiplier of the rolling hash (modulo 2**64), an odd number without pattern.
@@ -75,6 +78,14 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def in_parts(data: np.ndarray, size: int, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Apply a function of each string of ``size`` bytes to a part of the data at a time, as it needs many times their memory."""
+    out = np.empty(len(data) - size + 1, "uint64")
+    for start in range(0, len(out), PART_BYTES):
+        out[start : start + PART_BYTES] = work(data[start : start + PART_BYTES + size - 1])
+    return out
+
+
 def string_positions(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The positions of ``counts`` consecutive strings from each start."""
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
@@ -98,7 +109,7 @@ class Block:
             self.docs = self.starts
             return
         gram = max(1, size // 2 - 1)
-        low = sliding_minimum(rolling_hash(self.data, gram), size - gram + 1)
+        low = in_parts(self.data, size, lambda part: sliding_minimum(rolling_hash(part, gram), size - gram + 1))
         fits = np.ones(len(low), bool)  # strings that end within their document
         for end in self.ends[:-1].tolist():
             fits[max(0, end - size + 1) : end] = False
@@ -203,9 +214,10 @@ def smallest_of_equal(data: np.ndarray, at: np.ndarray, values: np.ndarray, size
     Strings whose hash is unique keep their value; the others are put in the
     order of a suffix array, in which equal ones are neighbours.
     """
-    hashes = rolling_hash(data, size)[at]
+    hashes = in_parts(data, size, lambda part: rolling_hash(part, size))[at]
     order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
     found = order[np.append(same, False) | np.append(False, same)]
     if len(found):
         offsets = [*range(0, size - 7, 8), size - 8] if size >= 8 else range(size)
@@ -267,8 +279,18 @@ def find_owners(group: pd.DataFrame, size: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["block", "runs"])
 
 
-def cut_repeats(block: Block, runs: pd.DataFrame) -> pd.DataFrame:
-    """The block's documents with the spans to remove and the bytes that stay."""
+def whole_characters(kept: bytes, spans: list[dict]) -> str:
+    """The kept bytes as text, without the parts of characters that the removed spans left at their edges."""
+    parts, at, removed = [], 0, 0
+    for span in spans:
+        parts.append(kept[at : span["start"] - removed])
+        at = span["start"] - removed
+        removed += span["stop"] - span["start"]
+    return "".join(p.decode("utf-8", "ignore") for p in [*parts, kept[at:]])
+
+
+def cut_repeats(block: Block, runs: pd.DataFrame, as_text: bool) -> pd.DataFrame:
+    """The block's documents with the spans to remove and what stays."""
     owner = np.full(len(block.data), LAST)
     for start, length, first in np.concatenate([np.frombuffer(r, RUN) for r in runs["runs"]]).tolist() if len(runs) else ():
         owner[start : start + length] = first
@@ -286,24 +308,28 @@ def cut_repeats(block: Block, runs: pd.DataFrame) -> pd.DataFrame:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype("int8")))
         spans.append([{"start": a, "stop": b} for a, b in edges.reshape(-1, 2).tolist()])
         kept.append(block.data[start:end][~own].tobytes())
-    out = block.rows.drop(columns=["block", "id", "text"])
-    return out.assign(n_bytes=block.lengths, spans=spans, kept=kept)
+    out = block.rows[["row"]].assign(n_bytes=block.lengths, spans=spans)
+    return out.assign(kept=[whole_characters(k, s) for k, s in zip(kept, spans)] if as_text else kept)
 
 
-def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES, hot: int = HOT_PHRASES) -> DataFrame:
-    """Per row: its columns but for the text, ``n_bytes``, ``spans`` to remove and the bytes ``kept``.
+def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: str = "text", as_text: bool = False, block_bytes: int = BLOCK_BYTES, hot: int = HOT_PHRASES) -> DataFrame:
+    """Per row: its columns but for the text, ``n_bytes``, ``spans`` to remove and what is ``kept``.
 
     Removed is every byte covered by a ``size``-byte string that also starts in
     a document with a smaller key; texts are compared as UTF-8 and as they came
-    in, not as they are left. A span has the offsets ``start`` and ``stop``. A
-    null text counts as empty. Rows that share a key don't take from each
-    other; a null key counts as the largest.
+    in, not as they are left. A span has the offsets ``start`` and ``stop``.
+    ``kept`` has bytes, or with ``as_text`` a text, without what is left of
+    characters that were cut in half. A null text counts as empty. Rows that
+    share a key don't take from each other; a null key counts as the largest.
+    Columns called like one of the results are left out. A text is never split:
+    the task that holds it needs about 50 times its size in memory.
     """
-    carried = [c for c in docs.columns if c != text]
+    ship_package(docs.sparkSession)
+    carried = [c for c in docs.columns if c not in (text, "n_bytes", "spans", "kept")]
     row = F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row")
     own = docs.select(row, F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("id"), whole_text(text).alias("text"))
     blocks = max(1, -(-(own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
-    dealt = own.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("block")
+    dealt = own.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).groupBy("block")
 
     def triggers(texts: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame(send_triggers(Block(texts, size), blocks), columns=["bucket", "sent", "counts"])
@@ -317,31 +343,11 @@ def remove_repeats(docs: DataFrame, size: int = 50, key: str = "doc_id", text: s
     shared = sent.groupBy("bucket").applyInPandas(lambda group: shared_triggers(group, hot), "block int, bucket int, shared binary, hot binary")
     pieces = dealt.cogroup(shared.groupBy("block")).applyInPandas(phrases, "bucket int, text binary, lengths binary, starts binary, ids binary, block int")
     owners = pieces.groupBy("bucket").applyInPandas(lambda group: find_owners(group, size), "block int, runs binary")
-    result = f"row {own.schema['row'].dataType.simpleString()}, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary"
-    cut = dealt.cogroup(owners.groupBy("block")).applyInPandas(lambda texts, runs: cut_repeats(Block(texts, size), runs), result)
+    result = f"row {own.schema['row'].dataType.simpleString()}, n_bytes long, spans array<struct<start:int,stop:int>>, kept {'string' if as_text else 'binary'}"
+    cut = dealt.cogroup(owners.groupBy("block")).applyInPandas(lambda texts, runs: cut_repeats(Block(texts, size), runs, as_text), result)
     return cut.select("row.*", "n_bytes", "spans", "kept")
 
 
-def whole_characters(kept: bytes, starts: list[int], stops: list[int]) -> str:
-    """The kept bytes as text, without the parts of characters that the removed spans left at their edges."""
-    parts, at, removed = [], 0, 0
-    for start, stop in zip(starts, stops):
-        parts.append(kept[at : start - removed])
-        at = start - removed
-        removed += stop - start
-    return "".join(bytes(p).decode("utf-8", "ignore") for p in [*parts, kept[at:]])
-
-
-def text_left():
-    """A column with the text that ``remove_repeats`` leaves."""
-
-    @F.pandas_udf("string")
-    def left(kept: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
-        return pd.Series([whole_characters(k, a.tolist(), b.tolist()) for k, a, b in zip(kept, starts, stops)], dtype="object")
-
-    return left("kept", "spans.start", "spans.stop")
-
-
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exact removal of repeated passages takes from each document, and a digest of what stays."""
     cut = remove_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))

@@ -74,6 +74,42 @@ def test_mix_meets_its_targets_without_repeating_a_text_too_often(spark):
     assert abs(targets["c"] / targets["a"] - 3) < 1e-9 and abs(sum(targets.values()) - sum(sizes.values())) < 1e-6
 
 
+def test_targets_equal_those_of_filling_up_step_by_step(spark):
+    rng = random.Random(1)
+    sizes = {name: rng.choice([0, 1, 5, 40, 300]) for name in "zyxwvutsrq"} | {None: 17}
+    rows = [(name, size) for name, total in sizes.items() for size in (total // 2, total - total // 2)]
+    found = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+    names = [*sorted(n for n in sizes if n), None]
+    weights, targets, left = {n: i % 3 + 1 for i, n in enumerate(names)}, {}, sum(sizes.values())
+    while weights:  # those that would get too much stop at three times their size, until none would
+        share = left / sum(weights.values())
+        full = [n for n, w in weights.items() if share * w > 3 * sizes[n]]
+        for n in full or list(weights):
+            targets[n] = 3 * sizes[n] if full else share * weights[n]
+            left -= targets[n]
+            del weights[n]
+    assert found == pytest.approx(targets)
+
+
+def test_every_stretch_of_the_mix_has_the_sources_in_their_shares(spark):
+    targets = {0: 5000.0, 1: 10000.0, 2: 15000.0, 3: 3000.0}
+    sources = spark.createDataFrame(list(targets.items()), "place long, target double")
+    order = [r.place for r in mixing.slot_schedule(sources, 10).orderBy("slot").collect()]
+    for start in range(0, len(order) - 100, 50):
+        stretch = order[start : start + 100]
+        assert all(abs(stretch.count(p) - 100 * t / 33000) <= 4 for p, t in targets.items())
+
+
+def test_documents_stand_where_the_schedule_puts_them(spark):
+    rows = [(i, "w " * 10, "ab"[i % 2]) for i in range(100)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=10).collect()
+    slots = {r.slot: "ab"[r.doc_id % 2] for r in found if r.taken}
+    schedule = mixing.slot_schedule(spark.createDataFrame([(0, 1000 / 3), (1, 2000 / 3)], "place long, target double"), 10)
+    places = {r.slot: "ab"[r.place] for r in schedule.collect()}
+    assert all((r.slot is None) == (r.taken == 0) for r in found) and len(slots) > 80
+    assert all(places[slot] == source for slot, source in slots.items())
+
+
 def test_repeated_text_has_as_many_words_as_taken(spark):
     row = spark.createDataFrame([(" a b c ", 3, 7), ("a b", 2, 1)], "text string, size long, taken long").select(mixing.repeat_text("text", "size", "taken").alias("text")).collect()
     assert [r.text.split() for r in row] == [["a", "b", "c", "a", "b", "c", "a"], ["a"]]
