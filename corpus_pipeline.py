@@ -15,7 +15,7 @@ from stockcast.llm.common import read_table
 from stockcast.llm.mixing import mix_sources, repeat_text
 from stockcast.llm.pieces import default_model, encode_pieces
 from stockcast.llm.quality import GOOD, quality_score
-from stockcast.llm.repeats import remove_repeats, text_left
+from stockcast.llm.repeats import remove_repeats
 from stockcast.llm.simhash import near_duplicates
 from stockcast.session import scratch_path
 
@@ -23,7 +23,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of poor quality."""
+    """Drop documents of poor quality. A null or empty text has the score of a text without n-grams, and is kept or dropped by it."""
     labels = read_table(spark, sf_dir, "labels", "doc_id", "quality")
     return docs.where(quality_score(docs, labels) >= GOOD).select(*COLUMNS)
 
@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Passages are cut by bytes; what is left of a character cut in half goes too.
     """
-    cut = remove_repeats(docs.select(*COLUMNS)).withColumn("text", text_left())
+    cut = remove_repeats(docs.select(*COLUMNS), as_text=True).withColumnRenamed("kept", "text")
     return cut.where("n_bytes = 0 or text != ''").withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
@@ -53,17 +53,19 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The text at which a source reaches its target is taken whole or not at all,
     whichever is nearer to the target. Rows that repeat id, source and text
     share evenly what the mix takes of them. Texts without words are left out.
+    The documents lie in the order of the mix.
     """
     alike = F.struct("doc_id", "source", F.xxhash64("text"))  # equal even where a field is null
     known = docs.select(*COLUMNS, alike.alias("row"))
     copies = F.round(F.try_divide(F.avg("taken"), F.max("size"))).cast("long")
-    taken = mix_sources(known, key="row").groupBy("row").agg(F.max("size").alias("size"), (copies * F.max("size")).alias("taken"))
-    mixed = known.join(taken.where("taken > 0"), "row").withColumn("text", repeat_text("text", "size", "taken"))
+    taken = mix_sources(known, key="row").groupBy("row").agg(F.max("size").alias("size"), (copies * F.max("size")).alias("taken"), F.min("slot").alias("slot"))
+    mixed = known.join(taken.where("taken > 0"), "row").repartitionByRange("slot").sortWithinPartitions("slot")
+    mixed = mixed.withColumn("text", repeat_text("text", "size", "taken"))
     return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into piece ids."""
+    """Turn each text into piece ids; a null or empty text has none."""
     return encode_pieces(docs, default_model())
 
 
