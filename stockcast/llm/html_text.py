@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.llm.common import read_table, whole_text
+from stockcast.session import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that run within a line; all others end a block of text.
@@ -28,7 +29,7 @@ INLINE = {
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
-NEVER_TEXT = {"button", "datalist", "dialog", "form", "head", "iframe", "math", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
+NEVER_TEXT = {"button", "datalist", "dialog", "head", "iframe", "label", "legend", "math", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
 AROUND = {"aside", "footer", "header", "menu", "nav"}
 #: A start tag that ends an open element of the named kinds, up to the next container of such elements.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -44,6 +45,10 @@ NEVER_ARTICLE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus",
     "gdpr", "navbar", "newsletter", "pagination", "popup", "replies", "respond", "sharing", "sponsored", "subscribe",
 }
+#: Class names that begin so say what stands beside an element, as in has-sidebar.
+BESIDE = {"has", "no", "show", "with", "without"}
+#: An element that holds so large a part of a page's running text is a frame around the page, whatever it is called.
+FRAME = 0.8
 #: The pages of a host are dealt to so many tasks, as one host may have a large part of all pages.
 HOST_SHARES = 32
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,6 +73,7 @@ class Page(HTMLParser):
         self.links: list[int] = []  # characters of link text in each block
         self.inners: list[Container] = []  # innermost container of each block
         self.headlines: list[int] = []
+        self.unlikely: list[tuple[int, int, bool]] = []  # forms and the like: first block, the one after the last, whether a headline saves it
         self.words: list[str] = []
         self.linked = 0
         self.skipped = 0
@@ -82,6 +88,7 @@ class Page(HTMLParser):
         while self.open:
             self.pop()
         self.containers[0].stop = len(self.blocks)
+        self.drop_unlikely()
         for text, linked, container in zip(self.blocks, self.links, self.inners):
             weight = 1.0
             while container and weight > 0.2:  # half counts for the container around, a quarter for the next
@@ -99,7 +106,17 @@ class Page(HTMLParser):
             self.inners.append(self.inner)
         self.words, self.linked = [], 0
 
+    def drop_unlikely(self) -> None:
+        """Empty the blocks of elements that are hardly the article, unless they hold nearly all the running text or its headline."""
+        running = [len(text) - linked for text, linked in zip(self.blocks, self.links)]
+        most = FRAME * sum(running)
+        for start, stop, saved in self.unlikely:
+            if sum(running[start:stop]) < most and not (saved and any(start <= i < stop for i in self.headlines)):
+                self.blocks[start:stop], self.links[start:stop] = [""] * (stop - start), [0] * (stop - start)
+        self.headlines = [i for i in self.headlines if self.blocks[i]]
+
     def skips(self, tag: str, attrs: dict) -> bool:
+        """Whether an element never belongs to the article."""
         if tag in NEVER_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
         if tag in AROUND:
@@ -107,7 +124,7 @@ class Page(HTMLParser):
         if tag in ("html", "body", "main", "article") and not (tag == "article" and {"comment", "comments"} & self.names(attrs)):
             return False
         marks = self.names(attrs) & ASIDE_WORDS
-        return bool(marks) and (bool(marks & NEVER_ARTICLE_WORDS) or not self.in_article())
+        return bool(marks & NEVER_ARTICLE_WORDS) or (bool(marks) and tag in INLINE and not self.in_article())
 
     def in_article(self) -> bool:
         return any(t in ("article", "main") for t, *_ in self.open)
@@ -123,7 +140,9 @@ class Page(HTMLParser):
 
     @staticmethod
     def names(attrs: dict) -> set[str]:
-        return {w.lower() for k in ("class", "id", "role") for w in NAME_PARTS.findall(attrs.get(k) or "")}
+        """The words in an element's names, but for names that tell what stands beside it."""
+        words = ([w.lower() for w in NAME_PARTS.findall(name)] for k in ("class", "id", "role") for name in (attrs.get(k) or "").split())
+        return {w for own in words if own and own[0] not in BESIDE for w in own}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -139,9 +158,12 @@ class Page(HTMLParser):
         named = dict(attrs)
         skipped = self.skips(tag, named)
         self.skipped += skipped
-        doubtful = None
-        if not self.skipped and tag not in ("article", "main") and self.names(named) & ASIDE_WORDS and self.in_article():
-            doubtful = len(self.blocks), len(self.containers), len(self.words), self.linked
+        doubtful, marks = None, self.names(named) & ASIDE_WORDS
+        if not self.skipped and tag not in ("html", "body", "article", "main") and (marks or tag == "form"):
+            if tag == "form" or not self.in_article():
+                doubtful = len(self.blocks), marks == {"header"} and named.get("class") != "header"  # as in page-header
+            else:
+                doubtful = len(self.blocks), len(self.containers), len(self.words), self.linked
         container = None
         name = ""
         if tag in CONTAINERS or tag == "html":
@@ -172,7 +194,9 @@ class Page(HTMLParser):
         if container:
             container.stop = len(self.blocks)
             self.inner = container.outer
-        if doubtful:
+        if doubtful and len(doubtful) == 2:
+            self.unlikely.append((doubtful[0], len(self.blocks), doubtful[1]))
+        elif doubtful:
             self.drop_links(tag in INLINE, *doubtful)
 
     def handle_endtag(self, tag: str) -> None:
@@ -219,7 +243,7 @@ class Page(HTMLParser):
             chosen = list(dict.fromkeys(c.outer for c in chosen))
             for c in chosen:
                 taken |= self.prose(c.start, c.stop, taken)
-        first = min(taken, default=0)
+        first = min((i for i in taken if self.blocks[i]), default=0)
         above = [i for i in self.headlines if i < first]
         if above and taken.isdisjoint(self.headlines):
             taken |= self.prose(above[-1], first, taken)
@@ -228,11 +252,11 @@ class Page(HTMLParser):
     def text_at(self, path: str | None) -> str:
         """The article around the containers with a path, in page order; around the best own path if there are none."""
         chosen = [c for c in self.containers if c.path == path]
-        if not any(c.stop > c.start for c in chosen):
+        if not any(any(self.blocks[c.start : c.stop]) for c in chosen):
             scores = self.candidates()
             best = max(scores, key=lambda p: (scores[p], p)) if scores else ""
             chosen = [c for c in self.containers if c.path == best]
-        return "\n".join(self.blocks[i] for i in sorted(self.whole_article(chosen)))
+        return "\n".join(self.blocks[i] for i in sorted(self.whole_article(chosen)) if self.blocks[i])
 
 
 def host_of(url: str):
@@ -264,6 +288,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     A null page counts as empty. Pages without a host use their own best
     container. Rows with null or repeated keys are extracted like any other.
     """
+    ship_package(pages.sparkSession)
     own = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host_of(url).alias("host"), whole_text(html).alias("html"))
 
     @F.pandas_udf("string")

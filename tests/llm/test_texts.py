@@ -130,3 +130,19 @@ def test_parts_of_an_article_stay_whatever_they_are_called(spark):
     <div class=advert>Buy</div><p>End</article></body>"""
     found = html_text.extract_text(spark.createDataFrame([(1, "http://h.org/", page)], "page_id long, url string, html string")).first()
     assert found.text == "Title\nText\nOthers did this before\nEnd"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='page has-sidebar'>%s<div class=sidebar>Beside it</div></div>",
+        "<form action='/'><input name=q><label>Search</label><select><option>All</select>%s</form>",
+        "<form>Your address <input name=a></form><div class=widget>%s</div>",
+        "<div class=page-header><h1>Title</h1></div><div class=entry><p>lead</p><p>LONG</p></div><form>Write to us</form>",
+    ],
+)
+def test_names_and_forms_around_a_page_do_not_hide_it(spark, page):
+    long = "long text " * 30 + "end"
+    page = (page if "LONG" in page else page % "<h1>Title</h1><p>lead</p><p>LONG</p>").replace("LONG", long)
+    found = html_text.extract_text(spark.createDataFrame([(1, "http://h.org/", f"<body><nav>Home</nav>{page}</body>")], "page_id long, url string, html string")).first()
+    assert found.text == f"Title\nlead\n{long}"
