@@ -10,6 +10,8 @@ gradient sums over the pre-sorted feature columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 N_TREES = 100
@@ -155,3 +157,19 @@ def fit_predict(
         forest = _fit_block(x_train[sl], y_train[sl], keys[sl], n_trees, lr, depth, lam, mcw, subsample, colsample)
         out.append(forest.predict(x_new[sl]))
     return np.concatenate(out) if out else np.empty((0, x_new.shape[1]))
+
+
+def predict_ahead(x_train: np.ndarray, y_train: np.ndarray, keys, steps: int, next_features: Callable[[slice, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Fit one boosted model per series and predict ``steps`` values in turn.
+
+    ``next_features`` gets a block of series and their predictions so far, and
+    returns the features of the next value, so each prediction can build on the
+    ones before it.
+    """
+    out = np.empty((len(x_train), steps))
+    for i in range(0, len(x_train), BLOCK):
+        block = slice(i, i + BLOCK)
+        forest = _fit_block(x_train[block], y_train[block], keys[block], N_TREES, LEARNING_RATE, MAX_DEPTH, L2, MIN_CHILD_WEIGHT, SUBSAMPLE, COLSAMPLE)
+        for step in range(steps):
+            out[block, step] = forest.predict(next_features(block, out[block, :step])[:, None, :])[:, 0]
+    return out

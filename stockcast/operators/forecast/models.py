@@ -6,7 +6,7 @@ partitioned by ``product_id`` into an explicit number of partitions, so this
 CPU-heavy but byte-small input is spread over every core instead of being
 coalesced, and ``mapInPandas`` fits the models of each Arrow batch with the
 NumPy kernels, vectorised over series of equal length. No series reaches the
-driver and no Python runs outside these two stages.
+driver and no Python runs outside these stages.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators.forecast import arima, boosting, holt_winters
 from stockcast.operators.forecast.baselines import HORIZON, MA_WINDOW, N_TEST, long_enough
-from stockcast.operators.panel import FEATURES
+from stockcast.operators.panel import EWM_SPANS, FEATURES, ROLLING_SIZES
 from stockcast.session import ship_package
 
 HEAVY_MODELS = ("HW", "ARIMA", "XGB")
@@ -26,6 +26,8 @@ SAFETY_RATIO = 0.5
 
 SCORE_SCHEMA = "product_id bigint, model string, mse double"
 REFIT_SCHEMA = "product_id bigint, step int, value double, fallback boolean"
+FORECAST_SCHEMA = "product_id bigint, last_week date, forecast array<double>, model string, mse double, fallback boolean"
+COMPARISON_SCHEMA = "product_id bigint, features string, week date, actual double, predicted double, chosen boolean"
 
 
 def forecast_partitions(spark) -> int:
@@ -44,10 +46,10 @@ def pack_features(features: DataFrame, names=FEATURES) -> DataFrame:
     )
 
 
-def model_inputs(packed: DataFrame, features: DataFrame, n_test: int = N_TEST) -> DataFrame:
-    """Long-enough series with their packed feature rows."""
+def model_inputs(packed: DataFrame, features: DataFrame, n_test: int = N_TEST, names=FEATURES) -> DataFrame:
+    """Long-enough series with their packed feature rows; boosting sees the features of the given ``names``."""
     series = long_enough(packed, n_test).select("product_id", "weeks", "last_week", "sales")
-    return series.join(pack_features(features), "product_id", "left")
+    return series.join(pack_features(features, names), "product_id", "left")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -174,3 +176,89 @@ def refit_models(inputs_with_winner: DataFrame, horizon: int = HORIZON) -> DataF
                 yield refit_batch(pdf, horizon)
 
     return spread(inputs_with_winner).mapInPandas(run, REFIT_SCHEMA)
+
+
+def forecast_batch(pdf: pd.DataFrame, horizon: int, n_test: int) -> pd.DataFrame:
+    """Score all models for each series of one batch, choose the best and refit it on the whole series.
+
+    ``errors`` and ``levels`` hold the holdout errors and whole-series forecasts
+    of the two flat models. The first of equally good models is chosen.
+    """
+    names = np.array(["MA", "EWM", *HEAVY_MODELS])
+    heavy = score_batch(pdf, HEAVY_MODELS, n_test)["mse"].to_numpy().reshape(len(HEAVY_MODELS), -1)
+    errors = np.concatenate([_stack(pdf["errors"]), heavy.T], axis=1)
+    errors = np.where(np.isnan(errors), np.inf, errors)
+    best = errors.argmin(axis=1)
+    values = np.repeat(_stack(pdf["levels"])[np.arange(len(pdf)), np.minimum(best, 1)][:, None], horizon, axis=1)
+    fallback, refit = np.zeros(len(pdf), bool), np.flatnonzero(best > 1)
+    if len(refit):
+        found = refit_batch(pdf.iloc[refit].assign(model=names[best[refit]]), horizon)
+        values[refit] = found["value"].to_numpy().reshape(-1, horizon)
+        fallback[refit] = found["fallback"].to_numpy()[::horizon]
+    chosen = errors[np.arange(len(pdf)), best]
+    return pdf[["product_id", "last_week"]].assign(forecast=list(values), model=names[best], mse=chosen, fallback=fallback)
+
+
+def forecast_series(inputs: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """Per series: the forecast of its best model, in one stage that scores, chooses and refits."""
+    ship_package(inputs.sparkSession)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield forecast_batch(pdf, horizon, n_test)
+
+    return spread(inputs).mapInPandas(run, FORECAST_SCHEMA)
+
+
+def past_means(sales: np.ndarray) -> np.ndarray:
+    """The mean features of the week after each series: exponential means of all its weeks, and means of the last ones."""
+    age = np.arange(sales.shape[1])[::-1]
+    weights = [(1 - 2 / (span + 1)) ** age for span in EWM_SPANS]
+    return np.stack([*(sales @ w / w.sum() for w in weights), *(sales[:, -k:].mean(axis=1) for k in ROLLING_SIZES)], axis=1)
+
+
+def compare_batch(pdf: pd.DataFrame, lists: dict[str, tuple[str, ...]], n_test: int) -> pd.DataFrame:
+    """Holdout predictions of boosted models with each list of features, without knowledge of the holdout weeks.
+
+    Earlier predictions take the place of sales, and the mean of the last known
+    weeks that of customers.
+    """
+    ids = pdf["product_id"].to_numpy()
+    sales = [np.asarray(s, dtype=float) for s in pdf["sales"]]
+    x, y = _feature_block(pdf)
+    frames = []
+    for n, idx in _by_length(len(s) for s in sales):
+        history = _stack([sales[i] for i in idx])
+        known, actual = history[:, :-n_test], history[:, -n_test:]
+        xb, yb = np.stack([x[i] for i in idx])[:, :-n_test], np.stack([y[i] for i in idx])[:, :-n_test]
+        days = pd.to_datetime(pdf["last_week"].iloc[idx]).to_numpy()[:, None] - np.arange(n_test - 1, -1, -1) * np.timedelta64(7, "D")
+        calendar = pd.DatetimeIndex(days.ravel())
+        parts = np.stack([calendar.isocalendar().week.to_numpy(float), calendar.month.to_numpy(float)], axis=1).reshape(len(idx), n_test, 2)
+        customers = xb[:, -MA_WINDOW:, FEATURES.index("customers")].mean(axis=1)
+        predicted = {}
+        for name, chosen in lists.items():
+            columns = [FEATURES.index(c) for c in chosen]
+
+            def next_features(block, so_far):
+                means = past_means(np.concatenate([known[block], so_far], axis=1))
+                return np.concatenate([means, customers[block, None], parts[block, so_far.shape[1]]], axis=1)[:, columns]
+
+            predicted[name] = boosting.predict_ahead(xb[:, :, columns], yb, ids[idx], n_test, next_features)
+        best = np.argmin([_mse(actual, p) for p in predicted.values()], axis=0)
+        for number, (name, values) in enumerate(predicted.items()):
+            own = {"product_id": np.repeat(ids[idx], n_test), "features": name, "week": calendar.date, "actual": actual.ravel(), "predicted": values.ravel()}
+            frames.append(pd.DataFrame(own).assign(chosen=np.repeat(best == number, n_test)))
+    return pd.concat(frames, ignore_index=True)
+
+
+def compare_feature_lists(inputs: DataFrame, lists: dict[str, tuple[str, ...]], n_test: int = N_TEST) -> DataFrame:
+    """One row per series, list of features and holdout week; ``inputs`` has all features."""
+    ship_package(inputs.sparkSession)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield compare_batch(pdf, lists, n_test)
+
+    return spread(inputs).mapInPandas(run, COMPARISON_SCHEMA)

@@ -18,13 +18,20 @@ from stockcast.operators.forecast.baselines import (
     MA_WINDOW,
     N_TEST,
     backtest_scores_baselines,
+    flat_mse,
     horizon_rows,
     long_enough,
     recursive_level,
     tail_mean,
+    test_part,
+    train_part,
 )
+from stockcast.operators.panel import FEATURES
+from stockcast.session import reuse
 
 MODEL_ORDER = ("MA", "EWM", "HW", "ARIMA", "XGB")
+#: Named lists of demand features to choose from for the boosted model.
+FEATURE_LISTS = {"all": FEATURES, "history": FEATURES[:5], "season": (*FEATURES[:5], "iso_week", "month")}
 
 
 def model_priority():
@@ -82,38 +89,24 @@ def backtest_scores(packed: DataFrame, features: DataFrame, n_test: int = N_TEST
     return backtest_scores_baselines(packed, n_test).unionByName(heavy)
 
 
-def refit_winners(packed: DataFrame, inputs: DataFrame, winners: DataFrame, horizon: int, n_test: int) -> DataFrame:
-    """Refit each product's winner: baselines JVM-side, heavy models in the fitting stage.
-
-    Returns ``product_id, week, forecast, model, mse, fallback`` (unrounded).
-    """
-    m = _heavy()
-    series = long_enough(packed, n_test).join(winners, "product_id")
-    light = series.filter(F.col("model").isin("MA", "EWM"))
-    native = horizon_rows(light, baseline_value(), horizon, extra=("model", "mse")).withColumn("fallback", F.lit(False))
-    heavy_winners = winners.filter(~F.col("model").isin("MA", "EWM"))
-    refits = m.refit_models(inputs.join(heavy_winners, "product_id"), horizon)
-    heavy = refits.join(heavy_winners, "product_id").join(inputs.select("product_id", "last_week"), "product_id").select(
-        "product_id",
-        F.date_add("last_week", F.col("step") * 7).alias("week"),
-        F.col("value").alias("forecast"),
-        "model",
-        "mse",
-        "fallback",
-    )
-    return native.select("product_id", "week", "forecast", "model", "mse", "fallback").unionByName(heavy)
+def fitted_series(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+    """Per product, the forecast of its winner: the flat models are scored by Spark, all others and the choice in one fitting stage."""
+    sales, weeks = F.col("sales"), F.col("weeks")
+    train, test = train_part(sales, weeks, n_test), test_part(sales, n_test)
+    flat = lambda values: (tail_mean(values, MA_WINDOW), recursive_level(values, EWM_SPAN))
+    inputs = _heavy().model_inputs(packed, features, n_test)
+    inputs = inputs.withColumns({"errors": F.array(*(flat_mse(test, level) for level in flat(train))), "levels": F.array(*flat(sales))})
+    return _heavy().forecast_series(inputs, horizon, n_test)
 
 
 def five_model_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
     """Unrounded winner forecasts with the fallback flag, shared by the forecast, selection and chart jobs.
 
-    The fitting inputs and the winners are kept, so every model is scored once.
+    They are kept, so that a later sort or a second use doesn't fit the models again.
     """
-    from stockcast.session import reuse
-
-    inputs = reuse(_heavy().model_inputs(packed, features, n_test))
-    winners = reuse(best_model(backtest_scores(packed, features, n_test, inputs=inputs)))
-    return refit_winners(packed, inputs, winners, horizon, n_test)
+    fitted = reuse(fitted_series(packed, features, horizon, n_test))
+    steps = fitted.select("product_id", "last_week", "model", "mse", "fallback", F.posexplode("forecast").alias("step", "forecast"))
+    return steps.select("product_id", F.date_add("last_week", (F.col("step") + 1) * 7).alias("week"), "forecast", "model", "mse", "fallback")
 
 
 def demand_forecast(packed: DataFrame, features: DataFrame, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
@@ -127,17 +120,27 @@ def model_selection(packed: DataFrame, features: DataFrame, horizon: int = HORIZ
     return fc.groupBy("product_id").agg(F.first("model").alias("model"), F.first("mse").alias("mse"), F.max("fallback").alias("fallback"))
 
 
-def forecast_single_model(packed: DataFrame, features: DataFrame, model: str, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
+def forecast_single_model(packed: DataFrame, features: DataFrame, model: str, horizon: int = HORIZON, n_test: int = N_TEST, names=FEATURES) -> DataFrame:
     """Unrounded whole-series forecast of one heavy model for every long-enough product.
 
-    A failed fit falls back to the moving average and is flagged.
+    The boosted model uses the features of the given ``names``. A failed fit falls back to the moving average and is flagged.
     """
     m = _heavy()
-    inputs = m.model_inputs(packed, features, n_test).withColumn("model", F.lit(model))
+    inputs = m.model_inputs(packed, features, n_test, names).withColumn("model", F.lit(model))
     refits = m.refit_models(inputs, horizon).join(packed.select("product_id", "last_week"), "product_id")
     return refits.select("product_id", F.date_add("last_week", F.col("step") * 7).alias("week"), F.col("value").alias("forecast"), "fallback")
 
 
+def compare_features(packed: DataFrame, features: DataFrame, lists: dict[str, tuple[str, ...]] = FEATURE_LISTS, n_test: int = N_TEST) -> DataFrame:
+    """Holdout predictions of boosted models with different lists of features, and which list is best for each product.
+
+    The models learn from the weeks before the holdout alone, and predict its
+    weeks in turn from their own predictions. ``chosen`` marks the list with the
+    lowest mean squared error, the first of equally good ones.
+    """
+    return _heavy().compare_feature_lists(_heavy().model_inputs(packed, features, n_test), lists, n_test)
+
+
 def first_products(packed: DataFrame, rows: int = 5, horizon: int = HORIZON, n_test: int = N_TEST) -> DataFrame:
     """The packed series of the first products, as many as ``rows`` forecast rows come from."""
     return long_enough(packed, n_test).orderBy("product_id").limit(-(-rows // horizon))

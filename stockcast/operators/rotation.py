@@ -80,12 +80,13 @@ def with_class(activity: DataFrame, weeks: int = ROTATION_WEEKS) -> DataFrame:
 
 
 def classify_rotation(weekly: DataFrame, weeks: int = ROTATION_WEEKS, as_of=None) -> DataFrame:
-    """Class A/B/C/D of every product with a weekly row in the recent window.
+    """Class A/B/C/D of every product with a weekly row in the recent window, the only weeks that are read.
 
     ``as_of`` (a Monday) classifies as things stood then: only weeks up to it
     count and the window ends at it.
     """
-    act = product_activity(weekly, weeks, as_of).filter(F.col("active_weeks") > 0)
+    anchor = latest_week(weekly) if as_of is None else as_of_date(as_of)
+    act = product_activity(trailing_weeks(weekly, weeks, anchor), weeks, anchor)
     return with_class(act, weeks).select("product_id", "active_weeks", "total_sales", "weekly_avg", "cls")
 
 

@@ -12,19 +12,23 @@ from stockcast.operators.rotation import classify_rotation
 from stockcast.operators.sales import order_lines, weekly_sales
 from stockcast.session import reuse
 from stockcast.sources.tables import read_inventory, read_movements, read_products
+from stockcast.sources.weekly_table import read_weekly_table
 
 
 class Inputs:
     """Lazily derived tables of one data folder; every property is a lazy DataFrame.
 
     ``year`` selects the week bucket ("iso", or "calendar" for the old reports).
+    With ``weekly_table`` weekly sales come from that stored table, and neither
+    movements nor weeks outside a report's window are read for them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, year: str = "iso", fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, year: str = "iso", fmt: str = "parquet", weekly_table: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.year = year
         self.fmt = fmt
+        self.weekly_table = weekly_table
 
     @cached_property
     def products(self) -> DataFrame:
@@ -49,6 +53,8 @@ class Inputs:
     @cached_property
     def weekly(self) -> DataFrame:
         """Weekly sales with the number of order lines, kept: every report and subquery of a job reads them."""
+        if self.weekly_table:
+            return read_weekly_table(self.spark, self.weekly_table).select("product_id", "week", "sales", "customers", "lines")
         return reuse(weekly_sales(self.lines, self.year, count_lines=True))
 
     @cached_property

@@ -2,7 +2,8 @@
 
 ``data_dir`` holds ``products``, ``movements`` and ``inventory`` as Parquet.
 Jobs return lazy DataFrames; the caller decides whether to write, count or
-collect them.
+collect them. Those with a ``weekly_table`` can take weekly sales from the
+table that ``store_weekly_table`` wrote instead of deriving them from movements.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.operators import approx, cleaning, ranking, rebalancing, replenishment, rotation, sales, stock
+from stockcast.operators import approx, cleaning, customers, ranking, rebalancing, replenishment, rotation, sales, stock
 from stockcast.operators import panel as panel_ops
 from stockcast.operators.forecast import accuracy, baselines, chart, selection
 from stockcast.plans.inputs import Inputs
 from stockcast.sources.reports import write_quarantine, write_report
 from stockcast.sources.tables import read_forecasts
+from stockcast.sources.weekly_table import read_weekly_table, write_weekly_table
 
 # Past Monday used by the as-of classification job unless another is given.
 DEFAULT_AS_OF = "2026-05-04"
@@ -83,6 +85,28 @@ def weekly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).weekly.drop("lines")
 
 
+def store_weekly_table(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Write weekly sales with their customer sketches, a folder for each week, and return the path.
+
+    The path must not exist yet; by default it is a fresh one under the shared checkpoint folder.
+    """
+    from stockcast.session import scratch_path
+
+    path = path or scratch_path(spark, "weekly")
+    write_weekly_table(customers.weekly_summary(Inputs(spark, data_dir).lines), path)
+    return path
+
+
+def customer_reach_trend_job(spark: SparkSession, data_dir: str, weekly_table: str | None = None) -> DataFrame:
+    """Distinct customers of each product over the 25 weeks up to each recent week, from the stored weekly table."""
+    return customers.customer_reach(read_weekly_table(spark, weekly_table or store_weekly_table(spark, data_dir)))
+
+
+def lapsed_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular customers of a product who have been silent for longer than ever before."""
+    return customers.lapsed_buyers(Inputs(spark, data_dir).lines)
+
+
 def weekly_sales_calendar_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir, year="calendar").weekly.drop("lines")
 
@@ -91,8 +115,8 @@ def week_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.week_buckets(Inputs(spark, data_dir).movements)
 
 
-def classify_rotation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).rotation
+def classify_rotation_job(spark: SparkSession, data_dir: str, weekly_table: str | None = None) -> DataFrame:
+    return Inputs(spark, data_dir, weekly_table=weekly_table).rotation
 
 
 def classify_rotation_as_of_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -111,8 +135,8 @@ def consolidate_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.consolidate_stock(Inputs(spark, data_dir).inventory)
 
 
-def rotation_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def rotation_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, weekly_table: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir, weekly_table=weekly_table)
     return _published(spark, rotation.rotation_report(i.weekly, i.inventory, i.clean), "rotation", out_dir)
 
 
@@ -127,12 +151,12 @@ def dead_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation.dead_stock(i.weekly, i.inventory)
 
 
-def rotation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rotation.rotation_summary(Inputs(spark, data_dir).rotation)
+def rotation_summary_job(spark: SparkSession, data_dir: str, weekly_table: str | None = None) -> DataFrame:
+    return rotation.rotation_summary(Inputs(spark, data_dir, weekly_table=weekly_table).rotation)
 
 
-def top_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def top_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, weekly_table: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir, weekly_table=weekly_table)
     return _published(spark, ranking.top_sales(i.weekly, i.clean), "ventas_top", out_dir)
 
 
@@ -163,8 +187,8 @@ def sales_calendar_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.sales_calendar_bounds(i.weekly)
 
 
-def demand_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_ops.unpack_series(Inputs(spark, data_dir).packed)
+def demand_panel_job(spark: SparkSession, data_dir: str, weekly_table: str | None = None) -> DataFrame:
+    return panel_ops.unpack_series(Inputs(spark, data_dir, weekly_table=weekly_table).packed)
 
 
 def packed_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +248,8 @@ def backtest_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.backtest_scores(i.packed, _features(i))
 
 
-def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+def demand_forecast_job(spark: SparkSession, data_dir: str, weekly_table: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir, weekly_table=weekly_table)
     return selection.demand_forecast(i.packed, _features(i))
 
 
@@ -262,6 +286,12 @@ def forecast_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart.forecast_chart(history, selection.demand_forecast(i.packed, _features(i)), i.clean)
 
 
+def boosting_feature_choice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which demand features the boosted model should use per product, by a holdout without later knowledge."""
+    i = Inputs(spark, data_dir)
+    return selection.compare_features(i.packed, _features(i))
+
+
 def forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How past published forecasts turned out, per product and model."""
     return accuracy.forecast_accuracy(read_forecasts(spark, data_dir), Inputs(spark, data_dir).weekly)

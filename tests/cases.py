@@ -1,6 +1,6 @@
 """Jobs paired with their reference SQL."""
 
-from stockcast.operators import cleaning, panel, ranking, rotation, sales, stock
+from stockcast.operators import cleaning, customers, panel, ranking, rotation, sales, stock
 from stockcast.operators.forecast import baselines
 from stockcast.plans import jobs
 
@@ -18,6 +18,7 @@ ORACLE_CASES = {
     "classify_rotation": (jobs.classify_rotation_job, rotation.CLASSIFY_ROTATION_SQL),
     "classify_rotation_as_of": (jobs.classify_rotation_as_of_job, rotation.classify_rotation_as_of_sql(jobs.DEFAULT_AS_OF)),
     "class_transitions": (jobs.class_transitions_job, rotation.class_transitions_sql(jobs.DEFAULT_BEFORE, jobs.DEFAULT_AS_OF)),
+    "lapsed_buyers": (jobs.lapsed_buyers_job, customers.LAPSED_BUYERS_SQL),
     "last_sale": (jobs.last_sale_job, rotation.LAST_SALE_SQL),
     "consolidate_stock": (jobs.consolidate_stock_job, rotation.CONSOLIDATE_STOCK_SQL),
     "rotation_report": (jobs.rotation_report_job, rotation.ROTATION_REPORT_SQL),

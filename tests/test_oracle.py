@@ -17,6 +17,7 @@ NULL_SENSITIVE = (
     "clean_products",
     "product_rejects",
     "duplicate_product_ids",
+    "lapsed_buyers",
     "order_lines",
     "movement_rejects",
     "duplicate_movements",
