@@ -32,7 +32,7 @@ DEPTH, LEAST = 2, 20
 #: A state must make what follows it more likely by so many nats a word than the shorter context does.
 DIVERGENCE = 0.01
 #: Bytes of text in a block. A bucket adds up what about so many blocks send.
-BLOCK_BYTES, BLOCKS_A_BUCKET = 4_000_000, 4
+BLOCK_BYTES, BLOCKS_A_BUCKET = 3_000_000, 2
 #: Hashes of longer sequences have so many bits more than the size of all texts, so that less than one in ten thousand is taken for another.
 SPARE_BITS = 12
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -247,7 +247,7 @@ def score_texts(
     size = own.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     buckets = -(-size // (block_bytes * BLOCKS_A_BUCKET)) or 1
     bits = min(64, size.bit_length() + SPARE_BITS)
-    blocks = packed_blocks(own, block_bytes)
+    blocks = packed_blocks(own, block_bytes).repartition("block")  # once, for all rounds
 
     def known_to(block: pa.Table) -> Questions:
         rounds = [pa.Table.from_struct_array(block.column(c).combine_chunks().flatten()) for c in block.column_names if c.startswith("round")]
