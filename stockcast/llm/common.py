@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,10 @@ def slices(texts: list, max_chars: int = 1 << 22) -> Iterator[slice]:
             start, before = i, total - len(texts[i])
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps Python workers, and what they hold, for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+        trim(0)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockcast.llm.common import slices, whole_text
+from stockcast.llm.common import release_memory, slices, whole_text
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column | None, per_class: int, key: str, text: str) -> DataFrame:
@@ -36,6 +36,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[str], np.ndarray, dict[in
         rows = pd.concat([pd.DataFrame({"of": [], "text": [], "y": [], "share": []}), *batches]).sort_values(["of", "text", "y"])
         shares = dict(zip(rows["y"], rows["share"]))
         yield pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["y"].to_numpy("int64"), shares))]})
+        del rows
+        release_memory()
 
     fitted = sample.repartition(1).mapInPandas(run, "model binary").first()
     return pickle.loads(fitted["model"]) if fitted else fit([], np.zeros(0, "int64"), {})  # no task runs without rows

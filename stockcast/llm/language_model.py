@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm.common import held_out, read_table, slices, whole_text
+from stockcast.llm.common import held_out, read_table, release_memory, slices, whole_text
 from stockcast.session import ship_package
 
 #: Words in the longest context, and how often a context must occur to be tested.
@@ -178,6 +178,7 @@ def added_up(group: pd.DataFrame, divergence: float) -> pd.DataFrame:
     as if each word were predicted from all the others: a word that follows
     the context only here counts as unseen.
     """
+    release_memory()
     steps = [unpacked(k, "uint64") for k in group["keys"]]
     keys = np.concatenate([np.cumsum(s, dtype="uint64") for s in steps])
     distinct, index = np.unique(keys, return_inverse=True)
@@ -200,7 +201,7 @@ def packed_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Rows of ``key``, ``text`` (bytes) and ``learn`` packed into blocks, each a row with its texts compressed together."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = 0
+        number, codec = 0, pa.Codec("zstd", compression_level=6)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in slices(texts, block_bytes):
@@ -210,7 +211,7 @@ def packed_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
                     "sizes": [sizes.tobytes()],
                     "learn": [np.array(batch.column("learn")[part].to_pylist(), "bool").tobytes()],
-                    "texts": [pa.compress(b"".join(texts[part]), "zstd", asbytes=True)],
+                    "texts": [codec.compress(b"".join(texts[part]), asbytes=True)],
                 })
                 number += 1
 
@@ -254,6 +255,7 @@ def score_texts(
         return Questions(bits, pa.concat_tables(rounds).to_pandas() if rounds else None)
 
     def ask(block: pa.Table) -> pa.Table:
+        release_memory()
         known = known_to(block)
         walk(*read_block(block), known, depth, least)
         columns = list(zip(*known.messages(buckets))) or [()] * 5
@@ -261,6 +263,7 @@ def score_texts(
         return pa.table([*map(pa.array, columns, types), pa.array([block.column("block")[0].as_py()] * len(columns[0]), pa.int64())], ["kind", "level", "bucket", "keys", "sums", "block"])
 
     def score(block: pa.Table) -> pa.Table:
+        release_memory()
         known = known_to(block)
         tokens, sizes, learned = read_block(block)
         counts, *chances = walk(tokens, sizes, learned, known, depth, least)

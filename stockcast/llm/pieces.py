@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm.common import read_table, slices, whole_text
+from stockcast.llm.common import read_table, release_memory, slices, whole_text
 from stockcast.session import ship_package
 
 SPACE_MARK = "▁"
@@ -294,6 +294,7 @@ def encode_pieces(docs: DataFrame, model: str, n_best: int = 4, key: str = "doc_
                     pa.array(others, pa.list_(pa.list_(change))), pa.array(restored),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "ids", "n_pieces", "scores", "others", "restored"])
+        release_memory()
 
     rows = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     others = "array<array<struct<at:int,size:int,ids:array<int>>>>"

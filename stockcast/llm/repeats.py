@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.llm.common import read_table, whole_text
+from stockcast.llm.common import read_table, release_memory, whole_text
 from stockcast.session import ship_package
 
 #: About how many bytes of text a task handles at a time.
@@ -95,6 +95,7 @@ class Block:
     """Some documents as one array of bytes, cut into phrases. Documents are in order of their id."""
 
     def __init__(self, texts: pd.DataFrame, size: int):
+        release_memory()
         self.size = size
         self.rows = texts.sort_values("id", kind="stable")
         encoded = [t.encode() for t in self.rows["text"]]
@@ -244,6 +245,7 @@ def first_owners(phrases: list[bytes], owners: np.ndarray, size: int) -> tuple[n
 
 def find_owners(group: pd.DataFrame, size: int) -> pd.DataFrame:
     """Of one bucket: for each block, the runs of strings that an earlier document has than the first in the block."""
+    release_memory()
     dictionary: dict[bytes, int] = {}
     owners: list[int] = []
     parse = []
