@@ -9,7 +9,7 @@ or class has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.weeks import add_weeks, week_start
@@ -33,14 +33,16 @@ def approx_weekly_customers(lines: DataFrame, year: str = "iso", log_registers:
     )
 
 
-def approx_recent_customers(lines: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso", rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_recent_customers(lines: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso", rsd: float = DISTINCT_RSD, last_day: Column | None = None) -> DataFrame:
     """Per product, its order lines in the recent window and the approximate number of distinct buyers.
 
     Unlike the customer-weeks of the sales ranking, a customer counts once
-    however many weeks they bought.
+    however many weeks they bought. ``last_day`` is the latest day of all sales;
+    without it the order lines are read once more to find it.
     """
     dated = lines.withColumn("week", week_start("date", year))
-    recent = dated.filter(F.col("week") >= add_weeks(latest_week(dated), -weeks))
+    last = latest_week(dated) if last_day is None else week_start(last_day, year)
+    recent = dated.filter(F.col("week") >= add_weeks(last, -weeks))
     return recent.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("customers_approx")
     )

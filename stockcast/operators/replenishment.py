@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.operators.cleaning import CLEAN_PRODUCTS_SQL
+from stockcast.operators.forecast.baselines import array_sum
+from stockcast.operators.panel import DEMAND_PANEL_SQL
+
+#: Of so many past periods, stock at the reorder point lasts through all but one.
+PERIODS_SERVED = 20
+
 
 def order_terms(clean: DataFrame) -> DataFrame:
     """One row of supplier, lead time and order multiple per product; the most cautious of several.
@@ -29,7 +36,7 @@ def replenishment_proposal(forecast: DataFrame, clean: DataFrame, inventory: Dat
     stock = inventory.groupBy("product_id").agg((F.sum("on_hand") - F.coalesce(F.sum("reserved_quantity"), F.lit(0.0))).alias("available"))
     lead = F.bround(F.col("weekly_demand") * F.col("sale_delay") / 7, 1)
     missing = F.col("lead_demand") - F.col("available")
-    ordered = F.when(missing <= 0, F.lit(0.0)).otherwise(F.ceil(F.round(missing / F.col("multiple"), 6)) * F.col("multiple"))
+    ordered = F.when(missing <= 0, F.lit(0.0)).otherwise(F.greatest(F.lit(1), F.ceil(F.round(missing / F.col("multiple"), 6))) * F.col("multiple"))
     return (
         demand.join(order_terms(clean), "product_id")
         .join(stock, "product_id", "left")
@@ -37,3 +44,37 @@ def replenishment_proposal(forecast: DataFrame, clean: DataFrame, inventory: Dat
         .withColumn("lead_demand", lead)
         .select("product_id", "vendor_id", "sale_delay", "multiple", "available", "weekly_demand", "lead_demand", ordered.alias("order_qty"))
     )
+
+
+def reorder_points(packed: DataFrame, clean: DataFrame, periods_served: int = PERIODS_SERVED) -> DataFrame:
+    """Per product with a weekly series and a clean catalogue row, the stock level at which to order again.
+
+    An order placed at that level arrives before stock runs out in all but one
+    of ``periods_served`` past periods as long as the lead time. Periods overlap:
+    one starts in each week. ``safety_stock`` is what the level holds beyond the
+    mean demand of a period. Products with a series shorter than the lead time
+    are left out.
+    """
+    lead = clean.groupBy("product_id").agg(F.max("sale_delay").alias("sale_delay")).withColumn("lead_weeks", F.ceil(F.col("sale_delay") / 7).cast("int"))
+    known = packed.join(lead, "product_id").where("lead_weeks <= size(sales)")
+    starts = F.sequence(F.lit(1), F.size("sales") - F.col("lead_weeks") + 1)
+    demands = F.array_sort(F.transform(starts, lambda start: array_sum(F.slice("sales", start, F.col("lead_weeks")))))
+    count = F.size("demands")
+    served = F.ceil(count * (periods_served - 1) / F.lit(periods_served)).cast("int")
+    found = known.withColumn("demands", demands).withColumn("mean_demand", array_sum(F.col("demands")) / count).withColumn("reorder_point", F.get("demands", served - 1))
+    return found.select("product_id", "sale_delay", "lead_weeks", count.cast("long").alias("periods"), "mean_demand", "reorder_point", (F.col("reorder_point") - F.col("mean_demand")).alias("safety_stock"))
+
+
+REORDER_POINTS_SQL = f"""
+WITH lead AS (SELECT product_id, max(sale_delay) AS sale_delay, CAST(ceil(max(sale_delay) / 7) AS INTEGER) AS lead_weeks FROM ({CLEAN_PRODUCTS_SQL}) GROUP BY 1),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY week) AS pos, count(*) OVER (PARTITION BY product_id) AS n
+             FROM ({DEMAND_PANEL_SQL}) JOIN lead USING (product_id)),
+periods AS (SELECT a.product_id, a.sale_delay, a.lead_weeks, a.pos, sum(b.sales) AS demand
+            FROM numbered a JOIN numbered b ON a.product_id = b.product_id AND b.pos BETWEEN a.pos AND a.pos + a.lead_weeks - 1
+            WHERE a.pos + a.lead_weeks - 1 <= a.n GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY demand) AS place, count(*) OVER (PARTITION BY product_id) AS periods FROM periods)
+SELECT product_id, sale_delay, lead_weeks, any_value(periods) AS periods, avg(demand) AS mean_demand,
+       min(demand) FILTER (place * {PERIODS_SERVED} >= periods * {PERIODS_SERVED - 1}) AS reorder_point,
+       min(demand) FILTER (place * {PERIODS_SERVED} >= periods * {PERIODS_SERVED - 1}) - avg(demand) AS safety_stock
+FROM ranked GROUP BY 1, 2, 3
+"""

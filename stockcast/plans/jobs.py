@@ -42,15 +42,16 @@ def _quarantine(spark: SparkSession, df: DataFrame, name: str, quarantine_dir: s
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _published(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+def _published(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, keep: bool = True) -> DataFrame:
     """Write ``df`` as the CSV report ``name`` and return it as computed, in its order.
 
     Without ``out_dir`` the report goes to a fresh folder under the shared
-    checkpoint folder.
+    checkpoint folder. With ``keep=False`` the result is not stored for reuse,
+    as reading the raw table again costs no more.
     """
     from stockcast.session import reuse, scratch_path
 
-    df = reuse(df)
+    df = reuse(df) if keep else df
     write_report(df, os.path.join(out_dir or scratch_path(spark, "reports"), name))
     return df
 
@@ -161,11 +162,11 @@ def top_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def product_parameters_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, ranking.product_parameters(Inputs(spark, data_dir).clean), "productos_params", out_dir)
+    return _published(spark, ranking.product_parameters(Inputs(spark, data_dir).clean), "productos_params", out_dir, keep=False)
 
 
 def warehouse_stock_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _published(spark, stock.warehouse_stock(Inputs(spark, data_dir).inventory), "stock_almacen", out_dir)
+    return _published(spark, stock.warehouse_stock(Inputs(spark, data_dir).inventory), "stock_almacen", out_dir, keep=False)
 
 
 def stock_by_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,13 +328,20 @@ def replenishment_proposal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.replenishment_proposal(selection.demand_forecast(i.packed, _features(i)), i.clean, i.inventory)
 
 
+def reorder_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock level at which to reorder each A/B product, from its past demand over the lead time."""
+    i = Inputs(spark, data_dir)
+    return replenishment.reorder_points(i.packed, i.clean)
+
+
 def approx_weekly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_weekly_customers(Inputs(spark, data_dir).lines)
 
 
 def approx_recent_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return approx.approx_recent_customers(i.lines)
+    usable = i.movements.na.drop(subset=["so", "customer_id", "product_id"])  # a line has the date of its last move
+    return approx.approx_recent_customers(i.lines, last_day=usable.agg(F.max("date")).scalar())
 
 
 def weekly_sales_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs paired with their reference SQL."""
 
-from stockcast.operators import cleaning, customers, panel, ranking, rotation, sales, stock
+from stockcast.operators import cleaning, customers, panel, ranking, replenishment, rotation, sales, stock
 from stockcast.operators.forecast import baselines
 from stockcast.plans import jobs
 
@@ -21,6 +21,7 @@ ORACLE_CASES = {
     "lapsed_buyers": (jobs.lapsed_buyers_job, customers.LAPSED_BUYERS_SQL),
     "last_sale": (jobs.last_sale_job, rotation.LAST_SALE_SQL),
     "consolidate_stock": (jobs.consolidate_stock_job, rotation.CONSOLIDATE_STOCK_SQL),
+    "reorder_points": (jobs.reorder_points_job, replenishment.REORDER_POINTS_SQL),
     "rotation_report": (jobs.rotation_report_job, rotation.ROTATION_REPORT_SQL),
     "rotation_report_legacy": (jobs.rotation_report_legacy_job, rotation.ROTATION_REPORT_LEGACY_SQL),
     "dead_stock": (jobs.dead_stock_job, rotation.DEAD_STOCK_SQL),

@@ -24,6 +24,7 @@ NULL_SENSITIVE = (
     "split_order_lines",
     "weekly_sales",
     "consolidate_stock",
+    "reorder_points",
     "rotation_report",
     "top_sales",
     "warehouse_stock",
