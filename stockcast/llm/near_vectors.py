@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockcast.llm.common import read_table
 from stockcast.llm.components import connected_components
-from stockcast.session import reuse
+from stockcast.session import reuse, ship_package
 
 #: Vectors in a tile, and how many of its rows are multiplied at once.
 TILE, ROWS = 4096, 512
@@ -95,6 +95,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, key: str = "vec_id
     or has components that are null or not finite; only vectors of equal
     length are compared. Rows that repeat a key share the sum of their links.
     """
+    ship_package(vectors.sparkSession)
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     usable = vectors.where(F.col(key).isNotNull() & F.col(label).isNotNull() & sound)
     usable = usable.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.size(vector).alias("length"), F.col(vector).alias("vector"))
