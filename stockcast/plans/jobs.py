@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import approx, cleaning, customers, ranking, rebalancing, replenishment, rotation, sales, stock
 from stockcast.operators import panel as panel_ops
-from stockcast.operators.forecast import accuracy, baselines, chart, selection
+from stockcast.operators.forecast import accuracy, baselines, chart, selection, slow_movers
 from stockcast.plans.inputs import Inputs
 from stockcast.sources.reports import write_quarantine, write_report
 from stockcast.sources.tables import read_forecasts
@@ -25,6 +25,8 @@ from stockcast.sources.weekly_table import read_weekly_table, write_weekly_table
 DEFAULT_AS_OF = "2026-05-04"
 # Earlier Monday the class-transition job compares against (26 weeks before the as-of week).
 DEFAULT_BEFORE = "2025-11-03"
+# Past Monday after which the slow-mover job forecasts unless another is given; its four weeks have sales.
+DEFAULT_SLOW_AS_OF = "2026-10-05"
 # Publication date of the forecast run unless another is given.
 DEFAULT_PUBLISHED = "2026-11-06"
 
@@ -334,6 +336,17 @@ def reorder_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.reorder_points(i.packed, i.clean)
 
 
+def replenishment_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much past demand of each A/B product restocking would have served, at several levels of extra stock."""
+    i = Inputs(spark, data_dir)
+    return replenishment.replenishment_replay(i.packed, i.clean)
+
+
+def slow_mover_forecast_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_SLOW_AS_OF, weekly_table: str | None = None) -> DataFrame:
+    """Expected sales of each C/D product in the four weeks after a Monday, next to what was sold."""
+    return slow_movers.slow_mover_forecast(Inputs(spark, data_dir, weekly_table=weekly_table).weekly, as_of)
+
+
 def approx_weekly_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_weekly_customers(Inputs(spark, data_dir).lines)
 

@@ -22,6 +22,7 @@ ORACLE_CASES = {
     "last_sale": (jobs.last_sale_job, rotation.LAST_SALE_SQL),
     "consolidate_stock": (jobs.consolidate_stock_job, rotation.CONSOLIDATE_STOCK_SQL),
     "reorder_points": (jobs.reorder_points_job, replenishment.REORDER_POINTS_SQL),
+    "replenishment_replay": (jobs.replenishment_replay_job, replenishment.REPLENISHMENT_REPLAY_SQL),
     "rotation_report": (jobs.rotation_report_job, rotation.ROTATION_REPORT_SQL),
     "rotation_report_legacy": (jobs.rotation_report_legacy_job, rotation.ROTATION_REPORT_LEGACY_SQL),
     "dead_stock": (jobs.dead_stock_job, rotation.DEAD_STOCK_SQL),

@@ -25,6 +25,7 @@ NULL_SENSITIVE = (
     "weekly_sales",
     "consolidate_stock",
     "reorder_points",
+    "replenishment_replay",
     "rotation_report",
     "top_sales",
     "warehouse_stock",

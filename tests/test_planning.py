@@ -2,10 +2,13 @@
 
 from datetime import date
 
-from builders import inventory, movements
+import pytest
+
+from builders import inventory, mondays_back, movements
 from stockcast.operators.forecast.accuracy import forecast_accuracy, publish_run
 from stockcast.operators.rebalancing import warehouse_rebalance, warehouse_sales
-from stockcast.operators.replenishment import replenishment_proposal
+from stockcast.operators.forecast.slow_movers import slow_mover_forecast
+from stockcast.operators.replenishment import replenishment_proposal, replenishment_replay
 from stockcast.operators.sales import order_lines
 
 
@@ -69,3 +72,45 @@ def test_stock_is_spread_by_recent_sales(spark):
     stock = inventory(spark, [(1, 1, 10.0, 4.0), (1, 1, 2.0, None), (1, 7, 8.0, 0.0), (1, None, 99.0, 0.0), (2, 1, 3.0, 3.0), (4, 1, 5.0, None)])
     rows = {tuple(r)[:2]: tuple(r)[2:] for r in warehouse_rebalance(warehouse_sales(lines), stock).collect()}
     assert rows == {(1, 1): (8.0, 6.0, 12.0), (1, 2): (0.0, 2.0, 4.0), (1, 3): (0.0, 0.0, 0.0), (1, 7): (8.0, 0.0, 0.0)}
+
+
+def test_replay_receives_serves_and_orders_in_this_order(spark):
+    packed = spark.createDataFrame(
+        [(1, [4.0, 4.0, 4.0, 4.0, 12.0, 0.0, -5.0, 4.0]), (2, [1.0] * 4), (3, [0.0] * 6), (4, [1.0] * 6)], "product_id long, sales array<double>"
+    )
+    clean = spark.createDataFrame([(1, 50, 10.0, 5.0), (2, 9, 7.0, 1.0), (3, 9, 7.0, 1.0)], "product_id long, vendor_id long, sale_delay double, multiple double")
+    rows = {tuple(r)[:2]: tuple(r)[2:] for r in replenishment_replay(packed, clean, covers=(0, 1)).collect()}
+    # Product 1, two weeks of lead time, no extra stock. It starts with 3 * 4 = 12 units.
+    # 12 sold, 0 left, level 18: order 20. Then levels 15, 12 and 12: the 20 on order, later in stock, suffice
+    # until 4 are sold from 20, which leaves 16.
+    assert rows[1, 0] == (16.0, 16.0, 20.0, 0, (0 + 0 + 20 + 16) / 4)
+    assert rows[3, 0] == (0.0, 0.0, 0.0, 0, 0.0)
+    assert set(rows) == {(1, 0), (1, 1), (3, 0), (3, 1)}  # 2 is too short, 4 is not in the catalogue
+
+
+def slow_sales(spark, later):
+    """Products of 60 weeks that sell 8 units every eighth week, each from another week on, and what follows."""
+    weeks = mondays_back("2026-10-05", 60)
+    rows = [(p, week, 8.0, 1) for p in range(40) for n, week in enumerate(weeks) if (n + p) % 8 == 0]
+    rows += [(99, week, 5.0, 1) for week in weeks]  # sells every week, so it is no slow mover
+    return spark.createDataFrame(rows + later, "product_id long, week date, sales double, customers long")
+
+
+def test_slow_movers_are_forecast_from_earlier_sales_alone(spark):
+    later = [(0, date(2026, 10, 12), 1000.0, 1), (77, date(2026, 10, 12), 3.0, 1), (1, date(2026, 11, 2), 7.0, 1)]
+    over = {r.product_id: r for r in slow_mover_forecast(slow_sales(spark, later), "2026-10-05").collect()}
+    running = {r.product_id: r for r in slow_mover_forecast(slow_sales(spark, []), "2026-10-05").collect()}
+    assert set(over) == set(running) == set(range(40))
+    assert all(over[p].forecast == pytest.approx(running[p].forecast) for p in over)
+    assert {p: r.actual for p, r in over.items()} == {p: {0: 1000.0, 1: 7.0}.get(p, 0.0) for p in over}
+    assert all(r.actual is None for r in running.values())
+    # A sale is due for products silent for four to seven weeks, and for no others.
+    due = {p: (59 + p) % 8 >= 4 for p in running}
+    assert all((r.forecast > 4) == due[p] for p, r in running.items())
+
+
+def test_slow_movers_without_history_get_their_own_average(spark):
+    weekly = spark.createDataFrame([(1, date(2026, 10, 5), 50.0, 1), (2, date(2026, 9, 7), -3.0, 1)], "product_id long, week date, sales double, customers long")
+    rows = {r.product_id: r.forecast for r in slow_mover_forecast(weekly, "2026-10-05").collect()}
+    assert rows == {1: 8.0, 2: 0.0}
+    assert slow_mover_forecast(weekly.limit(0), "2026-10-05").count() == 0
