@@ -47,23 +47,33 @@ def build_lexicon(terms: DataFrame, least: float = LEAST_SHARE, most: float = MO
 def fingerprint(rows: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
     """Per row of ``keys``: ``print``, with ``all`` (digest of all terms) and ``digests``, one integer for each subset.
 
-    An integer holds density, number of the subset and 16 bits of digest. The
-    digest combines the hashes of the distinct terms by exclusive or, which
-    gives what hashing them in sorted order gives: equal digests for equal sets.
+    An integer holds density, number of the subset and 16 bits of digest, the
+    hash of the sorted distinct terms that the text has from the subset.
     Term 0 stands for no term; it keeps texts without lexicon terms.
     """
     lexicon = lexicon.unionByName(lexicon.sparkSession.range(1).select(F.col("id").alias("term")))
     if lexicon.count() <= MOST_BROADCAST:
         lexicon = F.broadcast(lexicon)
     keys = [*keys, "all"]
-    chance = F.shiftrightunsigned("term", 8)
-    densities = F.filter(F.sequence(F.lit(0), F.lit(DENSITIES - 1)), lambda d: chance % F.pow(F.lit(4), d).cast("long") == 0)
-    subset = F.when(F.col("term") != 0, (F.col("density") * SUBSETS + F.pmod("term", F.lit(SUBSETS))).cast("int"))
     terms = rows.withColumn("all", F.xxhash64("terms")).select(*keys, F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("term"))
-    kept = terms.join(lexicon, "term").select(*keys, "term", F.explode(densities).alias("density"))
-    digests = kept.groupBy(*keys, subset.alias("subset")).agg(F.bit_xor(F.xxhash64("term")).alias("digest"))
-    number = F.col("subset") * 65536 + F.pmod("digest", F.lit(65536)).cast("int")
-    found = digests.groupBy(*keys).agg(F.array_sort(F.collect_list(number)).alias("digests"))
+    # The last five bits of a term tell its subset. Moved to the front, they sort the terms by subset.
+    turned = F.when(F.col("term") != 0, F.shiftleft("term", 59).bitwiseOR(F.shiftrightunsigned("term", 5)))
+    known = terms.join(lexicon, "term").groupBy(*keys).agg(F.array_sort(F.collect_list(turned)).alias("known"))
+    subset = lambda term: F.shiftrightunsigned(term, 59).cast("int")
+    dense = F.array(*[F.filter("known", lambda term: F.shiftrightunsigned(term, 3) % 4**density == 0) for density in range(DENSITIES)])
+    last = lambda terms: F.filter(F.transform(terms, lambda term, i: F.when(~subset(term).eqNullSafe(subset(F.get(terms, i + 1))), i)), lambda i: i.isNotNull())
+    parts = known.select(*keys, dense.alias("dense")).withColumn("last", F.transform("dense", last))
+
+    def digests(part: Column, density: Column) -> Column:
+        """One integer for each run of terms of the same subset."""
+        def digest(end: Column, i: Column) -> Column:
+            start = F.when(i > 0, F.get(part.last, i - 1) + 1).otherwise(0)
+            hashed = F.xxhash64(F.slice(part.dense, start + 1, end - start + 1))
+            return (density * SUBSETS + subset(F.get(part.dense, end))) * 65536 + F.pmod(hashed, F.lit(65536)).cast("int")
+
+        return F.transform(part.last, digest)
+
+    found = parts.select(*keys, F.flatten(F.transform(F.arrays_zip("dense", "last"), digests)).alias("digests"))
     return found.select(*keys[:-1], F.struct("all", "digests").alias("print"))
 
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,6 +49,31 @@ def test_scores_follow_the_labels_on_held_out_texts(spark, score, label):
     assert sum(tested) >= 0.95 * len(tested)
 
 
+def digests_by_hand(terms, lexicon):
+    """The digests of a set of words: one for each density and subset of which it has a lexicon term."""
+    hashes = [xxhash.xxh64_intdigest(t.encode(), seed=42) for t in terms & lexicon]
+    found = []
+    for density in range(fingerprints.DENSITIES):
+        for subset in range(fingerprints.SUBSETS):
+            chosen = [h for h in hashes if h % 32 == subset and (h >> 8) % 4**density == 0]
+            digest = 42
+            for h in sorted(chosen):
+                digest = xxhash.xxh64_intdigest((h % 32 << 59 | h >> 5).to_bytes(8, "little"), seed=digest)
+            if chosen:
+                found.append((density * 32 + subset) * 65536 + digest % 65536)
+    return sorted(found)
+
+
+def test_fingerprints_hash_the_sorted_terms_of_each_subset(spark):
+    words = [f"word{i}" for i in range(3000)]
+    rows = [(1, words[:2000]), (2, words[500:2500] * 2), (3, ["unknown"]), (4, []), (5, words[7:8])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "id long, text string").select("id", fingerprints.terms_of("text").alias("terms"))
+    lexicon = set(words[::2])
+    known = spark.createDataFrame([(w,) for w in sorted(lexicon)], "word string").select(F.xxhash64("word").alias("term"))
+    found = {r.id: sorted(r.print.digests) for r in fingerprints.fingerprint(docs, known, ["id"]).collect()}
+    assert found == {i: digests_by_hand(set(w), lexicon) for i, w in rows}
+
+
 def test_fingerprints_tell_edited_texts_from_others(spark):
     rows = [(i * 3, t) for i, t, _ in made_up_texts(60)] + [(500, None), (501, "ab"), (502, "ab")]
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
