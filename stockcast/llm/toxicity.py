@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from stockcast.llm.common import held_out, read_table
 from stockcast.llm.labelled import fit_in_task, joined_bytes, ngram_numbers, score_column, sigmoid, training_sample
 
-SIZES = (3, 4, 5, 6)
+SIZES = (3, 4)
 BUCKETS, DIMENSIONS = 1 << 18, 4
 #: At most so many labelled texts of each class are used for fitting.
 PER_CLASS = 3000
 #: Texts with this score or more count as toxic.
 TOXIC = 0.5
-PASSES, BATCH, RATE = 8, 64, 5.0
+PASSES, BATCH, RATE = 8, 64, 2.0
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), "uint8")
 
