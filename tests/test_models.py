@@ -1,5 +1,7 @@
 """Known answers for the Holt-Winters, ARIMA and boosted-tree kernels."""
 
+import time
+
 import numpy as np
 
 from stockcast.operators.forecast import arima, boosting, holt_winters
@@ -75,3 +77,62 @@ def test_boosting_constant_target():
     x = np.random.default_rng(3).normal(size=(2, 30, 8))
     pred = boosting.fit_predict(x, np.full((2, 30), 4.0), x[:, :3], np.arange(2))
     assert np.allclose(pred, 4.0)
+
+
+def plain_boosting(x, y, new, key, n_trees, depth):
+    """Boosted trees of one series, grown a node and a threshold at a time."""
+    n, n_feat = x.shape
+    rng = np.random.default_rng([boosting.SEED, key, 0])
+    keep = rng.random((n_trees, n)) < boosting.SUBSAMPLE
+    columns = [sorted(rng.choice(n_feat, size=int(boosting.COLSAMPLE * n_feat), replace=False)) for _ in keep]
+    fitted, predicted = np.full(n, y.mean()), np.full(len(new), y.mean())
+
+    def grow(rows, out, own, g, chosen, depth):
+        total, best = g[rows & chosen].sum(), (boosting.MIN_GAIN, None, None)
+        size = (rows & chosen).sum()
+        for f in own if depth else ():
+            values = np.unique(x[rows, f])
+            for threshold in (values[:-1] + values[1:]) / 2:
+                left = rows & chosen & (x[:, f] < threshold)
+                if 0 < left.sum() < size:
+                    sides = (g[left].sum(), left.sum()), (total - g[left].sum(), size - left.sum())
+                    gain = sum(s**2 / (k + boosting.L2) for s, k in sides) - total**2 / (size + boosting.L2)
+                    if gain > best[0] + 1e-9:
+                        best = gain, f, threshold
+        if best[1] is None:
+            leaf = -total / (size + boosting.L2) * boosting.LEARNING_RATE
+            fitted[rows] += leaf
+            predicted[out] += leaf
+            return
+        for side in (False, True):
+            grow(rows & ((x[:, best[1]] >= best[2]) == side), out & ((new[:, best[1]] >= best[2]) == side), own, g, chosen, depth - 1)
+
+    for chosen, own in zip(keep, columns):
+        grow(np.ones(n, bool), np.ones(len(new), bool), own, fitted - y, chosen, depth)
+    return predicted
+
+
+def test_boosting_equals_trees_grown_one_threshold_at_a_time():
+    rng = np.random.default_rng(8)
+    x, new = rng.normal(size=(3, 24, 2)), rng.normal(size=(3, 4, 2))  # a tree sees one of them, so no two features tie
+    x[:, :, 0] = x[:, :, 0].round()  # values that repeat
+    y = rng.normal(size=(3, 24)) * 10 + x[:, :, 0]
+    found = boosting.fit_predict(x, y, new, np.arange(3), n_trees=20, depth=4)
+    assert np.allclose(found, [plain_boosting(x[i], y[i], new[i], i, 20, 4) for i in range(3)])
+
+
+def test_boosting_costs_little_more_than_sorting_its_rows():
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(256, 63, 8))
+    y = rng.poisson(9, (256, 63)).astype(float)
+    order = rng.permuted(np.tile(np.arange(63), (256, 8, 1)), axis=2)
+    ratios = []
+    for _ in range(3):
+        start = time.process_time()
+        for _ in range(60):
+            np.argsort(order, axis=2)
+        sorts = 10 * (time.process_time() - start)
+        start = time.process_time()
+        boosting.fit_predict(x, y, x[:, :1], np.arange(256))
+        ratios.append((time.process_time() - start) / sorts)
+    assert min(ratios) < 8
