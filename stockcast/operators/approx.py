@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from stockcast.functions.weeks import add_weeks, week_start
 from stockcast.operators.rotation import ROTATION_WEEKS, classify_rotation, latest_week, trailing_weeks
 
-# The many small product-week groups use a sketch that starts as a short list and
-# only grows to 2 ** 12 registers with its group. Product-level counts use Spark's
-# dense registers (about 12 KB at 0.01).
+# A sketch starts as a short list and only grows to 2 ** 12 or 2 ** 14 registers with
+# its group, so the many groups with few customers stay small.
 WEEKLY_LOG_REGISTERS = 12
-DISTINCT_RSD = 0.01
+RECENT_LOG_REGISTERS = 14
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 
@@ -33,7 +32,7 @@ def approx_weekly_customers(lines: DataFrame, year: str = "iso", log_registers:
     )
 
 
-def approx_recent_customers(lines: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso", rsd: float = DISTINCT_RSD, last_day: Column | None = None) -> DataFrame:
+def approx_recent_customers(lines: DataFrame, weeks: int = ROTATION_WEEKS, year: str = "iso", log_registers: int = RECENT_LOG_REGISTERS, last_day: Column | None = None) -> DataFrame:
     """Per product, its order lines in the recent window and the approximate number of distinct buyers.
 
     Unlike the customer-weeks of the sales ranking, a customer counts once
@@ -43,9 +42,8 @@ def approx_recent_customers(lines: DataFrame, weeks: int = ROTATION_WEEKS, year:
     dated = lines.withColumn("week", week_start("date", year))
     last = latest_week(dated) if last_day is None else week_start(last_day, year)
     recent = dated.filter(F.col("week") >= add_weeks(last, -weeks))
-    return recent.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("customers_approx")
-    )
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers))
+    return recent.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"), customers.alias("customers_approx"))
 
 
 def weekly_sales_quantiles(weekly: DataFrame, weeks: int = ROTATION_WEEKS, quantiles=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -33,6 +33,18 @@ def test_approx_recent_customers_within_error(spark, small_dir):
     assert all(r.n == r.lines and abs(r.customers_approx - r.c) <= 0.15 * r.c + 1 for r in rows)
 
 
+def test_recent_customers_keep_no_full_registers_for_small_products(spark, tmp_folder):
+    """Each of 3,000 made-up products has one buyer, so what is exchanged stays far below the 12 KB of dense registers."""
+    from stockcast.operators.approx import approx_recent_customers
+
+    day = F.lit("2026-11-02").cast("timestamp_ntz")
+    lines = spark.range(3000).select(F.col("id").alias("product_id"), F.col("id").alias("customer_id"), day.alias("date"))
+    found = approx_recent_customers(lines, last_day=F.lit("2026-11-02").cast("date"))
+    found.write.parquet(f"{tmp_folder}/found")
+    assert found.filter("lines = 1 AND customers_approx = 1").count() == 3000
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weekly_sales_quantiles_rank_bound(spark, small_dir):
     weekly = jobs.weekly_sales_job(spark, small_dir)
     rotation = jobs.classify_rotation_job(spark, small_dir)
