@@ -68,7 +68,8 @@ def current(changes: DataFrame, keys, upto: int | None = None, below: int | None
     """Latest row per key among versions ``<= upto`` (or ``< below``), tombstones removed.
 
     One aggregation by key with ``max_by``: partial aggregation keeps a hot key
-    from landing whole on one task.
+    from landing whole on one task. Columns are taken one by one, as Spark must
+    sort the rows to keep a whole row per key. A key has one row per version.
     """
     rows = changes
     if upto is not None:
@@ -76,8 +77,7 @@ def current(changes: DataFrame, keys, upto: int | None = None, below: int | None
     if below is not None:
         rows = rows.filter(F.col(VERSION) < below)
     values = [c for c in rows.columns if c not in keys and c != VERSION]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("row"))
-    out = latest.select(*keys, *[F.col("row").getField(c).alias(c) for c in values])
+    out = rows.groupBy(*keys).agg(*[F.max_by(c, VERSION).alias(c) for c in values])
     if DELETED in values:
         out = out.filter(~F.col(DELETED)).drop(DELETED)
     return out
@@ -87,24 +87,29 @@ def _snapshots_path(path: str) -> str:
     return path.rstrip("/") + "_snapshots"
 
 
-def state(
-    spark: SparkSession, path: str, schema: T.StructType, keys, upto: int | None = None, below: int | None = None, buckets: list[int] | None = None
-) -> DataFrame:
-    """Current rows of the changelog at ``path`` (as of ``upto`` or before ``below``), using snapshots.
+def history(spark: SparkSession, path: str, schema: T.StructType, upto: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The rows that decide the state as of ``upto``: the latest snapshot before it, and all versions since.
 
-    With a limit, only snapshots before it are used: writing the snapshot of a
-    version again must not read the one it replaces.
+    Only snapshots before the limit are used: writing the snapshot of a version
+    again must not read the one it replaces.
     """
-    limit = upto if upto is not None else (below - 1 if below is not None else None)
     changes = read_changes(spark, path, schema, buckets)
     snaps = read_changes(spark, _snapshots_path(path), schema, buckets)
-    if limit is not None:
-        snaps = snaps.filter(F.col(VERSION) < limit)
+    if upto is not None:
+        snaps = snaps.filter(F.col(VERSION) < upto)
     base = snaps.agg(F.coalesce(F.max(VERSION), F.lit(-1))).scalar()
     recent = changes.filter(F.col(VERSION) > base)
-    if limit is not None:
-        recent = recent.filter(F.col(VERSION) <= limit)
-    return current(snaps.filter(F.col(VERSION) == base).unionByName(recent), keys)
+    if upto is not None:
+        recent = recent.filter(F.col(VERSION) <= upto)
+    return snaps.filter(F.col(VERSION) == base).unionByName(recent)
+
+
+def state(
+    spark: SparkSession, path: str, schema: T.StructType, keys, upto: int | None = None, below: int | None = None, buckets: list[int] | None = None
+) -> DataFrame:
+    """Current rows of the changelog at ``path`` (as of ``upto`` or before ``below``), using snapshots."""
+    limit = upto if upto is not None else (below - 1 if below is not None else None)
+    return current(history(spark, path, schema, limit, buckets), keys)
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys, version: int) -> None:

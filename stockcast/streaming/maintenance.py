@@ -1,11 +1,10 @@
 """Apply changed order lines to the stored lines and weekly sales.
 
-Given the new state of every order line touched by a batch, the previous
-state of those lines is read from the lines changelog. The product-weeks
-touched are the old and the new weeks of those lines (a late move can move a
-split line to a later week); only they are recomputed from the current lines,
-and those left without lines are written as tombstones. Of the stored lines,
-only the buckets that hold the batch's products are read.
+The new state of every order line touched by a batch is added to the lines
+changelog. The product-weeks touched are the old and the new weeks of those
+lines (a late move can move a split line to a later week); only they are
+written anew, and those left without lines are written as tombstones. Of the
+stored lines, only the buckets that hold the batch's products are read, once.
 """
 
 from __future__ import annotations
@@ -112,26 +111,38 @@ def apply_line_states(spark: SparkSession, store: str, version: int, new_states:
     is computed once however many plans use it.
     """
     record_line_states(store, version, new_states)
-    written = line_changes(spark, store).filter(F.col(changelog.VERSION) == version).drop(changelog.VERSION)
-    buckets = changelog.buckets_of(written)
-    previous = current_line_states(spark, store, below=version, buckets=buckets).join(written.select(*LINE_KEYS), list(LINE_KEYS), "left_semi")
-    touched_lines = previous.unionByName(written)
-    touched = (
-        touched_lines.filter(F.col("date").isNotNull())
-        .select("product_id", week_start("date", year).alias("week"))
-        .distinct()
+    written = line_changes(spark, store).filter(F.col(changelog.VERSION) == version)
+    stored = changelog.history(spark, lines_path(store), LINE_STATE_SCHEMA, version, changelog.buckets_of(written))
+    changelog.write_version(changed_weeks(stored, version, year), weekly_path(store), version)
+    maybe_compact(spark, store, version, weekly=True)
+
+
+def changed_weeks(stored: DataFrame, version: int, year: str = "iso") -> DataFrame:
+    """Weekly sales of the product-weeks that ``version`` of the lines changed; those left without lines are marked deleted.
+
+    ``stored`` has all versions of the lines. It is read once: each line counts
+    in its present week, and a line that moved also names the week it left.
+    """
+    number = F.col(changelog.VERSION)
+    lines = stored.groupBy(*LINE_KEYS).agg(
+        *[F.max_by(c, number).alias(c) for c in ("product_qty", "customer_id", "date")],
+        F.max_by("date", F.when(number < version, number)).alias("date_before"),
+        (F.max(number) == version).alias("changed"),
     )
-    lines_now = current_line_states(spark, store, upto=version, buckets=buckets).filter(F.col("date").isNotNull())
-    dated = lines_now.withColumn("week", week_start("date", year)).join(touched, ["product_id", "week"], "left_semi")
-    recomputed = dated.groupBy("product_id", "week").agg(
-        F.sum("product_qty").alias("sales"), F.count_distinct("customer_id").alias("customers")
+    present = F.struct(week_start("date", year).alias("week"), "product_qty", "customer_id", "changed", F.lit(True).alias("filled"))
+    left = F.struct(
+        week_start("date_before", year).alias("week"),
+        F.lit(None).cast("double").alias("product_qty"),
+        F.lit(None).cast("bigint").alias("customer_id"),
+        "changed",
+        F.lit(False).alias("filled"),
     )
-    emptied = touched.join(recomputed, ["product_id", "week"], "left_anti").select(
-        "product_id", "week", F.lit(None).cast("double").alias("sales"), F.lit(None).cast("bigint").alias("customers")
+    places = lines.select("product_id", F.inline(F.when(F.col("changed"), F.array(present, left)).otherwise(F.array(present))))
+    weeks = places.filter(F.col("week").isNotNull()).groupBy("product_id", "week").agg(
+        F.sum("product_qty").alias("sales"), F.count_distinct("customer_id").alias("customers"), F.max("changed").alias("changed"), F.max("filled").alias("filled")
     )
-    out = recomputed.withColumn("deleted", F.lit(False)).unionByName(emptied.withColumn("deleted", F.lit(True)))
-    changelog.write_version(out, weekly_path(store), version)
-    maybe_compact(spark, store, version, weekly=True)
+    customers = F.when(F.col("filled"), F.col("customers")).alias("customers")
+    return weeks.filter("changed").select("product_id", "week", "sales", customers, (~F.col("filled")).alias("deleted"))
 
 
 def refresh_rotation(spark: SparkSession, store: str, version: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import movements
 from stockcast.operators.rotation import classify_rotation
-from stockcast.operators.sales import order_lines, weekly_sales
+from stockcast.operators.sales import line_state, order_lines, weekly_sales
 from stockcast.streaming import changelog, incremental, maintenance, stream
 
 # Made-up movements: a split line whose late move shifts it to a later week,
@@ -96,3 +96,16 @@ def test_snapshot_can_be_written_again(spark, tmp_folder):
     for _ in range(2):
         maintenance.maybe_compact(spark, store, 2, every=1)
     assert _sorted(maintenance.current_order_lines(spark, store)) == before
+
+
+def test_stored_lines_are_read_once_and_not_sorted(spark, tmp_folder):
+    store = os.path.join(tmp_folder, "store")
+    for version, day in enumerate(("2026-10-05", "2026-10-21")):  # the line moves to a later week
+        line = line_state(movements(spark, [(version, "SO1", 5, 1, 9, 2, f"{day} 10:00:00")]))
+        maintenance.record_line_states(store, version, line)
+    stored = changelog.history(spark, maintenance.lines_path(store), maintenance.LINE_STATE_SCHEMA, 1)
+    changed = maintenance.changed_weeks(stored, 1)
+    assert _sorted(changed.select(F.col("week").cast("string"), "sales", "customers", "deleted")) == [("2026-10-05", None, None, True), ("2026-10-19", 2.0, 1, False)]
+    for rows in (changed, maintenance.current_line_states(spark, store)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan and "Join" not in plan
