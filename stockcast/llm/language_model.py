@@ -70,12 +70,19 @@ def all_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit numbers by byte position: the bytes that are mostly zero lie together and take next to no space when Spark compresses them."""
-    return values.view("uint8").reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed by byte position: the bytes of small numbers that are zero lie together and need next to no space.
+
+    The sign comes last, so that the leading bytes of small negative numbers are zero too.
+    """
+    values = values.view("int64")
+    places = (values << 1 ^ values >> 63).view("uint8").reshape(-1, 8).T.tobytes()
+    return len(places).to_bytes(8, "little") + pa.compress(places, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: str = "int64") -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "uint8").reshape(8, -1).T).view(kind).ravel()
+    places = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    values = np.ascontiguousarray(np.frombuffer(places, "uint8").reshape(8, -1).T).view("uint64").ravel()
+    return (values >> np.uint64(1) ^ -(values & np.uint64(1))).view(kind)
 
 
 def first_places(index: np.ndarray, size: int, counted: np.ndarray) -> np.ndarray:

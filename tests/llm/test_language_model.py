@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from stockcast.llm import language_model
@@ -80,3 +81,13 @@ def test_no_texts_to_learn_from(spark):
     assert language_model.score_texts(docs.where("text = 'c'")).count() == 0
     found = language_model.score_texts(docs, docs["text"] == "c").collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.score) for r in found) == [(1, 0, 0, 0.0), (3, 0, 0, 0.0)]
+
+
+def test_messages_take_little_more_space_than_their_numbers_need():
+    draw = np.random.default_rng(5)
+    small = draw.integers(-8, 8, 50_000)  # four bits each
+    assert len(language_model.packed(small)) < 0.6 * len(small)
+    steps = np.array([0, 1, 1 << 63, (1 << 64) - 1], "uint64")
+    assert (language_model.unpacked(language_model.packed(small)) == small).all()
+    assert (language_model.unpacked(language_model.packed(steps), "uint64") == steps).all()
+    assert len(language_model.unpacked(language_model.packed(small[:0]))) == 0
