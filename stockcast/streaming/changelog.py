@@ -43,8 +43,9 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write (or rewrite) version ``version`` of the changelog at ``path``."""
     target = os.path.join(path, f"{VERSION}={int(version)}")
     if "product_id" in df.columns:
-        # Rebalancing gives a small bucket one file and splits a large one.
-        split = df.withColumn(BUCKET, _bucket()).hint("rebalance", BUCKET)
+        # Rebalancing gives a small bucket one file and splits a large one. Inside a
+        # stream Spark ignores that hint, and the repartition gives each bucket one file.
+        split = df.withColumn(BUCKET, _bucket()).repartition(BUCKET).hint("rebalance", BUCKET)
         split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(target)
     else:
         df.write.mode("overwrite").parquet(target)

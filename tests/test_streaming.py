@@ -61,6 +61,16 @@ def test_stream_with_restart_equals_batch(spark, tmp_folder):
     assert _sorted(maintenance.current_rotation(spark, store)) == _sorted(classify_rotation(weekly_sales(order_lines(full))))
 
 
+def test_stream_writes_one_file_for_each_bucket(spark, tmp_folder):
+    source, store, ckpt = (os.path.join(tmp_folder, p) for p in ("source", "store", "ckpt"))
+    rows = [(n, f"SO{n}", 5 + n % 2, 1, 9, 2, "2026-10-05 10:00:00") for n in range(60)]  # made up: two products in many orders
+    movements(spark, rows).write.parquet(source)
+    stream.start_movement_stream(stream.movement_stream(spark, source), store, ckpt).awaitTermination()
+    stored = maintenance.line_changes(spark, store)
+    assert stored.count() == 60
+    assert len(stored.inputFiles()) == len(changelog.buckets_of(stored))
+
+
 def test_compaction_keeps_results(spark, tmp_folder, monkeypatch):
     monkeypatch.setattr(maintenance, "COMPACT_EVERY", 1)
     store = os.path.join(tmp_folder, "store")
